@@ -1,0 +1,67 @@
+"""Compare a Spark result with reference SQL run by DuckDB over the same tables."""
+
+from __future__ import annotations
+
+import datetime as dt
+import glob
+import os
+from decimal import Decimal
+
+import duckdb
+
+
+def duck(base: str):
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for path in glob.glob(os.path.join(base, "*.parquet")):
+        name = os.path.basename(path)[: -len(".parquet")]
+        con.execute(f"CREATE VIEW \"{name}\" AS SELECT * FROM read_parquet('{path}')")
+    return con
+
+
+def norm(v):
+    if hasattr(v, "asDict"):
+        return norm(v.asDict(recursive=True))
+    if isinstance(v, Decimal):
+        return format(v.normalize(), "f") if v == v else "nan"
+    if isinstance(v, float):
+        return format(Decimal(repr(v)).normalize(), "f")
+    if isinstance(v, dt.datetime):
+        if v.tzinfo is not None:
+            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+        return v.isoformat()
+    if isinstance(v, dt.date):
+        return v.isoformat()
+    if isinstance(v, dict):
+        return tuple((k, norm(x)) for k, x in v.items())
+    if isinstance(v, (list, tuple)):
+        return tuple(norm(x) for x in v)
+    return v
+
+
+def spark_rows(df) -> list[tuple]:
+    return [tuple(norm(r[c]) for c in df.columns) for r in df.collect()]
+
+
+def sql_rows(base: str, sql: str) -> tuple[list[str], list[tuple]]:
+    con = duck(base)
+    try:
+        cur = con.execute(sql)
+        cols = [d[0] for d in cur.description]
+        return cols, [tuple(norm(x) for x in row) for row in cur.fetchall()]
+    finally:
+        con.close()
+
+
+def assert_same(df, base: str, sql: str, ordered: bool = False) -> int:
+    """Same column names and the same rows (as a multiset unless ``ordered``)."""
+    got = spark_rows(df)
+    cols, want = sql_rows(base, sql)
+    assert list(df.columns) == cols, (df.columns, cols)
+    if not ordered:
+        got, want = sorted(got, key=repr), sorted(want, key=repr)
+    if got != want:
+        missing = [r for r in want if r not in got][:5]
+        extra = [r for r in got if r not in want][:5]
+        raise AssertionError(f"{len(got)} rows vs {len(want)}; missing {missing}; extra {extra}")
+    return len(got)
