@@ -35,15 +35,37 @@ def balance_status(paid: Column, expected: Column) -> Column:
             .otherwise(F.lit("Not Paid")))
 
 
-# Percentages are carried at nine decimal places. Their sums are exact, so a
-# mean rounded half up to two places matches the exact fraction.
+# Percentages are carried at nine decimal places, computed with integer
+# arithmetic and rounded half away from zero, so every engine gets the same
+# digits. Their sums are exact, so a mean rounded half up to two places
+# matches the exact fraction.
 PCT_FINE = T.DecimalType(20, 9)
 
 
-def percentage_fine(score: Column, max_score: Column) -> Column:
-    """score x 100 / max_score at nine decimal places."""
-    return ((score.cast(T.DecimalType(24, 12)) * F.lit(100))
-            / max_score.cast(T.DecimalType(13, 2))).cast(PCT_FINE)
+def percentage_fine(score: str = "score", max_score: str = "max_score") -> Column:
+    """score x 100 / max_score at nine decimal places; NULL when max_score is 0."""
+    n = f"(CAST({score} * 100 AS BIGINT) * 100000000000)"
+    d = f"nullif(CAST({max_score} * 100 AS BIGINT), 0)"
+    q = f"((abs({n}) * 2 + abs({d})) div (abs({d}) * 2))"
+    units = f"CASE WHEN ({n} < 0) <> ({d} < 0) THEN -{q} ELSE {q} END"
+    return F.expr(f"CAST({units} AS DECIMAL(20,0)) * 0.000000001").cast(PCT_FINE)
+
+
+def percentage_fine_sql(score: str = "score", max_score: str = "max_score") -> str:
+    """The same nine-place percentage as integer units (DuckDB dialect)."""
+    n = f"(CAST({score} * 100 AS HUGEINT) * 100000000000)"
+    d = f"nullif(CAST({max_score} * 100 AS HUGEINT), 0)"
+    q = f"((abs({n}) * 2 + abs({d})) // (abs({d}) * 2))"
+    return f"(CASE WHEN ({n} < 0) <> ({d} < 0) THEN -{q} ELSE {q} END)"
+
+
+def mean_units_to_cents_sql(units_sum: str, count: str, unit_digits: int = 9) -> str:
+    """Round sum/count (in units of 10^-unit_digits) half away from zero to
+    two places, as an exact DECIMAL (DuckDB dialect)."""
+    scale = 10 ** (unit_digits - 2)
+    den = f"(CAST({count} AS HUGEINT) * {scale})"
+    q = f"((abs({units_sum}) * 2 + {den}) // ({den} * 2))"
+    return f"(CAST(CASE WHEN {units_sum} < 0 THEN -{q} ELSE {q} END AS DECIMAL(18,0)) * 0.01)"
 
 
 def round2(col: Column, precision: int = 5) -> Column:
