@@ -37,3 +37,15 @@ def global_ordinal(df: DataFrame, order: list[Column], name: str = "ordinal",
 def rank_small(df: DataFrame, order: list[Column], name: str = "rank") -> DataFrame:
     """Number the rows of an already bounded result (a top-k or one page)."""
     return df.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("int"))
+
+
+def append_ids(rows: DataFrame, existing: DataFrame, order: list[Column],
+               name: str = "id", key: str = "id") -> DataFrame:
+    """Give new rows ids after the largest existing one, consecutively in ``order``.
+
+    The largest id is a scalar subquery; numbering uses ``global_ordinal``.
+    Re-running over the same inputs gives the same ids.
+    """
+    top = existing.select(F.coalesce(F.max(key), F.lit(0)).cast("bigint")).scalar()
+    numbered = global_ordinal(rows, order, "_ord")
+    return numbered.withColumn(name, top + F.col("_ord")).drop("_ord")
