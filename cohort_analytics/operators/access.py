@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from ..functions.jsontext import get_string, get_text, parse_object
 from ..functions.sequence import global_ordinal
+from .changes import DISTINCT_CHANGES_SQL, distinct_changes
 
 VALID_ROLES = ("OWNER", "TEACHER")
 
@@ -137,7 +138,7 @@ def authorize_changes(changes: DataFrame, profiles: DataFrame, assignments: Data
     out_of_scope, teacher_scope. A teacher may insert into an assigned class
     and update a student only when both the old and the new class are assigned.
     """
-    req = (changes.dropDuplicates(["change_id"])
+    req = (distinct_changes(changes)
            .select("change_id", "op", F.col("changed_by").alias("actor_id"),
                    F.col("before.class_id").alias("old_class"),
                    F.col("after.class_id").alias("new_class")))
@@ -337,9 +338,9 @@ WHERE p.role = 'TEACHER' AND coalesce(p.is_active, true)
 
 AUTHORIZE_CHANGES_SQL = """
 WITH r AS (
-  SELECT DISTINCT ON (change_id) change_id, op, changed_by AS actor_id,
+  SELECT change_id, op, changed_by AS actor_id,
          before.class_id AS old_class, after.class_id AS new_class
-  FROM student_changes
+  FROM (""" + DISTINCT_CHANGES_SQL + """)
 ), j AS (
   SELECT r.*, p.id AS pid, p.role, p.is_active,
     EXISTS (SELECT 1 FROM class_assignments a
