@@ -184,3 +184,9 @@ WHERE NOT coalesce(fs.archived, false)
                   WHERE a.student_id = t.student_id AND a.fee_structure_id = fs.id)
 GROUP BY t.student_id, fs.id
 """
+
+STREAM_AUDIT_LOG_SQL = """
+SELECT change_id, 'students' AS table_name, student_id AS record_id, op AS action, changed_by,
+       changed_at, before, after
+FROM (""" + DISTINCT_CHANGES_SQL + """)
+"""

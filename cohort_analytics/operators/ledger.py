@@ -379,3 +379,7 @@ SELECT ab.id AS account_id, ab.student_id, s.full_name, s.admission_number,
 FROM ab JOIN students s ON s.id = ab.student_id
 LEFT JOIN classes cc ON cc.id = s.class_id
 """
+
+STREAM_BALANCES_SQL = BALANCES_CTE + """
+SELECT id, student_id, fee_structure_id, expected_amount, total_paid, balance, status FROM ab
+"""

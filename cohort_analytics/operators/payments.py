@@ -41,7 +41,8 @@ def bill_prices(accounts: DataFrame, structures: DataFrame) -> DataFrame:
             .drop("_sid"))
 
 
-def judge_payments(payments: DataFrame, accounts: DataFrame, structures: DataFrame) -> DataFrame:
+def judge_payments(payments: DataFrame, accounts: DataFrame, structures: DataFrame,
+                   prior_receipts: DataFrame | None = None) -> DataFrame:
     """One row per distinct payment id with its outcome.
 
     Rules, the first failing one wins: ``unknown_account`` (no such bill),
@@ -53,6 +54,9 @@ def judge_payments(payments: DataFrame, accounts: DataFrame, structures: DataFra
 
     Returns every payment column (``receipt_number`` trimmed), plus
     ``bill_amount``, ``price`` and ``outcome``.
+
+    ``prior_receipts`` (column ``receipt_number``) holds receipts already taken
+    by earlier submissions, for a feed judged in arrival-ordered pieces.
     """
     subs = (payments.select(*PAYMENT_COLUMNS)
             .dropDuplicates(["id"])
@@ -67,6 +71,13 @@ def judge_payments(payments: DataFrame, accounts: DataFrame, structures: DataFra
              .when(F.col("receipt_number") == "", F.lit("empty_receipt"))
              .when(amount_missing & price_missing, F.lit("zero_price")))
     judged = joined.withColumn("_early", early)
+    if prior_receipts is not None:
+        taken = prior_receipts.select(F.col("receipt_number").alias("_taken")).distinct()
+        judged = (judged.join(taken, judged["receipt_number"] == taken["_taken"], "left")
+                  .withColumn("_early", F.coalesce(
+                      F.col("_early"),
+                      F.when(F.col("_taken").isNotNull(), F.lit("duplicate_receipt"))))
+                  .drop("_taken"))
     candidate = F.col("_early").isNull()
     key = F.when(candidate, F.concat(F.lit("r:"), F.col("receipt_number"))) \
         .otherwise(F.concat(F.lit("x:"), F.col("id").cast("string")))
