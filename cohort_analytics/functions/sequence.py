@@ -5,10 +5,16 @@ are range-partitioned on the order (Spark samples the bounds, so partitions
 are balanced), sorted within each partition and numbered locally; the only
 global step is a running sum over one count per partition, a table as small
 as the partition count.
+
+The numbered rows are used twice (for the per-partition counts and for the
+rows themselves). Range bounds come from sampling, and two evaluations could
+sample differently, so the tagged rows are materialised once: a reliable
+``checkpoint()`` when the session has a checkpoint folder, else ``persist``.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,6 +30,10 @@ def global_ordinal(df: DataFrame, order: list[Column], name: str = "ordinal",
               .withColumn("_mid", F.monotonically_increasing_id()))
     tagged = (tagged.withColumn("_part", F.shiftright(F.col("_mid"), _LOCAL_BITS))
               .withColumn("_local", F.col("_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))))
+    if df.sparkSession.sparkContext.getCheckpointDir():
+        tagged = tagged.checkpoint(eager=True)
+    else:
+        tagged = tagged.persist(StorageLevel.MEMORY_AND_DISK)
     counts = tagged.groupBy("_part").agg(F.count("*").alias("_n"))
     offsets = counts.select(
         "_part",

@@ -7,14 +7,15 @@ submissions this module accepts.
 
 Plan shape (per distinct payment id):
 
-1. ``dropDuplicates(['id'])`` -- one hash-aggregate shuffle on id.
-2. A left join to the bills (one row each) for the bill amount and its
+1. A left join to the bills (one row each) for the bill amount and its
    price. The pooled bursary bill holds a large share of all payments, so this
    join relies on adaptive skew-join splitting; the price list is small and
    broadcast by the optimizer's size check.
-3. One window partitioned by receipt, over the submissions that pass every
+2. One window partitioned by receipt, over the submissions that pass every
    other rule, to find reused receipts. Rejected rows get a partition key of
-   their own, so blank receipts do not form a hot partition.
+   their own, so blank receipts do not form a hot partition. Replayed copies
+   of a row (same id, same content) sort next to each other in that window
+   and are dropped there, so de-duplication costs no shuffle of its own.
 """
 
 from __future__ import annotations
@@ -58,9 +59,8 @@ def judge_payments(payments: DataFrame, accounts: DataFrame, structures: DataFra
     ``prior_receipts`` (column ``receipt_number``) holds receipts already taken
     by earlier submissions, for a feed judged in arrival-ordered pieces.
     """
-    subs = (payments.select(*PAYMENT_COLUMNS)
-            .dropDuplicates(["id"])
-            .withColumn("receipt_number", trim_ws("receipt_number")))
+    subs = payments.select(*PAYMENT_COLUMNS).withColumn("receipt_number",
+                                                        trim_ws("receipt_number"))
     bills = bill_prices(accounts, structures).drop("fee_structure_id")
     joined = subs.join(bills, subs["student_fee_account_id"] == bills["bill_id"], "left")
     amount_missing = F.col("bill_amount").isNull() | (F.col("bill_amount") == 0)
@@ -78,15 +78,22 @@ def judge_payments(payments: DataFrame, accounts: DataFrame, structures: DataFra
                       F.col("_early"),
                       F.when(F.col("_taken").isNotNull(), F.lit("duplicate_receipt"))))
                   .drop("_taken"))
+    # Candidates share a partition per receipt; every other row has one of its
+    # own. Replayed copies of a row carry the same key and sort next to each
+    # other, so the same window drops them (lag) and ranks receipts.
     candidate = F.col("_early").isNull()
-    key = F.when(candidate, F.concat(F.lit("r:"), F.col("receipt_number"))) \
-        .otherwise(F.concat(F.lit("x:"), F.col("id").cast("string")))
-    order = Window.partitionBy(key).orderBy(F.col("created_at").asc_nulls_last(), F.col("id"))
+    judged = judged.withColumn(
+        "_key", F.when(candidate, F.concat(F.lit("r:"), F.col("receipt_number")))
+        .otherwise(F.concat(F.lit("x:"), F.col("id").cast("string"))))
+    order = Window.partitionBy("_key").orderBy(F.col("created_at").asc_nulls_last(), F.col("id"))
+    ranked = (judged.withColumn("_rank", F.dense_rank().over(order))
+              .withColumn("_prev", F.lag("id").over(order)))
     outcome = F.coalesce(
         F.col("_early"),
-        F.when(F.row_number().over(order) > 1, F.lit("duplicate_receipt")),
+        F.when(F.col("_rank") > 1, F.lit("duplicate_receipt")),
         F.lit(ACCEPTED))
-    return (judged.withColumn("outcome", outcome)
+    return (ranked.where(F.col("_prev").isNull() | (F.col("_prev") != F.col("id")))
+            .withColumn("outcome", outcome)
             .select(*PAYMENT_COLUMNS, "bill_amount", "price", "outcome"))
 
 

@@ -1,0 +1,108 @@
+"""Every library job against its reference SQL, run by DuckDB over the same tables.
+
+The SQL is written join-then-aggregate, independent of the Spark plans.
+Runs on the smallest scale and on the odd copy (nulls, repeated rows and keys).
+"""
+
+from __future__ import annotations
+
+import pytest
+
+from cohort_analytics.functions.text import clean_search_text
+from cohort_analytics.operators import (academics, access, changes, ledger, lifecycle, payments,
+                                        quality, roster)
+from cohort_analytics.plans import (academic_jobs, access_jobs, change_jobs, ledger_jobs,
+                                    lifecycle_jobs, quality_jobs, roster_jobs)
+
+from oracle import assert_same
+
+AS_OF = "2027-01-01 00:00:00"
+
+CASES = {
+    "account_balances": (ledger_jobs.account_balances, ledger.ACCOUNT_BALANCES_SQL),
+    "student_balances": (ledger_jobs.student_balances, ledger.STUDENT_BALANCES_SQL),
+    "fee_structure_overview": (ledger_jobs.fee_structure_overview,
+                               ledger.FEE_STRUCTURE_OVERVIEW_SQL),
+    "fee_dashboard": (ledger_jobs.fee_dashboard, ledger.FEE_DASHBOARD_SQL),
+    "term_statement": (ledger_jobs.term_statement, ledger.TERM_STATEMENT_SQL),
+    "promotion_status": (ledger_jobs.promotion_status, ledger.PROMOTION_STATUS_SQL),
+    "student_fee_overview": (ledger_jobs.student_fee_overview, ledger.STUDENT_FEE_OVERVIEW_SQL),
+    "fee_payment_history": (ledger_jobs.fee_payment_history, ledger.FEE_PAYMENT_HISTORY_SQL),
+    "student_fee_document": (ledger_jobs.student_fee_document, ledger.STUDENT_FEE_DOCUMENT_SQL),
+    "statement_export": (ledger_jobs.statement_export, ledger.STATEMENT_EXPORT_SQL),
+    "recent_payments": (ledger_jobs.recent_payments, ledger.RECENT_PAYMENTS_SQL),
+    "record_payments": (ledger_jobs.record_payments, payments.RECORD_PAYMENTS_SQL),
+    "academic_marks": (academic_jobs.academic_marks, academics.ACADEMIC_MARKS_SQL),
+    "student_term_totals": (academic_jobs.student_term_totals, academics.STUDENT_TERM_TOTALS_SQL),
+    "term_merit_list": (academic_jobs.term_merit_list, academics.TERM_MERIT_LIST_SQL),
+    "overall_position": (academic_jobs.overall_position, academics.OVERALL_POSITION_SQL),
+    "overall_merit_list": (academic_jobs.overall_merit_list, academics.OVERALL_MERIT_LIST_SQL),
+    "subject_performance": (academic_jobs.subject_performance, academics.SUBJECT_PERFORMANCE_SQL),
+    "report_card": (academic_jobs.report_card, academics.REPORT_CARD_SQL),
+    "class_report": (academic_jobs.class_report, academics.CLASS_REPORT_SQL),
+    "student_directory": (roster_jobs.student_directory, roster.STUDENT_DIRECTORY_SQL),
+    "recent_students": (roster_jobs.recent_students, roster.RECENT_STUDENTS_SQL),
+    "class_overview": (roster_jobs.class_overview, roster.CLASS_OVERVIEW_SQL),
+    "class_distribution": (roster_jobs.class_distribution, roster.CLASS_DISTRIBUTION_SQL),
+    "owner_dashboard": (roster_jobs.owner_dashboard, roster.OWNER_DASHBOARD_SQL),
+    "list_fee_structures": (roster_jobs.list_fee_structures, roster.LIST_FEE_STRUCTURES_SQL),
+    "resolve_roles": (access_jobs.resolve_roles, access.RESOLVE_ROLES_SQL),
+    "derive_profiles": (lambda s, b: access_jobs.derive_profiles(s, b, AS_OF),
+                        access.DERIVE_PROFILES_SQL),
+    "teacher_visible_students": (access_jobs.teacher_visible_students,
+                                 access.TEACHER_VISIBLE_STUDENTS_SQL),
+    "authorize_changes": (access_jobs.authorize_changes, access.AUTHORIZE_CHANGES_SQL),
+    "teacher_dashboard": (access_jobs.teacher_dashboard, access.TEACHER_DASHBOARD_SQL),
+    "staff_directory": (access_jobs.staff_directory, access.STAFF_DIRECTORY_SQL),
+    "teacher_assignments": (access_jobs.teacher_assignments, access.TEACHER_ASSIGNMENTS_SQL),
+    "list_classes": (access_jobs.list_classes, access.LIST_CLASSES_SQL),
+    "duplicate_accounts": (quality_jobs.duplicate_accounts, quality.DUPLICATE_ACCOUNTS_SQL),
+    "dedupe_accounts": (quality_jobs.dedupe_accounts, quality.DEDUPE_ACCOUNTS_SQL),
+    "repair_zero_amounts": (quality_jobs.repair_zero_amounts, quality.REPAIR_ZERO_AMOUNTS_SQL),
+    "provision_accounts": (lambda s, b: quality_jobs.provision_accounts(s, b, AS_OF),
+                           quality.PROVISION_ACCOUNTS_SQL),
+    "missing_accounts": (quality_jobs.missing_accounts, quality.MISSING_ACCOUNTS_SQL),
+    "structure_coverage": (quality_jobs.structure_coverage, quality.STRUCTURE_COVERAGE_SQL),
+    "structure_activity": (quality_jobs.structure_activity, quality.STRUCTURE_ACTIVITY_SQL),
+    "account_health": (quality_jobs.account_health, quality.ACCOUNT_HEALTH_SQL),
+    "payment_integrity": (quality_jobs.payment_integrity, quality.PAYMENT_INTEGRITY_SQL),
+    "readiness_report": (quality_jobs.readiness_report, quality.READINESS_REPORT_SQL),
+    "students_without_accounts": (quality_jobs.students_without_accounts,
+                                  quality.STUDENTS_WITHOUT_ACCOUNTS_SQL),
+    "duplicate_receipts": (quality_jobs.duplicate_receipts, quality.DUPLICATE_RECEIPTS_SQL),
+    "transition_validity": (quality_jobs.transition_validity, quality.TRANSITION_VALIDITY_SQL),
+    "validate_students": (quality_jobs.validate_students, quality.VALIDATE_STUDENTS_SQL),
+    "constraint_violations": (quality_jobs.constraint_violations,
+                              quality.CONSTRAINT_VIOLATIONS_SQL),
+    "class_successor": (lifecycle_jobs.class_successor, lifecycle.CLASS_SUCCESSOR_SQL),
+    "promotion_history": (lifecycle_jobs.promotion_history, lifecycle.PROMOTION_HISTORY_SQL),
+    "promotion_log": (lifecycle_jobs.promotion_log, lifecycle.PROMOTION_LOG_SQL),
+    "recent_promotions": (lifecycle_jobs.recent_promotions, lifecycle.RECENT_PROMOTIONS_SQL),
+    "apply_student_changes": (change_jobs.apply_student_changes,
+                              changes.APPLY_STUDENT_CHANGES_SQL),
+    "audit_changes": (lambda s, b: change_jobs.audit_changes(s, b, "2025-01-01 00:00:00", 1, AS_OF),
+                      changes.AUDIT_CHANGES_SQL),
+    "provision_on_change": (lambda s, b: change_jobs.provision_on_change(s, b, AS_OF),
+                            changes.PROVISION_ON_CHANGE_SQL),
+    "search_students": (lambda s, b: roster_jobs.search_students(s, b, " ar_e "),
+                        roster.search_sql(clean_search_text(" ar_e "),
+                                          "id, full_name, admission_number, class_name, status,"
+                                          " balance")),
+}
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+@pytest.mark.parametrize("scale", ["sf001", "odd"])
+def test_matches_reference_sql(spark, request, scale, name):
+    base = request.getfixturevalue(scale)
+    job, sql = CASES[name]
+    assert_same(job(spark, base), base, sql)
+
+
+def test_ledger_repair_matches_reference_sql_except_new_ids(spark, odd):
+    got = quality_jobs.ledger_repair(spark, odd, AS_OF)
+    created = got.where("origin = 'created'")
+    assert created.where("id IS NULL").count() == 0
+    assert created.select("id").distinct().count() == created.count()
+    assert_same(got.drop("id"), odd, "SELECT student_id, fee_structure_id, expected_amount, origin"
+                                     " FROM (" + quality.LEDGER_REPAIR_SQL + ")")
