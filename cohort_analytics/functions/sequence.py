@@ -59,3 +59,39 @@ def append_ids(rows: DataFrame, existing: DataFrame, order: list[Column],
     top = existing.select(F.coalesce(F.max(key), F.lit(0)).cast("bigint")).scalar()
     numbered = global_ordinal(rows, order, "_ord")
     return numbered.withColumn(name, top + F.col("_ord")).drop("_ord")
+
+
+def grouped_ordinal(df: DataFrame, group: list[str], order: list[Column], name: str = "ordinal",
+                    partitions: int | None = None) -> DataFrame:
+    """Number rows 1, 2, ... within each group following ``order`` (which must be
+    total within a group), without a window over a whole group.
+
+    Rows are range-partitioned on (group, order) and numbered locally; a
+    group that spans several partitions takes, in each, the count of its rows
+    in earlier partitions. That offset table has at most one row per
+    (group, partition) pair that holds rows, i.e. at most groups + partitions
+    rows, so it is broadcast.
+    """
+    n = partitions or df.sparkSession.sparkContext.defaultParallelism
+    keys = [F.col(g).asc_nulls_first() for g in group] + order
+    tagged = (df.repartitionByRange(n, *keys)
+              .sortWithinPartitions(*keys)
+              .withColumn("_mid", F.monotonically_increasing_id()))
+    tagged = (tagged.withColumn("_part", F.shiftright(F.col("_mid"), _LOCAL_BITS))
+              .withColumn("_local", F.col("_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))))
+    if df.sparkSession.sparkContext.getCheckpointDir():
+        tagged = tagged.checkpoint(eager=True)
+    else:
+        tagged = tagged.persist(StorageLevel.MEMORY_AND_DISK)
+    gk = [F.col(g).alias(f"_g_{g}") for g in group]
+    spans = (tagged.groupBy(*gk, "_part")
+             .agg(F.count("*").alias("_n"), F.min("_local").alias("_first")))
+    w = (Window.partitionBy(*[f"_g_{g}" for g in group]).orderBy("_part")
+         .rowsBetween(Window.unboundedPreceding, -1))
+    offsets = spans.withColumn("_off", F.coalesce(F.sum("_n").over(w), F.lit(0)))
+    cond = [tagged[g].eqNullSafe(offsets[f"_g_{g}"]) for g in group] + \
+        [tagged["_part"] == offsets["_part"]]
+    joined = tagged.join(F.broadcast(offsets), cond, "inner")
+    return (joined.withColumn(name, F.col("_off") + F.col("_local") - F.col("_first") + F.lit(1))
+            .drop(*[f"_g_{g}" for g in group], "_mid", "_local", "_n", "_first", "_off")
+            .drop(offsets["_part"]).drop(tagged["_part"]))

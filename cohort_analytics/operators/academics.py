@@ -4,10 +4,10 @@ Marks carry no year or class: a student is ranked in the *current* class,
 and students without a class rank together as one class.
 
 Ranks are dense ranks by (total desc, rounded average desc). A dense rank
-depends only on the distinct sort keys, so each rank is computed over the
-distinct (group, total, average) values -- bounded by the value domain, not
-by the number of students -- and joined back. A school-wide rank over one
-term never sorts every student of that term in a single task.
+depends only on the distinct sort keys, so the distinct (group, total,
+average) values are numbered in a range-partitioned sort and joined back. A
+school-wide rank over one term never sorts the students of that term in a
+single task.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..functions.sequence import grouped_ordinal
 from ..functions.money import (mean_units_to_cents_sql, percentage_fine, percentage_fine_sql,
                                round2)
 
@@ -30,12 +31,14 @@ def academic_marks(marks: DataFrame, subjects: DataFrame) -> DataFrame:
 def dense_rank_by_keys(rows: DataFrame, group: list[str], order: list[str], name: str) -> DataFrame:
     """Dense rank of ``rows`` within ``group`` by ``order`` (all descending).
 
-    Ranks the distinct (group, order) keys, then joins the rank back on the
-    keys with a null-safe join (a NULL group is one group).
+    The dense rank of a key is its position among the group's *distinct*
+    keys, so the distinct keys are numbered with ``grouped_ordinal`` (range
+    partitioned, no window over a whole group) and joined back with a
+    null-safe join (a NULL group is one group).
     """
     keys = rows.select(*group, *order).distinct()
-    w = Window.partitionBy(*group).orderBy(*[F.col(c).desc() for c in order])
-    ranked = keys.withColumn(name, F.dense_rank().over(w).cast("int"))
+    ranked = grouped_ordinal(keys, group, [F.col(c).desc() for c in order], name)
+    ranked = ranked.withColumn(name, F.col(name).cast("int"))
     renamed = ranked.select(*[F.col(c).alias(f"_k_{c}") for c in group + order], name)
     cond = [rows[c].eqNullSafe(renamed[f"_k_{c}"]) for c in group + order]
     return rows.join(renamed, cond, "inner").drop(*[f"_k_{c}" for c in group + order])

@@ -8,7 +8,7 @@ dropped: a removed duplicate bill's payments move to the surviving bill.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.money import total
@@ -19,6 +19,9 @@ from . import payments
 
 PAIR = ["student_id", "fee_structure_id"]
 
+# Tombstones of deleted students keep their transition row on purpose.
+DELETE_TOMBSTONE_REASON = "Record deleted - no payment history"
+
 
 def _newest_first() -> list:
     return [F.col("created_at").desc_nulls_last(), F.col("id").desc()]
@@ -324,47 +327,65 @@ def validate_students(students: DataFrame) -> DataFrame:
     return cleaned.withColumn("error", error).withColumn("is_valid", F.col("error").isNull())
 
 
+def _flagged(df: DataFrame, table: str, rules: list[tuple[str, Column]]) -> DataFrame:
+    """One pass over ``df``: the names of the rules each row breaks, exploded."""
+    names = F.array_compact(F.array(*[F.when(F.coalesce(cond, F.lit(False)), F.lit(rule))
+                                      for rule, cond in rules]))
+    return df.select(F.lit(table).alias("table_name"), F.explode(names).alias("rule"),
+                     F.col("id").alias("row_id"))
+
+
 def constraint_violations(students: DataFrame, classes: DataFrame, accounts: DataFrame,
                           payments: DataFrame, marks: DataFrame,
                           transitions: DataFrame) -> DataFrame:
-    """Every row breaking a key, reference, enum or value rule, once per rule."""
-    def rows(df: DataFrame, table: str, rule: str, cond=None, id_col: str = "id") -> DataFrame:
-        d = df.where(cond) if cond is not None else df
-        return d.select(F.lit(table).alias("table_name"), F.lit(rule).alias("rule"),
-                        F.col(id_col).alias("row_id"))
-
-    class_ids = classes.select(F.col("id").alias("class_id"))
-    student_ids = students.select(F.col("id").alias("student_id"))
-    account_ids = accounts.select(F.col("id").alias("student_fee_account_id"))
-    parts = [
-        rows(students, "students", "enum_status",
-             ~F.coalesce(F.col("status").isin(*STUDENT_STATUSES), F.lit(False))),
-        rows(students.where(F.col("class_id").isNotNull())
-             .join(class_ids, "class_id", "left_anti"), "students", "fk_class"),
-        rows(accounts.join(student_ids, "student_id", "left_anti"), "fee_accounts", "fk_student"),
-        rows(accounts, "fee_accounts", "not_null_amount", F.col("expected_amount").isNull()),
-        rows(accounts, "fee_accounts", "check_amount", F.col("expected_amount") < 0),
-        rows(accounts.join(accounts.groupBy(*PAIR).agg(F.count("*").alias("_n"))
-                           .where(F.col("_n") > 1), PAIR, "left_semi"),
-             "fee_accounts", "unique_pair"),
-        rows(payments.join(account_ids, "student_fee_account_id", "left_anti"),
-             "fee_payments", "fk_account"),
-        rows(payments, "fee_payments", "check_amount", F.col("amount") <= 0),
-        rows(payments, "fee_payments", "not_null_payment_date", F.col("payment_date").isNull()),
-        rows(payments.groupBy("id").agg(F.count("*").alias("_n")).where(F.col("_n") > 1),
-             "fee_payments", "unique_id"),
-        rows(duplicate_receipts(payments).select(F.explode("payment_ids").alias("id")),
-             "fee_payments", "unique_receipt"),
-        rows(marks.join(student_ids, "student_id", "left_anti"), "marks", "fk_student"),
-        rows(marks, "marks", "check_score", F.col("score") < 0),
-        rows(marks, "marks", "check_max", F.col("max_score") <= 0),
-        rows(transitions.where(~F.coalesce(
-            F.col("transition_reason") == "Record deleted - no payment history", F.lit(False)))
-             .join(student_ids, "student_id", "left_anti"), "student_transitions", "fk_student"),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    """Every row breaking a key, reference, enum or value rule, once per rule.
+
+    Each table is read once: references become left joins to the parent's
+    ids, uniqueness a count over the key (a window over one key's rows), and
+    every rule a flag; reused receipts come from ``duplicate_receipts``.
+    """
+    class_ids = classes.select(F.col("id").alias("_class"), F.lit(True).alias("_has_class"))
+    student_ids = students.select(F.col("id").alias("_student"), F.lit(True).alias("_has_student"))
+    account_ids = accounts.select(F.col("id").alias("_acct"), F.lit(True).alias("_has_acct"))
+
+    st = students.join(class_ids, students["class_id"] == class_ids["_class"], "left")
+    st_rules = [("enum_status", ~F.coalesce(F.col("status").isin(*STUDENT_STATUSES), F.lit(False))),
+                ("fk_class", F.col("class_id").isNotNull() & F.col("_has_class").isNull())]
+
+    ac = (accounts.join(student_ids, accounts["student_id"] == student_ids["_student"], "left")
+          .withColumn("_pair_rows", F.count("*").over(Window.partitionBy(*PAIR))))
+    ac_rules = [("fk_student", F.col("_has_student").isNull()),
+                ("not_null_amount", F.col("expected_amount").isNull()),
+                ("check_amount", F.col("expected_amount") < 0),
+                ("unique_pair", F.col("_pair_rows") > 1)]
+
+    w_id = Window.partitionBy("id").orderBy("created_at")
+    pa = (payments.withColumn("_copies", F.count("*").over(Window.partitionBy("id")))
+          .withColumn("_rn", F.row_number().over(w_id)).where("_rn = 1")
+          .join(account_ids, F.col("student_fee_account_id") == account_ids["_acct"], "left"))
+    pa_rules = [("fk_account", F.col("_has_acct").isNull()),
+                ("check_amount", F.col("amount") <= 0),
+                ("not_null_payment_date", F.col("payment_date").isNull()),
+                ("unique_id", F.col("_copies") > 1)]
+    receipts = duplicate_receipts(payments).select(
+        F.lit("fee_payments").alias("table_name"), F.lit("unique_receipt").alias("rule"),
+        F.explode("payment_ids").alias("row_id"))
+
+    mk = marks.join(student_ids, marks["student_id"] == student_ids["_student"], "left")
+    mk_rules = [("fk_student", F.col("_has_student").isNull()),
+                ("check_score", F.col("score") < 0),
+                ("check_max", F.col("max_score") <= 0)]
+
+    tombstone = F.coalesce(F.col("transition_reason") == DELETE_TOMBSTONE_REASON, F.lit(False))
+    tr = transitions.join(student_ids, transitions["student_id"] == student_ids["_student"], "left")
+    tr_rules = [("fk_student", F.col("_has_student").isNull() & ~tombstone)]
+
+    out = (_flagged(st, "students", st_rules)
+           .unionByName(_flagged(ac, "fee_accounts", ac_rules))
+           .unionByName(_flagged(pa, "fee_payments", pa_rules))
+           .unionByName(receipts)
+           .unionByName(_flagged(mk, "marks", mk_rules))
+           .unionByName(_flagged(tr, "student_transitions", tr_rules)))
     return out.distinct()
 
 

@@ -94,3 +94,14 @@ def test_scoping_rules(spark):
     pairs = {(r.user_id, r.student_id, r.via_owner) for r in
              access.teacher_visible_students(profiles, assignments, students, salts=3).collect()}
     assert pairs == {(1, 7, True), (1, 8, True), (2, 7, False)}
+
+
+def test_grouped_ordinal_restarts_per_group_across_partitions(spark):
+    from cohort_analytics.functions.sequence import grouped_ordinal
+    df = spark.range(0, 3000, numPartitions=5).select(
+        (F.col("id") % 3).alias("g"), (F.col("id") * 7 % 3000).alias("k"))
+    df = df.unionByName(spark.createDataFrame([(None, 1), (None, 2)], "g long, k long"))
+    out = grouped_ordinal(df, ["g"], [F.col("k").desc()], partitions=7).collect()
+    for g in (0, 1, 2, None):
+        rows = sorted((r for r in out if r.g == g), key=lambda r: -r.k)
+        assert [r.ordinal for r in rows] == list(range(1, len(rows) + 1))
