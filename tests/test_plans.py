@@ -47,6 +47,7 @@ def test_scans_read_only_needed_columns(school):
     assert all("fee_ledger_id" not in line or "ReadSchema" not in line for line in payments_scan)
 
 
-def test_window_ranks_use_distinct_keys(school):
+def test_ranks_never_gather_a_term_into_one_task(school):
     plan = _plan(academics.student_term_totals(school.marks, school.students))
-    assert "dense_rank" in plan
+    assert "SinglePartition" not in plan
+    assert "dense_rank" not in plan
