@@ -56,12 +56,22 @@ def student_term_totals(marks: DataFrame, students: DataFrame) -> DataFrame:
               .agg(F.sum("score").cast(T.DecimalType(12, 2)).alias("total_score"),
                    round2(F.avg(percentage_fine()))
                    .alias("average_score")))
-    ranked = dense_rank_by_keys(totals, ["class_id", "term"], ["total_score", "average_score"],
-                                "position_in_class")
-    ranked = dense_rank_by_keys(ranked, ["term"], ["total_score", "average_score"],
-                                "overall_position")
-    return ranked.select("student_id", "class_id", "term", "total_score", "average_score",
-                         "position_in_class", "overall_position")
+    # Both ranks come from one table of distinct keys (bounded by the value
+    # domain, not by the number of students), numbered without a window over
+    # a whole class or term, then joined back to the per-student rows.
+    order = [F.col("total_score").desc(), F.col("average_score").desc()]
+    keys = totals.select("class_id", "term", "total_score", "average_score").distinct()
+    in_class = grouped_ordinal(keys, ["class_id", "term"], order, "position_in_class")
+    in_term = grouped_ordinal(keys.select("term", "total_score", "average_score").distinct(),
+                              ["term"], order, "overall_position")
+    ranked = (totals
+              .join(in_class, [totals[c].eqNullSafe(in_class[c]) for c in
+                               ("class_id", "term", "total_score", "average_score")], "inner")
+              .select(totals["*"], F.col("position_in_class").cast("int"))
+              .join(in_term, ["term", "total_score", "average_score"], "inner")
+              .select("student_id", "class_id", "term", "total_score", "average_score",
+                      "position_in_class", F.col("overall_position").cast("int")))
+    return ranked
 
 
 def _names(totals: DataFrame, students: DataFrame, classes: DataFrame) -> DataFrame:
