@@ -36,7 +36,7 @@ _SEARCH_DROP = re.compile(r"[^a-zA-Z0-9_\-@+ À-ſ]")
 
 
 def clean_search_text(query: str | None) -> str:
-    """Clean a free-text search parameter (a driver-side string, not data)."""
+    """Clean a free-text search parameter (a parameter string, not table data)."""
     if query is None:
         return ""
     return _SEARCH_DROP.sub("", query).strip(" ")

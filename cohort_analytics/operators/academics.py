@@ -165,7 +165,7 @@ def class_report(merit: DataFrame, performance: DataFrame) -> DataFrame:
             .select("class_id", "class_name", "term", "student_count", "merit", "subjects"))
 
 
-# Reference SQL (DuckDB dialect). Percentages are integer units of 10^-9 and
+# Cross-check SQL (DuckDB dialect). Percentages are integer units of 10^-9 and
 # means are rounded with integer arithmetic, so no step passes through a double.
 _PCT9 = percentage_fine_sql("m.score", "m.max_score")
 

@@ -277,7 +277,7 @@ def apply_staff_active(profiles: DataFrame, outcomes: DataFrame, as_of) -> DataF
                     .alias("updated_at"))
 
 
-# Reference SQL (DuckDB dialect). JSON metadata that is invalid or not an
+# Cross-check SQL (DuckDB dialect). JSON metadata that is invalid or not an
 # object has no keys.
 _META = ("CASE WHEN json_valid(raw_user_meta_data) AND json_type(raw_user_meta_data) = 'OBJECT'"
          " THEN CAST(raw_user_meta_data AS JSON) END")

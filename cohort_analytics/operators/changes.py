@@ -122,7 +122,7 @@ def provision_on_change(changes: DataFrame, structures: DataFrame, accounts: Dat
                  F.min("change_id").alias("first_change_id")))
 
 
-# Reference SQL (DuckDB dialect).
+# Cross-check SQL (DuckDB dialect).
 DISTINCT_CHANGES_SQL = """
 SELECT DISTINCT ON (change_id) * FROM student_changes
 ORDER BY change_id, ingested_at, student_id, changed_at, op, changed_by NULLS FIRST,

@@ -223,7 +223,7 @@ def statement_export(positions: DataFrame, students: DataFrame, classes: DataFra
                     .alias("amount_text")))
 
 
-# Reference SQL (DuckDB dialect): join bills to accepted payments, then group.
+# Cross-check SQL (DuckDB dialect): join bills to accepted payments, then group.
 # ``BALANCES_CTE`` adds ``ab``: one row per bill whose structure exists.
 BALANCES_CTE = payments.JUDGED_PAYMENTS_CTE + """,
 ab0 AS (

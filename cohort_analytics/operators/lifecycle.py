@@ -321,7 +321,7 @@ def recent_promotions(log: DataFrame, k: int = 10) -> DataFrame:
             .select("rank", "id", "student_id", "student_name", "to_class_name", "created_at"))
 
 
-# Reference SQL (DuckDB dialect).
+# Cross-check SQL (DuckDB dialect).
 CLASS_SUCCESSOR_SQL = """
 SELECT c.id AS class_id, c.level_order, n.id AS next_class_id, n.name AS next_class_name
 FROM classes c LEFT JOIN classes n ON n.level_order = c.level_order + 1

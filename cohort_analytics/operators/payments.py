@@ -122,7 +122,7 @@ def repair_on_payment(accounts: DataFrame, judged: DataFrame) -> DataFrame:
             .drop("_bill", "price"))
 
 
-# Reference SQL (DuckDB dialect) over the raw tables, written join-then-filter
+# Cross-check SQL (DuckDB dialect) over the raw tables, written join-then-filter
 # with a correlated EXISTS for reused receipts, independent of the plan above.
 # ``JUDGED_PAYMENTS_CTE`` defines ``judged`` (every distinct id with its outcome)
 # and ``accepted`` (the ledger); queries append their own SELECT.

@@ -412,7 +412,7 @@ def ledger_repair(accounts: DataFrame, structures: DataFrame, students: DataFram
                                                F.lit("created").alias("origin")))
 
 
-# Reference SQL (DuckDB dialect).
+# Cross-check SQL (DuckDB dialect).
 DUPLICATE_ACCOUNTS_SQL = """
 SELECT student_id, fee_structure_id, count(*) AS duplicate_count,
        list(id ORDER BY created_at DESC, id DESC)[1] AS kept_id,

@@ -166,7 +166,7 @@ def list_fee_structures(overview: DataFrame) -> DataFrame:
                     "total_collected", "total_outstanding"))
 
 
-# Reference SQL (DuckDB dialect).
+# Cross-check SQL (DuckDB dialect).
 DIRECTORY_CTE = ledger.BALANCES_CTE + """,
 sb AS (
   SELECT student_id, sum(expected_amount) AS fee_expected, sum(total_paid) AS total_paid,
@@ -192,7 +192,7 @@ STUDENT_DIRECTORY_SQL = DIRECTORY_CTE + "SELECT * FROM directory"
 
 
 def search_sql(cleaned: str, select: str = "*") -> str:
-    """Reference SQL for a directory search with an already cleaned query."""
+    """Cross-check SQL for a directory search with an already cleaned query."""
     if cleaned:
         pat = "'%" + cleaned.replace("'", "''") + "%'"
         cond = " OR ".join(f"coalesce({f} ILIKE {pat}, false)" for f in SEARCH_FIELDS)

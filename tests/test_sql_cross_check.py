@@ -1,4 +1,4 @@
-"""Every library job against its reference SQL, run by DuckDB over the same tables.
+"""Every library job against its cross-check SQL, run by DuckDB over the same tables.
 
 The SQL is written join-then-aggregate, independent of the Spark plans.
 Runs on the smallest scale and on the odd copy (nulls, repeated rows and keys).
@@ -14,7 +14,7 @@ from cohort_analytics.operators import (academics, access, changes, ledger, life
 from cohort_analytics.plans import (academic_jobs, access_jobs, change_jobs, ledger_jobs,
                                     lifecycle_jobs, quality_jobs, roster_jobs)
 
-from oracle import assert_same
+from sqlcheck import assert_same
 
 AS_OF = "2027-01-01 00:00:00"
 
@@ -93,13 +93,13 @@ CASES = {
 
 @pytest.mark.parametrize("name", sorted(CASES))
 @pytest.mark.parametrize("scale", ["sf001", "odd"])
-def test_matches_reference_sql(spark, request, scale, name):
+def test_matches_cross_check_sql(spark, request, scale, name):
     base = request.getfixturevalue(scale)
     job, sql = CASES[name]
     assert_same(job(spark, base), base, sql)
 
 
-def test_ledger_repair_matches_reference_sql_except_new_ids(spark, odd):
+def test_ledger_repair_matches_cross_check_sql_except_new_ids(spark, odd):
     got = quality_jobs.ledger_repair(spark, odd, AS_OF)
     created = got.where("origin = 'created'")
     assert created.where("id IS NULL").count() == 0

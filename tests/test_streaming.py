@@ -17,7 +17,7 @@ from cohort_analytics.sources.tables import read_table
 from cohort_analytics.streaming.changes import ChangeFeedJob
 from cohort_analytics.streaming.payments import PaymentFeedJob
 
-from oracle import spark_rows
+from sqlcheck import spark_rows
 
 
 def _replay(spark, base, table, arrival, make_job, slices=3):
