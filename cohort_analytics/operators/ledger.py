@@ -383,3 +383,10 @@ LEFT JOIN classes cc ON cc.id = s.class_id
 STREAM_BALANCES_SQL = BALANCES_CTE + """
 SELECT id, student_id, fee_structure_id, expected_amount, total_paid, balance, status FROM ab
 """
+
+RECENT_PAYMENT_ENTRIES_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY created_at DESC, id DESC) AS INTEGER) AS rank,
+       id, student_id, amount, receipt_number, payment_date, created_at, class_name
+FROM (""" + FEE_PAYMENT_HISTORY_SQL + """) h
+ORDER BY created_at DESC, id DESC LIMIT 20
+"""

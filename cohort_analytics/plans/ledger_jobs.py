@@ -99,3 +99,16 @@ def record_payments(spark: SparkSession, base: str) -> DataFrame:
     })
     return judged.select("id", "student_fee_account_id", "amount", "receipt_number",
                          "payment_date", "outcome")
+
+
+def recent_payment_entries(spark: SparkSession, base: str, k: int = 20) -> DataFrame:
+    """The k accepted payments entered most recently (by created_at, ties by
+    greater id), as a checklist of the latest ledger entries (a top-k report)."""
+    from ..functions.sequence import rank_small
+    school = School(spark, base)
+    hist = ledger.fee_payment_history(school.ledger, school.accounts, school.structures,
+                                      school.classes)
+    order = [F.col("created_at").desc_nulls_last(), F.col("id").desc()]
+    return (rank_small(hist.orderBy(*order).limit(k), order, "rank")
+            .select("rank", "id", "student_id", "amount", "receipt_number", "payment_date",
+                    "created_at", "class_name"))

@@ -31,6 +31,8 @@ CASES = {
     "student_fee_document": (ledger_jobs.student_fee_document, ledger.STUDENT_FEE_DOCUMENT_SQL),
     "statement_export": (ledger_jobs.statement_export, ledger.STATEMENT_EXPORT_SQL),
     "recent_payments": (ledger_jobs.recent_payments, ledger.RECENT_PAYMENTS_SQL),
+    "recent_payment_entries": (ledger_jobs.recent_payment_entries,
+                               ledger.RECENT_PAYMENT_ENTRIES_SQL),
     "record_payments": (ledger_jobs.record_payments, payments.RECORD_PAYMENTS_SQL),
     "academic_marks": (academic_jobs.academic_marks, academics.ACADEMIC_MARKS_SQL),
     "student_term_totals": (academic_jobs.student_term_totals, academics.STUDENT_TERM_TOTALS_SQL),
