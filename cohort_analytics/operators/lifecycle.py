@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ..functions.jsontext import get_text, has_key, parse_object
 from ..functions.money import total
-from ..functions.sequence import append_ids
+from ..functions.sequence import append_ids, rank_small
 from . import quality
 
 PROMOTED_REASON = "Promoted to next class"
@@ -315,7 +315,7 @@ def promotion_log(history: DataFrame, transitions: DataFrame, students: DataFram
 
 
 def recent_promotions(log: DataFrame, k: int = 10) -> DataFrame:
-    from ..functions.sequence import rank_small
+    """The k newest promotion log entries (created_at, ties by greater id)."""
     order = [F.col("created_at").desc_nulls_last(), F.col("id").desc()]
     return (rank_small(log.orderBy(*order).limit(k), order, "rank")
             .select("rank", "id", "student_id", "student_name", "to_class_name", "created_at"))

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import billing, changes, intake, payments, quality
+from ..functions.sequence import append_ids
+from ..operators import billing, intake, quality
 from ..session import new_run_dir
 from ..sources.sinks import publish_snapshot
 from .context import School
@@ -68,7 +69,6 @@ def load_classes(spark: SparkSession, base: str, requests: DataFrame, as_of: str
                .select("request_id", "name", F.lit(None).cast("string").alias("section"),
                        F.nullif(F.trim("capacity"), F.lit("")).cast("int").alias("capacity"),
                        "level_order", ts.alias("created_at"), ts.alias("updated_at")))
-    from ..functions.sequence import append_ids
     created = append_ids(created, s.classes, [F.col("request_id")]).select(*s.classes.columns)
     publish_snapshot(spark, new_run_dir(spark, "load_classes"), {
         "classes": s.classes.unionByName(created)})

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.sequence import rank_small
 from ..operators import ledger, payments
 from ..session import new_run_dir
 from ..sources.sinks import publish_snapshot
@@ -69,11 +70,10 @@ def recent_payments(spark: SparkSession, base: str, k: int = 5) -> DataFrame:
     school = School(spark, base)
     hist = ledger.fee_payment_history(school.ledger, school.accounts, school.structures,
                                       school.classes)
-    top = hist.orderBy(F.col("payment_date").desc_nulls_last(), F.col("id").desc()).limit(k)
-    from pyspark.sql import Window
-    w = Window.orderBy(F.col("payment_date").desc_nulls_last(), F.col("id").desc())
-    return top.select(F.row_number().over(w).cast("int").alias("rank"), "id", "student_id",
-                      "amount", "receipt_number", "payment_date", "class_name")
+    order = [F.col("payment_date").desc_nulls_last(), F.col("id").desc()]
+    return (rank_small(hist.orderBy(*order).limit(k), order, "rank")
+            .select("rank", "id", "student_id", "amount", "receipt_number", "payment_date",
+                    "class_name"))
 
 
 def record_payments(spark: SparkSession, base: str) -> DataFrame:
@@ -104,7 +104,6 @@ def record_payments(spark: SparkSession, base: str) -> DataFrame:
 def recent_payment_entries(spark: SparkSession, base: str, k: int = 20) -> DataFrame:
     """The k accepted payments entered most recently (by created_at, ties by
     greater id), as a checklist of the latest ledger entries (a top-k report)."""
-    from ..functions.sequence import rank_small
     school = School(spark, base)
     hist = ledger.fee_payment_history(school.ledger, school.accounts, school.structures,
                                       school.classes)
