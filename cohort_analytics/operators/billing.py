@@ -4,7 +4,7 @@ request; the appliers produce the changed tables."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.sequence import append_ids
@@ -32,13 +32,14 @@ def create_fee_structures(requests: DataFrame, structures: DataFrame,
              .when(F.coalesce(F.col("expected_amount") <= 0, F.lit(True)), F.lit("bad_amount"))
              .when(F.col("_priced").isNotNull(), F.lit("exists")))
     j = j.withColumn("_early", early)
-    w = Window.partitionBy(
-        F.when(F.col("_early").isNull(), F.struct("class_id", "academic_year", "term"))
-        .otherwise(F.struct(F.col("request_id").alias("class_id"),
-                            F.lit(None).cast("string").alias("academic_year"),
-                            F.lit(None).cast("string").alias("term")))).orderBy("request_id")
+    # The first valid request per (class, year, term) creates the price.
+    key = ["class_id", "academic_year", "term"]
+    first = (j.where(F.col("_early").isNull())
+             .groupBy(*[F.col(c).alias(f"_f_{c}") for c in key])
+             .agg(F.min("request_id").alias("_first")))
+    j = j.join(first, [j[c] == first[f"_f_{c}"] for c in key], "left")
     outcome = F.coalesce(F.col("_early"),
-                         F.when(F.row_number().over(w) > 1, F.lit("exists")),
+                         F.when(F.col("request_id") != F.col("_first"), F.lit("exists")),
                          F.lit("created"))
     active = (students.where((F.col("status") == "active") & F.col("class_id").isNotNull())
               .groupBy(F.col("class_id").alias("_ac")).agg(F.count("*").alias("_n")))

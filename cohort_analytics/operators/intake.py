@@ -6,7 +6,7 @@ requests and return one outcome per request; the first failing rule wins.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.sequence import append_ids, global_ordinal
@@ -131,9 +131,11 @@ def update_students(changes: DataFrame, students: DataFrame, classes: DataFrame,
                .when(~F.col("_allowed") | F.coalesce(teacher_moves, F.lit(False)), F.lit("denied"))
                .otherwise(F.lit("updated")))
     judged = j.withColumn("outcome", outcome)
-    w = Window.partitionBy("student_id")
-    last = F.max(F.when(F.col("outcome") == "updated", F.col("request_id"))).over(w)
-    return (judged.withColumn("is_final", F.coalesce(F.col("request_id") == last, F.lit(False)))
+    last = (judged.where(F.col("outcome") == "updated")
+            .groupBy(F.col("student_id").alias("_ls")).agg(F.max("request_id").alias("_last")))
+    judged = judged.join(last, judged["student_id"] == last["_ls"], "left")
+    return (judged.withColumn("is_final", F.coalesce(F.col("request_id") == F.col("_last"),
+                                                     F.lit(False)))
             .select("request_id", "student_id", "outcome", "is_final", "actor_id", "full_name",
                     "class_id", "status", "parent_phone", "notes", "current_class_id"))
 

@@ -6,7 +6,7 @@ are compared with plain equality, so rows with a NULL key never match.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..sources.schemas import SCHEMAS
@@ -30,11 +30,14 @@ def conform_schema(df: DataFrame, table: str) -> DataFrame:
 
 
 def _one_per_key(rows: DataFrame, keys: list[str], order: str | None, last: bool) -> DataFrame:
-    if order is None:
+    """One row per key: the first (or last) by ``order``, as an aggregate, so a
+    key repeated very often still costs one partial row per task."""
+    others = [c for c in rows.columns if c not in keys]
+    if order is None or not others:
         return rows.dropDuplicates(keys)
-    o = F.col(order).desc() if last else F.col(order).asc()
-    w = Window.partitionBy(*keys).orderBy(o)
-    return rows.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
+    pick = F.max_by if last else F.min_by
+    chosen = rows.groupBy(*keys).agg(pick(F.struct(*others), F.col(order)).alias("_row"))
+    return chosen.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in others])
 
 
 def insert_ignore(target: DataFrame, rows: DataFrame, keys: list[str],

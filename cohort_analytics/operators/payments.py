@@ -7,20 +7,22 @@ submissions this module accepts.
 
 Plan shape (per distinct payment id):
 
-1. A left join to the bills (one row each) for the bill amount and its
+1. ``dropDuplicates(['id'])``: replayed copies collapse in the map-side
+   partial aggregate, so even an id replayed a huge number of times costs one
+   row per task.
+2. A left join to the bills (one row each) for the bill amount and its
    price. The pooled bursary bill holds a large share of all payments, so this
    join relies on adaptive skew-join splitting; the price list is small and
    broadcast by the optimizer's size check.
-2. One window partitioned by receipt, over the submissions that pass every
-   other rule, to find reused receipts. Rejected rows get a partition key of
-   their own, so blank receipts do not form a hot partition. Replayed copies
-   of a row (same id, same content) sort next to each other in that window
-   and are dropped there, so de-duplication costs no shuffle of its own.
+3. Reused receipts: the first submission per receipt (by created_at, then
+   id) among those that pass every other rule is an aggregate, joined back on
+   the receipt -- no window, so no receipt, however common, is sorted in one
+   task; rejected submissions skip this step.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.text import trim_ws
@@ -59,8 +61,9 @@ def judge_payments(payments: DataFrame, accounts: DataFrame, structures: DataFra
     ``prior_receipts`` (column ``receipt_number``) holds receipts already taken
     by earlier submissions, for a feed judged in arrival-ordered pieces.
     """
-    subs = payments.select(*PAYMENT_COLUMNS).withColumn("receipt_number",
-                                                        trim_ws("receipt_number"))
+    subs = (payments.select(*PAYMENT_COLUMNS)
+            .dropDuplicates(["id"])
+            .withColumn("receipt_number", trim_ws("receipt_number")))
     bills = bill_prices(accounts, structures).drop("fee_structure_id")
     joined = subs.join(bills, subs["student_fee_account_id"] == bills["bill_id"], "left")
     amount_missing = F.col("bill_amount").isNull() | (F.col("bill_amount") == 0)
@@ -78,23 +81,18 @@ def judge_payments(payments: DataFrame, accounts: DataFrame, structures: DataFra
                       F.col("_early"),
                       F.when(F.col("_taken").isNotNull(), F.lit("duplicate_receipt"))))
                   .drop("_taken"))
-    # Candidates share a partition per receipt; every other row has one of its
-    # own. Replayed copies of a row carry the same key and sort next to each
-    # other, so the same window drops them (lag) and ranks receipts.
-    candidate = F.col("_early").isNull()
-    judged = judged.withColumn(
-        "_key", F.when(candidate, F.concat(F.lit("r:"), F.col("receipt_number")))
-        .otherwise(F.concat(F.lit("x:"), F.col("id").cast("string"))))
-    order = Window.partitionBy("_key").orderBy(F.col("created_at").asc_nulls_last(), F.col("id"))
-    ranked = (judged.withColumn("_rank", F.dense_rank().over(order))
-              .withColumn("_prev", F.lag("id").over(order)))
-    outcome = F.coalesce(
-        F.col("_early"),
-        F.when(F.col("_rank") > 1, F.lit("duplicate_receipt")),
-        F.lit(ACCEPTED))
-    return (ranked.where(F.col("_prev").isNull() | (F.col("_prev") != F.col("id")))
-            .withColumn("outcome", outcome)
-            .select(*PAYMENT_COLUMNS, "bill_amount", "price", "outcome"))
+    # The first submission per receipt among those passing every other rule,
+    # as an aggregate (partial aggregation first, so a receipt reused by a
+    # huge number of submissions costs one row per task), joined back.
+    candidates = judged.where(F.col("_early").isNull())
+    firsts = (candidates.groupBy(F.col("receipt_number").alias("_r"))
+              .agg(F.min(F.struct("created_at", "id"))["id"].alias("_first")))
+    ranked = (candidates.join(firsts, candidates["receipt_number"] == firsts["_r"], "left")
+              .withColumn("outcome", F.when(F.col("id") == F.col("_first"), F.lit(ACCEPTED))
+                          .otherwise(F.lit("duplicate_receipt"))))
+    rejected = judged.where(F.col("_early").isNotNull()).withColumn("outcome", F.col("_early"))
+    cols = [*PAYMENT_COLUMNS, "bill_amount", "price", "outcome"]
+    return ranked.select(*cols).unionByName(rejected.select(*cols))
 
 
 def accepted_payments(judged: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ dropped: a removed duplicate bill's payments move to the surviving bill.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.money import total
@@ -41,9 +41,15 @@ def duplicate_accounts(accounts: DataFrame) -> DataFrame:
 
 
 def survivor_map(accounts: DataFrame) -> DataFrame:
-    """Every bill with the surviving bill of its pair (window over one pair)."""
-    w = Window.partitionBy(*PAIR).orderBy(*_newest_first())
-    return accounts.withColumn("kept_id", F.first("id").over(w))
+    """Every bill with the surviving bill of its pair (newest, then greatest id).
+
+    The survivor is an aggregate per pair joined back, so a pair billed a huge
+    number of times still costs one partial row per task.
+    """
+    kept = (accounts.groupBy(*[F.col(c).alias(f"_k_{c}") for c in PAIR])
+            .agg(F.max(F.struct("created_at", "id"))["id"].alias("kept_id")))
+    cond = [accounts[c].eqNullSafe(kept[f"_k_{c}"]) for c in PAIR]
+    return accounts.join(kept, cond, "inner").drop(*[f"_k_{c}" for c in PAIR])
 
 
 def dedupe_accounts(accounts: DataFrame, ledger: DataFrame) -> DataFrame:
@@ -340,9 +346,9 @@ def constraint_violations(students: DataFrame, classes: DataFrame, accounts: Dat
                           transitions: DataFrame) -> DataFrame:
     """Every row breaking a key, reference, enum or value rule, once per rule.
 
-    Each table is read once: references become left joins to the parent's
-    ids, uniqueness a count over the key (a window over one key's rows), and
-    every rule a flag; reused receipts come from ``duplicate_receipts``.
+    Each table is read once for its row rules: references become left joins
+    to the parent's ids, uniqueness a partially aggregated count per key joined
+    back, and every rule a flag. No window or list gathers one key's rows.
     """
     class_ids = classes.select(F.col("id").alias("_class"), F.lit(True).alias("_has_class"))
     student_ids = students.select(F.col("id").alias("_student"), F.lit(True).alias("_has_student"))
@@ -352,24 +358,29 @@ def constraint_violations(students: DataFrame, classes: DataFrame, accounts: Dat
     st_rules = [("enum_status", ~F.coalesce(F.col("status").isin(*STUDENT_STATUSES), F.lit(False))),
                 ("fk_class", F.col("class_id").isNotNull() & F.col("_has_class").isNull())]
 
+    pair_rows = accounts.groupBy(*[F.col(c).alias(f"_p_{c}") for c in PAIR]) \
+        .agg(F.count("*").alias("_pair_rows"))
     ac = (accounts.join(student_ids, accounts["student_id"] == student_ids["_student"], "left")
-          .withColumn("_pair_rows", F.count("*").over(Window.partitionBy(*PAIR))))
+          .join(pair_rows, [accounts[c].eqNullSafe(pair_rows[f"_p_{c}"]) for c in PAIR], "left"))
     ac_rules = [("fk_student", F.col("_has_student").isNull()),
                 ("not_null_amount", F.col("expected_amount").isNull()),
                 ("check_amount", F.col("expected_amount") < 0),
                 ("unique_pair", F.col("_pair_rows") > 1)]
 
-    w_id = Window.partitionBy("id").orderBy("created_at")
-    pa = (payments.withColumn("_copies", F.count("*").over(Window.partitionBy("id")))
-          .withColumn("_rn", F.row_number().over(w_id)).where("_rn = 1")
+    copies = payments.groupBy(F.col("id").alias("_cid")).agg(F.count("*").alias("_copies"))
+    pa = (payments.dropDuplicates(["id"])
+          .join(copies, F.col("id") == copies["_cid"], "inner")
           .join(account_ids, F.col("student_fee_account_id") == account_ids["_acct"], "left"))
     pa_rules = [("fk_account", F.col("_has_acct").isNull()),
                 ("check_amount", F.col("amount") <= 0),
                 ("not_null_payment_date", F.col("payment_date").isNull()),
                 ("unique_id", F.col("_copies") > 1)]
-    receipts = duplicate_receipts(payments).select(
+    ids = payments.select("id", trim_ws("receipt_number").alias("_receipt")).dropDuplicates(["id"])
+    shared = (ids.groupBy(F.col("_receipt").alias("_shared")).agg(F.count("*").alias("_holders"))
+              .where(F.col("_holders") > 1))
+    receipts = ids.join(shared, ids["_receipt"] == shared["_shared"], "inner").select(
         F.lit("fee_payments").alias("table_name"), F.lit("unique_receipt").alias("rule"),
-        F.explode("payment_ids").alias("row_id"))
+        F.col("id").alias("row_id"))
 
     mk = marks.join(student_ids, marks["student_id"] == student_ids["_student"], "left")
     mk_rules = [("fk_student", F.col("_has_student").isNull()),
