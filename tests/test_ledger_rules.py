@@ -155,3 +155,37 @@ def test_provisioning_is_idempotent(spark):
     assert quality.provision_accounts(students, structures, after).count() == 0
     assert quality.provision_accounts(students, structures, after, include_archived=True) \
         .count() == 1
+
+
+def test_hot_receipt_and_hot_replays_stay_exact(spark):
+    from pyspark.sql import functions as F
+    from cohort_analytics.sources.schemas import SCHEMAS
+    bills = [{"id": 1, "student_id": 7, "fee_structure_id": 1, "expected_amount": 100}]
+    accounts, structures, *_ = _school(spark, bills, [])
+    n = 3000
+    # made-up feed: every submission reuses receipt "CASH", and id 1 arrives 2000 times
+    base = spark.range(n).select(
+        (F.col("id") + 1).alias("id"), F.lit(1).cast("bigint").alias("student_fee_account_id"),
+        F.lit(10).cast("decimal(12,2)").alias("amount"), F.lit(" CASH ").alias("receipt_number"),
+        F.lit(ts(0)).alias("payment_date"), F.lit(None).cast("bigint").alias("recorded_by"),
+        F.lit(None).cast("string").alias("payment_method"),
+        F.lit(None).cast("string").alias("fee_ledger_id"),
+        (F.lit(ts(0)) + F.make_interval(secs=F.col("id"))).alias("created_at"),
+        F.lit(ts(0)).alias("updated_at"))
+    replays = (base.where("id = 1")
+               .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.lit(2000)))).drop("_copy"))
+    feed = base.unionByName(replays).select(*SCHEMAS["fee_payments"].fieldNames())
+    judged = payments.judge_payments(feed, accounts, structures)
+    counts = {r.outcome: r["count"] for r in judged.groupBy("outcome").count().collect()}
+    assert counts == {"accepted": 1, "duplicate_receipt": n - 1}
+    assert judged.where("outcome = 'accepted'").first().id == 1
+
+
+def test_pair_billed_many_times_keeps_newest(spark):
+    from cohort_analytics.operators import quality
+    bills = [{"id": i, "student_id": 7, "fee_structure_id": 1, "expected_amount": 100,
+              "created_at": ts(i % 50)} for i in range(1, 401)]
+    accounts = table(spark, "fee_accounts", bills)
+    kept = {r.kept_id for r in quality.survivor_map(accounts).collect()}
+    # newest created_at is minute 49, held by ids 49, 99, ..., 399; the greatest id wins
+    assert kept == {399}
