@@ -21,7 +21,8 @@ from ..operators import changes as ops
 from ..operators import quality
 from ..sources.schemas import SCHEMAS
 from ..sources.tables import SchoolTables
-from .feeds import bucket_of, read_or_empty, run_available, write_partitions
+from .feeds import (bucket_of, read_or_empty, run_available, start_continuous,
+                    write_partitions)
 
 FEED_SCHEMA = SCHEMAS["student_changes"]
 
@@ -54,8 +55,14 @@ class ChangeFeedJob:
         return read_or_empty(self.spark, self._changes_path, self._stored_schema())
 
     def run(self) -> None:
+        """Process every file now in the feed folder, then stop (restartable)."""
         run_available(self.spark, self.feed_dir, FEED_SCHEMA, self.state, self._batch)
 
+    def start(self, every: str = "1 minute"):
+        """Run continuously, one micro-batch every ``every``."""
+        return start_continuous(self.spark, self.feed_dir, FEED_SCHEMA, self.state, self._batch,
+                                every)
+
     def _batch(self, batch: DataFrame, batch_id: int) -> None:
         fresh = ops.distinct_changes(batch)
         seen = self.stored_changes().where(F.col("batch") < batch_id).select("change_id")

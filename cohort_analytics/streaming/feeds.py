@@ -14,6 +14,7 @@ from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -32,6 +33,16 @@ def run_available(spark: SparkSession, feed_dir: str, schema: T.StructType, stat
     query.awaitTermination()
 
 
+def start_continuous(spark: SparkSession, feed_dir: str, schema: T.StructType, state_dir: str,
+                     handler: Callable[[DataFrame, int], None],
+                     every: str = "1 minute") -> StreamingQuery:
+    """Keep processing new files every ``every``; returns the running query."""
+    stream = spark.readStream.schema(schema).parquet(feed_dir)
+    return (stream.writeStream.foreachBatch(handler)
+            .option("checkpointLocation", f"{state_dir}/_checkpoint")
+            .trigger(processingTime=every).start())
+
+
 def bucket_of(key: Column, buckets: int) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
 

@@ -24,7 +24,8 @@ from ..operators import ledger as ledger_ops
 from ..operators import payments as pay_ops
 from ..sources.schemas import SCHEMAS
 from ..sources.tables import SchoolTables
-from .feeds import bucket_of, read_or_empty, run_available, write_partitions
+from .feeds import (bucket_of, read_or_empty, run_available, start_continuous,
+                    write_partitions)
 
 FEED_SCHEMA = SCHEMAS["fee_payments"]
 
@@ -49,8 +50,14 @@ class PaymentFeedJob:
         return read_or_empty(self.spark, f"{self.state}/judged", self._judged_schema())
 
     def run(self) -> None:
+        """Process every file now in the feed folder, then stop (restartable)."""
         run_available(self.spark, self.feed_dir, FEED_SCHEMA, self.state, self._batch)
 
+    def start(self, every: str = "1 minute"):
+        """Run continuously, one micro-batch every ``every``."""
+        return start_continuous(self.spark, self.feed_dir, FEED_SCHEMA, self.state, self._batch,
+                                every)
+
     def _bill_buckets(self) -> DataFrame:
         return self.tables.accounts.select(
             F.col("id").alias("_bill"), bucket_of(F.col("student_id"), self.buckets).alias("bucket"))
