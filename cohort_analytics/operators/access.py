@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from ..functions.jsontext import get_string, get_text, parse_object
 from ..functions.sequence import global_ordinal
 from .changes import DISTINCT_CHANGES_SQL, distinct_changes
+from ..functions.times import instant
 
 VALID_ROLES = ("OWNER", "TEACHER")
 
@@ -79,7 +80,7 @@ def derive_profiles(users: DataFrame, profiles: DataFrame) -> DataFrame:
 
 def created_profiles(derived: DataFrame, as_of) -> DataFrame:
     """Profile rows to append for the 'created' outcomes."""
-    ts = F.lit(as_of).cast("timestamp")
+    ts = instant(as_of)
     return derived.where(F.col("outcome") == "created").select(
         "id", "full_name", "role", "is_active", ts.alias("created_at"), ts.alias("updated_at"))
 
@@ -246,7 +247,7 @@ def assign_teachers(requests: DataFrame, profiles: DataFrame, classes: DataFrame
 
 def new_assignment_rows(outcomes: DataFrame, as_of) -> DataFrame:
     """Assignment rows to append for new pairs, with ids derived from the pair."""
-    ts = F.lit(as_of).cast("timestamp")
+    ts = instant(as_of)
     return outcomes.where(F.col("is_new")).select(
         F.xxhash64("teacher_id", "class_id").alias("id"), "teacher_id", "class_id",
         ts.alias("created_at"))
@@ -272,7 +273,7 @@ def apply_staff_active(profiles: DataFrame, outcomes: DataFrame, as_of) -> DataF
     return j.select("id", "full_name", "role",
                     F.when(hit, F.col("_new")).otherwise(F.col("is_active")).alias("is_active"),
                     "created_at",
-                    F.when(hit, F.lit(as_of).cast("timestamp")).otherwise(F.col("updated_at"))
+                    F.when(hit, instant(as_of)).otherwise(F.col("updated_at"))
                     .alias("updated_at"))
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ..functions.sequence import append_ids
 from ..functions.text import trim_ws
 from .payments import PAYMENT_COLUMNS
+from ..functions.times import instant, utc_text
 
 
 def create_fee_structures(requests: DataFrame, structures: DataFrame,
@@ -52,7 +53,7 @@ def create_fee_structures(requests: DataFrame, structures: DataFrame,
 
 
 def created_structures(judged: DataFrame, structures: DataFrame, as_of) -> DataFrame:
-    ts = F.lit(as_of).cast("timestamp")
+    ts = instant(as_of)
     ok = judged.where(F.col("outcome") == "created").select(
         "request_id", "class_id", "academic_year", "term",
         F.col("expected_amount").cast("decimal(12,2)").alias("expected_amount"),
@@ -63,7 +64,7 @@ def created_structures(judged: DataFrame, structures: DataFrame, as_of) -> DataF
 def bills_for_new_structures(new_structures: DataFrame, students: DataFrame,
                              accounts: DataFrame, as_of) -> DataFrame:
     """One bill per active student of the class at the new price."""
-    ts = F.lit(as_of).cast("timestamp")
+    ts = instant(as_of)
     st = students.where(F.col("status") == "active").select(
         F.col("id").alias("student_id"), F.col("class_id").alias("_c"))
     pairs = new_structures.join(st, new_structures["class_id"] == st["_c"], "inner").select(
@@ -100,7 +101,7 @@ def apply_prices(df: DataFrame, judged: DataFrame, key: str, as_of) -> DataFrame
     j = df.join(p, df[key] == p["_p"], "left")
     hit = F.col("_p").isNotNull()
     repl = {"expected_amount": F.when(hit, F.col("_price")).otherwise(F.col("expected_amount")),
-            "updated_at": F.when(hit, F.lit(as_of).cast("timestamp")).otherwise(F.col("updated_at"))}
+            "updated_at": F.when(hit, instant(as_of)).otherwise(F.col("updated_at"))}
     return j.select(*[repl[c].alias(c) if c in repl else F.col(c) for c in df.columns])
 
 
@@ -134,7 +135,7 @@ def apply_retirements(structures: DataFrame, accounts: DataFrame, judged: DataFr
     j = structures.join(arch, structures["id"] == arch["_a"], "left")
     hit = F.col("_a").isNotNull()
     repl = {"archived": F.when(hit, F.lit(True)).otherwise(F.col("archived")),
-            "updated_at": F.when(hit, F.lit(as_of).cast("timestamp")).otherwise(F.col("updated_at"))}
+            "updated_at": F.when(hit, instant(as_of)).otherwise(F.col("updated_at"))}
     s = j.select(*[repl[c].alias(c) if c in repl else F.col(c) for c in structures.columns])
     return (s.join(gone, "id", "left_anti"),
             accounts.join(gone.withColumnRenamed("id", "fee_structure_id"), "fee_structure_id",
@@ -179,7 +180,7 @@ def apply_amendments(ledger: DataFrame, judged: DataFrame, as_of) -> DataFrame:
     repl = {"amount": F.when(hit, F.col("_amt")).otherwise(F.col("amount")),
             "receipt_number": F.when(hit, F.col("_rcpt")).otherwise(F.col("receipt_number")),
             "payment_date": F.when(hit, F.col("_date")).otherwise(F.col("payment_date")),
-            "updated_at": F.when(hit, F.lit(as_of).cast("timestamp")).otherwise(F.col("updated_at"))}
+            "updated_at": F.when(hit, instant(as_of)).otherwise(F.col("updated_at"))}
     return j.select(*[repl[c].alias(c) if c in repl else F.col(c) for c in PAYMENT_COLUMNS])
 
 
@@ -206,7 +207,7 @@ def payment_audit_rows(before: DataFrame, after: DataFrame | None, action: str,
                          F.to_json(F.struct(*PAYMENT_COLUMNS), opts).alias("after_data"))
         rows = b.join(a, "record_id", "inner")
     return rows.select(F.xxhash64(F.lit("fee_payments"), "record_id", F.lit(action),
-                                  F.lit(str(as_of))).alias("id"),
+                                  F.lit(utc_text(as_of))).alias("id"),
                        F.lit("fee_payments").alias("table_name"), "record_id",
                        F.lit(action).alias("action"), F.lit(actor).cast("bigint").alias("changed_by"),
-                       "before_data", "after_data", F.lit(as_of).cast("timestamp").alias("created_at"))
+                       "before_data", "after_data", instant(as_of).alias("created_at"))

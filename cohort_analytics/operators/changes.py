@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..sources.schemas import STUDENT_ROW
+from ..functions.times import instant, utc_text
 
 ROW_FIELDS = [f.name for f in STUDENT_ROW.fields]
 
@@ -81,13 +82,13 @@ def audit_rows(diff: DataFrame, table: str, actor, as_of) -> DataFrame:
     """Audit-log rows (JSON before and after, NULL fields kept) for a diff."""
     opts = {"ignoreNullFields": "false"}
     return diff.select(
-        F.xxhash64(F.lit(table), F.col("record_id"), F.col("action"), F.lit(str(as_of)))
+        F.xxhash64(F.lit(table), F.col("record_id"), F.col("action"), F.lit(utc_text(as_of)))
         .alias("id"),
         F.lit(table).alias("table_name"), "record_id", "action",
         F.lit(actor).cast("bigint").alias("changed_by"),
         F.when(F.col("before_row").isNotNull(), F.to_json("before_row", opts)).alias("before_data"),
         F.when(F.col("after_row").isNotNull(), F.to_json("after_row", opts)).alias("after_data"),
-        F.lit(as_of).cast("timestamp").alias("created_at"))
+        instant(as_of).alias("created_at"))
 
 
 def triggering_changes(changes: DataFrame) -> DataFrame:

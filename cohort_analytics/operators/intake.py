@@ -13,6 +13,7 @@ from ..functions.sequence import append_ids, global_ordinal
 from ..functions.text import blank_to_null, trim_ws
 from .access import active_profiles
 from .changes import distinct_changes
+from ..functions.times import instant, utc_date
 
 
 def admission_number(n: Column) -> Column:
@@ -91,13 +92,13 @@ def register_students(changes: DataFrame, students: DataFrame, classes: DataFram
 
 def registered_rows(judged: DataFrame, students: DataFrame, as_of) -> DataFrame:
     """New student rows for registered requests, with new ids."""
-    ts = F.lit(as_of).cast("timestamp")
+    ts = instant(as_of)
     ok = judged.where(F.col("outcome") == "registered")
     rows = ok.select("full_name", "admission_number", "class_id", "status", "parent_phone",
                      "notes", F.col("actor_id").alias("created_by"), "request_id")
     rows = append_ids(rows, students, [F.col("request_id")])
     fill = {c: F.col(c) for c in rows.columns}
-    fill.update({"date_joined": F.to_date(ts), "created_at": ts, "updated_at": ts})
+    fill.update({"date_joined": utc_date(as_of), "created_at": ts, "updated_at": ts})
     return rows.select(*[fill[c].alias(c) if c in fill
                          else F.lit(None).cast(students.schema[c].dataType).alias(c)
                          for c in students.columns])
@@ -150,7 +151,7 @@ def apply_updates(students: DataFrame, judged: DataFrame, as_of) -> DataFrame:
     hit = F.col("_u").isNotNull()
     repl = {c: F.when(hit, F.col(f"_new_{c}")).otherwise(F.col(c))
             for c in ("full_name", "class_id", "status", "parent_phone", "notes")}
-    repl["updated_at"] = F.when(hit, F.lit(as_of).cast("timestamp")).otherwise(F.col("updated_at"))
+    repl["updated_at"] = F.when(hit, instant(as_of)).otherwise(F.col("updated_at"))
     return j.select(*[repl[c].alias(c) if c in repl else F.col(c) for c in students.columns])
 
 
@@ -248,7 +249,7 @@ def upsert_marks(requests: DataFrame, marks: DataFrame, students: DataFrame,
 def apply_marks(marks: DataFrame, judged: DataFrame, as_of) -> DataFrame:
     """Marks with updates applied and inserts appended (one row per student,
     subject and term); updated_by and updated_at stamped."""
-    ts = F.lit(as_of).cast("timestamp")
+    ts = instant(as_of)
     upd = (judged.where(F.col("outcome") == "updated")
            .dropDuplicates(["student_id", "subject_id", "term"])
            .select(F.col("student_id").alias("_s"), F.col("subject_id").alias("_j"),

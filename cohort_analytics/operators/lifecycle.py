@@ -14,6 +14,7 @@ from ..functions.jsontext import get_text, has_key, parse_object
 from ..functions.money import total
 from ..functions.sequence import append_ids, rank_small
 from . import quality
+from ..functions.times import instant, utc_text
 
 PROMOTED_REASON = "Promoted to next class"
 GRADUATED_REASON = "Promoted to graduated"
@@ -85,7 +86,7 @@ def apply_moves(students: DataFrame, moves: DataFrame, as_of) -> DataFrame:
     return j.select(*[
         F.when(hit, F.col("_nc")).otherwise(F.col("class_id")).alias("class_id") if c == "class_id"
         else F.when(hit, F.col("_ns")).otherwise(F.col("status")).alias("status") if c == "status"
-        else F.when(hit, F.lit(as_of).cast("timestamp")).otherwise(F.col("updated_at"))
+        else F.when(hit, instant(as_of)).otherwise(F.col("updated_at"))
         .alias("updated_at") if c == "updated_at"
         else F.col(c)
         for c in students.columns])
@@ -110,7 +111,7 @@ def move_transitions(moves: DataFrame, classes: DataFrame, transitions: DataFram
                     .alias("transition_reason"),
                     data.alias("transition_data"),
                     F.lit(actor).cast("bigint").alias("created_by"),
-                    F.lit(as_of).cast("timestamp").alias("created_at"))
+                    instant(as_of).alias("created_at"))
     return append_ids(rows, transitions, [F.col("student_id")]).select(*transitions.columns)
 
 
@@ -155,7 +156,7 @@ def apply_transfers(students: DataFrame, outcomes: DataFrame, as_of) -> DataFram
         F.col("transfer_reason").alias("_reason"))
     j = students.join(t, students["id"] == t["_t"], "left")
     hit = F.col("_t").isNotNull()
-    ts = F.lit(as_of).cast("timestamp")
+    ts = instant(as_of)
     repl = {
         "status": F.when(hit, F.lit("transferred")).otherwise(F.col("status")),
         "class_id": F.when(hit, F.lit(None).cast("bigint")).otherwise(F.col("class_id")),
@@ -180,7 +181,7 @@ def transfer_transitions(outcomes: DataFrame, transitions: DataFrame, actor, as_
                     F.when(moved, F.lit("active")).otherwise(F.col("new_status")).alias("old_status"),
                     "new_status", F.col("transfer_reason").alias("transition_reason"),
                     data.alias("transition_data"), F.lit(actor).cast("bigint").alias("created_by"),
-                    F.lit(as_of).cast("timestamp").alias("created_at"))
+                    instant(as_of).alias("created_at"))
     return append_ids(rows, transitions, [F.col("student_id")]).select(*transitions.columns)
 
 
@@ -221,9 +222,9 @@ def apply_archives(students: DataFrame, outcomes: DataFrame, actor, as_of) -> Da
         F.col("student_id").alias("_a"), F.col("deletion_reason").alias("_why"))
     j = students.join(a, students["id"] == a["_a"], "left")
     hit = F.col("_a").isNotNull()
-    ts = F.lit(as_of).cast("timestamp")
+    ts = instant(as_of)
     line = F.concat(F.lit("[DELETED: "), F.col("_why"), F.lit(" at "),
-                    F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss'Z'"), F.lit("]"))
+                    F.lit(utc_text(as_of)), F.lit("]"))
     repl = {
         "deletion_requested_at": F.when(hit, ts).otherwise(F.col("deletion_requested_at")),
         "deleted_by": F.when(hit, F.lit(actor).cast("bigint")).otherwise(F.col("deleted_by")),
@@ -252,7 +253,7 @@ def purge_transitions(outcomes: DataFrame, students: DataFrame, transitions: Dat
                     F.when(archived, F.lit(ARCHIVE_REASON)).otherwise(F.lit(DELETE_REASON))
                     .alias("transition_reason"),
                     data.alias("transition_data"), F.lit(actor).cast("bigint").alias("created_by"),
-                    F.lit(as_of).cast("timestamp").alias("created_at"))
+                    instant(as_of).alias("created_at"))
     return append_ids(rows, transitions, [F.col("student_id")]).select(*transitions.columns)
 
 

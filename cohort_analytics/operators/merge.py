@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..sources.schemas import SCHEMAS
+from ..functions.times import instant
 
 # Defaults for columns added to older snapshots: a student without a status is active.
 COLUMN_DEFAULTS = {("students", "status"): "active"}
@@ -74,7 +75,7 @@ def stamp_rows(df: DataFrame, table: str, actor, as_of, updating: bool = False)
     insert when empty); ``created_at`` is filled when empty. Columns the table
     lacks are left alone.
     """
-    ts = F.lit(as_of).cast("timestamp")
+    ts = instant(as_of)
     who = F.lit(actor).cast("bigint")
     repl = {}
     for c in ("created_by", "recorded_by"):

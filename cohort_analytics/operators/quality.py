@@ -16,6 +16,7 @@ from ..functions.sequence import append_ids
 from ..functions.text import blank_to_null, empty_to_null, trim_ws
 from ..sources.schemas import GENDERS, STUDENT_STATUSES
 from . import payments
+from ..functions.times import instant
 
 PAIR = ["student_id", "fee_structure_id"]
 
@@ -127,7 +128,7 @@ def provision_accounts(students: DataFrame, structures: DataFrame, accounts: Dat
 
 def new_bills(pairs: DataFrame, accounts: DataFrame, as_of) -> DataFrame:
     """Bill rows for (student_id, fee_structure_id, expected_amount) pairs, with new ids."""
-    ts = F.lit(as_of).cast("timestamp")
+    ts = instant(as_of)
     rows = pairs.select(*PAIR, "expected_amount", ts.alias("created_at"), ts.alias("updated_at"))
     withid = append_ids(rows, accounts, [F.col("student_id"), F.col("fee_structure_id")])
     return withid.select("id", *PAIR, "expected_amount", "created_at", "updated_at")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.times import instant
 from ..operators import changes, quality
 from ..session import new_run_dir
 from ..sources.sinks import publish_snapshot
@@ -28,7 +29,7 @@ def audit_changes(spark: SparkSession, base: str, cutoff: str, actor, as_of: str
     t = SchoolTables(spark, base)
     feed = changes.distinct_changes(t.changes)
     before = changes.apply_student_changes(
-        feed.where(F.col("changed_at") < F.lit(cutoff).cast("timestamp")))
+        feed.where(F.col("changed_at") < instant(cutoff)))
     after = changes.apply_student_changes(feed)
     diff = changes.audit_changes(before, after)
     diff = publish_snapshot(spark, new_run_dir(spark, "audit_changes_diff"),

@@ -10,6 +10,7 @@ from ..operators import billing, intake, quality
 from ..session import new_run_dir
 from ..sources.sinks import publish_snapshot
 from .context import School
+from ..functions.times import instant, utc_text
 
 
 def _outcomes(spark: SparkSession, job: str, df: DataFrame) -> DataFrame:
@@ -63,7 +64,7 @@ def load_classes(spark: SparkSession, base: str, requests: DataFrame, as_of: str
     """Judge class requests and publish the ladder with created classes appended."""
     s = School(spark, base)
     judged = _outcomes(spark, "load_classes", intake.load_classes(requests, s.classes))
-    ts = F.lit(as_of).cast("timestamp")
+    ts = instant(as_of)
     created = (judged.where(F.col("outcome") == "created")
                .join(requests.select("request_id", "capacity"), "request_id", "inner")
                .select("request_id", "name", F.lit(None).cast("string").alias("section"),
@@ -83,14 +84,15 @@ def upsert_marks(spark: SparkSession, base: str, requests: DataFrame, as_of: str
     new_marks = intake.apply_marks(s.marks, judged, as_of)
     changed = judged.where(F.col("outcome").isin("updated", "inserted"))
     audit = changed.select(
-        F.xxhash64(F.lit("marks"), "student_id", "subject_id", "term", F.lit(as_of)).alias("id"),
+        F.xxhash64(F.lit("marks"), "student_id", "subject_id", "term",
+                   F.lit(utc_text(as_of))).alias("id"),
         F.lit("marks").alias("table_name"), F.col("mark_id").alias("record_id"),
         F.when(F.col("outcome") == "updated", F.lit("UPDATE")).otherwise(F.lit("INSERT"))
         .alias("action"), F.col("actor_id").alias("changed_by"),
         F.lit(None).cast("string").alias("before_data"),
         F.to_json(F.struct("student_id", "subject_id", "term", "score", "max_score"),
                   {"ignoreNullFields": "false"}).alias("after_data"),
-        F.lit(as_of).cast("timestamp").alias("created_at"))
+        instant(as_of).alias("created_at"))
     publish_snapshot(spark, new_run_dir(spark, "upsert_marks"), {
         "marks": new_marks, "audit_logs": audit})
     return judged.select("mark_id", "student_id", "subject_id", "term", "score", "outcome")

@@ -9,6 +9,7 @@ from ..operators import payments, quality
 from ..session import new_run_dir
 from ..sources.sinks import publish_snapshot
 from .context import School
+from ..functions.times import instant
 
 
 def duplicate_accounts(spark: SparkSession, base: str) -> DataFrame:
@@ -124,7 +125,7 @@ def ledger_repair(spark: SparkSession, base: str, as_of: str) -> DataFrame:
     repaired = quality.ledger_repair(school.accounts, school.structures, school.students)
     step = publish_snapshot(spark, new_run_dir(spark, "ledger_repair_bills"),
                             {"repaired": repaired})["repaired"]
-    ts = F.lit(as_of).cast("timestamp")
+    ts = instant(as_of)
     bills = step.select("id", "student_id", "fee_structure_id", "expected_amount",
                         ts.alias("created_at"), ts.alias("updated_at"))
     survivors = quality.survivor_map(school.accounts).select(
