@@ -121,15 +121,19 @@ def teacher_visible_students(profiles: DataFrame, assignments: DataFrame,
 
 
 def scope_students(df: DataFrame, profiles: DataFrame, assignments: DataFrame,
-                   user_id: int, student_key: str = "id", class_key: str = "class_id") -> DataFrame:
-    """Rows of ``df`` (keyed by a student's class) that one user may read."""
-    me = active_profiles(profiles).where(F.col("id") == F.lit(user_id)).select(
-        F.col("role").alias("_role"))
-    owner_rows = df.withColumn("_role", F.lit("OWNER")).join(me, "_role", "left_semi")
+                   user_id: int, class_key: str = "class_id") -> DataFrame:
+    """Rows of ``df`` (keyed by a student's class) that one user may read.
+
+    Whether the user is an active OWNER is a scalar subquery, so owner access
+    is a filter, not a join on a constant key.
+    """
+    is_owner = (active_profiles(profiles)
+                .where((F.col("id") == F.lit(user_id)) & (F.col("role") == "OWNER"))
+                .select(F.count("*") > 0).scalar())
     mine = (_teacher_pairs(profiles, assignments).where(F.col("user_id") == F.lit(user_id))
             .select(F.col("class_id").alias("_cls")))
     teacher_rows = df.join(mine, df[class_key] == mine["_cls"], "left_semi")
-    return owner_rows.drop("_role").unionByName(teacher_rows)
+    return df.where(is_owner).unionByName(teacher_rows.where(~is_owner))
 
 
 def authorize_changes(changes: DataFrame, profiles: DataFrame, assignments: DataFrame) -> DataFrame:
@@ -213,9 +217,11 @@ def teacher_assignments(assignments: DataFrame, classes: DataFrame) -> DataFrame
 def list_classes(profiles: DataFrame, assignments: DataFrame, overview: DataFrame) -> DataFrame:
     """The classes each active staff member may see, with the class overview,
     numbered per user by level and name."""
-    users = active_profiles(profiles).select(F.col("id").alias("user_id"), "role")
-    owner_grants = overview.select(F.lit("OWNER").alias("role"), F.col("id").alias("class_id"))
-    by_owner = users.join(owner_grants, "role", "inner").select("user_id", "class_id")
+    owners = active_profiles(profiles).where(F.col("role") == "OWNER").select(
+        F.col("id").alias("user_id"))
+    salts = int(profiles.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    by_owner = grant_to_all(overview.select(F.col("id").alias("class_id")), owners, salts) \
+        .select("user_id", "class_id")
     by_teacher = _teacher_pairs(profiles, assignments)
     pairs = by_owner.unionByName(by_teacher)
     o = overview.select(F.col("id").alias("class_id"), "name", "level_order",

@@ -105,3 +105,14 @@ def test_grouped_ordinal_restarts_per_group_across_partitions(spark):
     for g in (0, 1, 2, None):
         rows = sorted((r for r in out if r.g == g), key=lambda r: -r.k)
         assert [r.ordinal for r in rows] == list(range(1, len(rows) + 1))
+
+
+def test_scope_students_for_one_user(spark):
+    profiles = table(spark, "staff_profiles", [
+        {"id": 1, "role": "OWNER"}, {"id": 2, "role": "TEACHER"},
+        {"id": 3, "role": "OWNER", "is_active": False}])
+    assignments = table(spark, "class_assignments", [{"id": 1, "teacher_id": 2, "class_id": 10}])
+    students = table(spark, "students", [{"id": 7, "class_id": 10}, {"id": 8, "class_id": 11}])
+    seen = {u: {r.id for r in access.scope_students(students, profiles, assignments, u).collect()}
+            for u in (1, 2, 3, 4)}
+    assert seen == {1: {7, 8}, 2: {7}, 3: set(), 4: set()}
