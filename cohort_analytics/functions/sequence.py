@@ -14,10 +14,11 @@ sample differently, so the tagged rows are materialised once: a reliable
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..sources.sinks import materialize
+
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
 
@@ -30,10 +31,7 @@ def global_ordinal(df: DataFrame, order: list[Column], name: str = "ordinal",
               .withColumn("_mid", F.monotonically_increasing_id()))
     tagged = (tagged.withColumn("_part", F.shiftright(F.col("_mid"), _LOCAL_BITS))
               .withColumn("_local", F.col("_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))))
-    if df.sparkSession.sparkContext.getCheckpointDir():
-        tagged = tagged.checkpoint(eager=True)
-    else:
-        tagged = tagged.persist(StorageLevel.MEMORY_AND_DISK)
+    tagged = materialize(tagged)
     counts = tagged.groupBy("_part").agg(F.count("*").alias("_n"))
     offsets = counts.select(
         "_part",
@@ -79,10 +77,7 @@ def grouped_ordinal(df: DataFrame, group: list[str], order: list[Column], name:
               .withColumn("_mid", F.monotonically_increasing_id()))
     tagged = (tagged.withColumn("_part", F.shiftright(F.col("_mid"), _LOCAL_BITS))
               .withColumn("_local", F.col("_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))))
-    if df.sparkSession.sparkContext.getCheckpointDir():
-        tagged = tagged.checkpoint(eager=True)
-    else:
-        tagged = tagged.persist(StorageLevel.MEMORY_AND_DISK)
+    tagged = materialize(tagged)
     gk = [F.col(g).alias(f"_g_{g}") for g in group]
     spans = (tagged.groupBy(*gk, "_part")
              .agg(F.count("*").alias("_n"), F.min("_local").alias("_first")))

@@ -9,6 +9,7 @@ after a failure neither loses nor repeats rows.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,3 +50,14 @@ def is_complete(spark: SparkSession, dest: str) -> bool:
 def export_json(df: DataFrame, path: str) -> None:
     """One JSON object per row; NULL fields are written as ``null``."""
     df.write.mode("overwrite").option("ignoreNullFields", False).json(path)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once for a plan that reads it along several branches.
+
+    A reliable checkpoint (in the session's checkpoint folder) when one is
+    set, which also cuts the lineage; otherwise a memory-and-disk persist.
+    """
+    if df.sparkSession.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    return df.persist(StorageLevel.MEMORY_AND_DISK)

@@ -39,12 +39,18 @@ def test_no_python_or_cartesian(school, name):
 
 
 def test_scans_read_only_needed_columns(school):
-    plan = _plan(ledger.account_balances(school.positions))
-    assert "raw_user_meta_data" not in plan
-    payments_scan = [line for line in plan.splitlines()
-                     if "fee_payments" in line and "FileScan" in line]
-    assert payments_scan
-    assert all("fee_ledger_id" not in line or "ReadSchema" not in line for line in payments_scan)
+    plan = _plan(quality.duplicate_receipts(school.payments))
+    scans = [line for line in plan.splitlines() if "FileScan" in line and "fee_payments" in line]
+    assert scans
+    for line in scans:
+        schema = line[line.index("ReadSchema"):]
+        assert "payment_method" not in schema and "fee_ledger_id" not in schema
+
+
+def test_filters_reach_the_scan(school):
+    from pyspark.sql import functions as F
+    plan = _plan(school.students.where(F.col("status") == "active").select("id"))
+    assert "PushedFilters: [IsNotNull(status), EqualTo(status,active)]" in plan
 
 
 def test_ranks_never_gather_a_term_into_one_task(school):
