@@ -8,8 +8,8 @@ as the partition count.
 
 The numbered rows are used twice (for the per-partition counts and for the
 rows themselves). Range bounds come from sampling, and two evaluations could
-sample differently, so the tagged rows are materialised once: a reliable
-``checkpoint()`` when the session has a checkpoint folder, else ``persist``.
+sample differently, so the tagged rows are materialised once (written below
+the checkpoint folder, else persisted).
 """
 
 from __future__ import annotations
@@ -31,7 +31,7 @@ def global_ordinal(df: DataFrame, order: list[Column], name: str = "ordinal",
               .withColumn("_mid", F.monotonically_increasing_id()))
     tagged = (tagged.withColumn("_part", F.shiftright(F.col("_mid"), _LOCAL_BITS))
               .withColumn("_local", F.col("_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))))
-    tagged = materialize(tagged)
+    tagged = materialize(tagged, "numbered")
     counts = tagged.groupBy("_part").agg(F.count("*").alias("_n"))
     offsets = counts.select(
         "_part",
@@ -77,7 +77,7 @@ def grouped_ordinal(df: DataFrame, group: list[str], order: list[Column], name:
               .withColumn("_mid", F.monotonically_increasing_id()))
     tagged = (tagged.withColumn("_part", F.shiftright(F.col("_mid"), _LOCAL_BITS))
               .withColumn("_local", F.col("_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))))
-    tagged = materialize(tagged)
+    tagged = materialize(tagged, "numbered")
     gk = [F.col(g).alias(f"_g_{g}") for g in group]
     spans = (tagged.groupBy(*gk, "_part")
              .agg(F.count("*").alias("_n"), F.min("_local").alias("_first")))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ..functions.sequence import append_ids, global_ordinal
 from ..functions.text import blank_to_null, trim_ws
+from ..sources.sinks import materialize
 from .access import active_profiles
 from .changes import distinct_changes
 from ..functions.times import instant, utc_date
@@ -181,7 +182,6 @@ def load_classes(requests: DataFrame, classes: DataFrame, max_rounds: int = 64)
              .when(F.col("_name_taken").isNotNull(), F.lit("duplicate_name"))
              .when(F.col("_level_taken").isNotNull(), F.lit("duplicate_level")))
     state = j.select("request_id", "name", "level_order", first.alias("outcome"))
-    spark = requests.sparkSession
     for _ in range(max_rounds):
         pending = state.where(F.col("outcome").isNull())
         if pending.limit(1).count() == 0:
@@ -213,7 +213,7 @@ def load_classes(requests: DataFrame, classes: DataFrame, max_rounds: int = 64)
         state = (state.join(decided, "request_id", "left")
                  .withColumn("outcome", F.coalesce(F.col("outcome"), F.col("_new")))
                  .drop("_new"))
-        state = state.checkpoint() if spark.sparkContext.getCheckpointDir() else state
+        state = materialize(state, "class_requests")
     return state.select("request_id", "name", F.col("level_order").cast("int"), "outcome")
 
 

@@ -14,8 +14,8 @@ Plan shape (per distinct payment id):
    price. The pooled bursary bill holds a large share of all payments, so this
    join relies on adaptive skew-join splitting; the price list is small and
    broadcast by the optimizer's size check.
-3. The judged rows are materialised once (checkpoint), because two branches
-   read them.
+3. The judged rows are written once as a table below the checkpoint folder,
+   because two branches read them.
 4. Reused receipts: the first submission per receipt (by created_at, then
    id) among those that pass every other rule is an aggregate, joined back on
    the receipt -- no window, so no receipt, however common, is sorted in one
@@ -85,7 +85,8 @@ def judge_payments(payments: DataFrame, accounts: DataFrame, structures: DataFra
                       F.when(F.col("_taken").isNotNull(), F.lit("duplicate_receipt"))))
                   .drop("_taken"))
     # Both branches below read the judged rows: compute them once.
-    judged = materialize(judged.select(*PAYMENT_COLUMNS, "bill_amount", "price", "_early"))
+    judged = materialize(judged.select(*PAYMENT_COLUMNS, "bill_amount", "price", "_early"),
+                         "judged_payments")
     # The first submission per receipt among those passing every other rule,
     # as an aggregate (partial aggregation first, so a receipt reused by a
     # huge number of submissions costs one row per task), joined back.

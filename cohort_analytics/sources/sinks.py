@@ -13,6 +13,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import new_run_dir
+
 MARKER = "_COMPLETE"
 
 
@@ -52,12 +54,18 @@ def export_json(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").option("ignoreNullFields", False).json(path)
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     """Compute ``df`` once for a plan that reads it along several branches.
 
-    A reliable checkpoint (in the session's checkpoint folder) when one is
-    set, which also cuts the lineage; otherwise a memory-and-disk persist.
+    Writes it as a Parquet table below the session's checkpoint folder and
+    reads it back: one computation, a columnar write, and reads that prune
+    columns -- and the lineage is cut there. (An eager ``checkpoint()`` would
+    compute the rows twice, once to count and once to write.) Without a
+    checkpoint folder it falls back to a memory-and-disk persist.
     """
-    if df.sparkSession.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    if spark.sparkContext.getCheckpointDir():
+        path = new_run_dir(spark, f"stages/{name}")
+        df.write.parquet(path)
+        return spark.read.parquet(path)
     return df.persist(StorageLevel.MEMORY_AND_DISK)
