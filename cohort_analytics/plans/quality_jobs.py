@@ -131,8 +131,10 @@ def ledger_repair(spark: SparkSession, base: str, as_of: str) -> DataFrame:
     survivors = quality.survivor_map(school.accounts).select(
         F.col("id").alias("account_id"), "kept_id")
     moved = quality.repoint_payments(school.payments, survivors)
-    judged = payments.judge_payments(moved, bills, school.structures)
-    totals = payments.payment_totals(payments.accepted_payments(judged))
+    # Repair only re-points payments and raises zero amounts, so the accepted
+    # set is unchanged: total the accepted ledger, re-pointed, instead of
+    # judging every payment again.
+    totals = payments.payment_totals(quality.repoint_payments(school.ledger, survivors))
     publish_snapshot(spark, new_run_dir(spark, "ledger_repair"), {
         "fee_accounts": bills,
         "fee_payments": moved,

@@ -72,3 +72,20 @@ def test_results_do_not_depend_on_partitioning(spark, odd):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", old)
     assert sorted(one, key=repr) == sorted(seven, key=repr)
+
+
+def test_repair_keeps_the_accepted_set(spark, odd):
+    s = School(spark, odd)
+    repaired = quality.ledger_repair(s.accounts, s.structures, s.students)
+    bills = repaired.select("id", "student_id", "fee_structure_id", "expected_amount",
+                            F.lit(None).cast("timestamp").alias("created_at"),
+                            F.lit(None).cast("timestamp").alias("updated_at"))
+    survivors = quality.survivor_map(s.accounts).selectExpr("id AS account_id", "kept_id")
+    moved = quality.repoint_payments(s.payments, survivors)
+    rejudged = payments.payment_totals(payments.accepted_payments(
+        payments.judge_payments(moved, bills, s.structures)))
+    repointed = payments.payment_totals(quality.repoint_payments(s.ledger, survivors))
+    live = bills.select(F.col("id").alias("account_id"))
+    a = rejudged.join(live, "account_id", "left_semi")
+    b = repointed.join(live, "account_id", "left_semi")
+    assert sorted(spark_rows(a), key=repr) == sorted(spark_rows(b), key=repr)
