@@ -136,6 +136,45 @@ def scope_students(df: DataFrame, profiles: DataFrame, assignments: DataFrame,
     return df.where(is_owner).unionByName(teacher_rows.where(~is_owner))
 
 
+# What a TEACHER may read, per table (an active OWNER reads everything, a
+# deactivated or unknown user nothing): "all" rows, their "own" rows, rows of
+# students in their assigned classes ("class" via class_id, "student" via
+# student_id), or "none".
+TEACHER_READS = {
+    "classes": "all", "subjects": "all",
+    "staff_profiles": "own", "class_assignments": "own",
+    "students": "class", "marks": "student", "student_transitions": "student",
+    "fee_structures": "none", "fee_accounts": "none", "fee_payments": "none",
+    "audit_logs": "none",
+}
+_OWN_KEY = {"staff_profiles": "id", "class_assignments": "teacher_id"}
+
+
+def scope_rows(df: DataFrame, table: str, user_id: int, profiles: DataFrame,
+               assignments: DataFrame, students: DataFrame | None = None) -> DataFrame:
+    """Rows of ``table`` that one user may read (audit rows: nobody but owners)."""
+    me = active_profiles(profiles).where(F.col("id") == F.lit(user_id))
+    is_owner = me.where(F.col("role") == "OWNER").select(F.count("*") > 0).scalar()
+    is_teacher = me.where(F.col("role") == "TEACHER").select(F.count("*") > 0).scalar()
+    rule = TEACHER_READS[table]
+    if rule == "all":
+        teacher_rows = df
+    elif rule == "own":
+        teacher_rows = df.where(F.col(_OWN_KEY[table]) == F.lit(user_id))
+    elif rule == "none":
+        teacher_rows = df.limit(0)
+    else:
+        mine = (_teacher_pairs(profiles, assignments).where(F.col("user_id") == F.lit(user_id))
+                .select(F.col("class_id").alias("_cls")))
+        if rule == "class":
+            teacher_rows = df.join(mine, df["class_id"] == mine["_cls"], "left_semi")
+        else:
+            visible = (students.join(mine, students["class_id"] == mine["_cls"], "left_semi")
+                       .select(F.col("id").alias("_sid")))
+            teacher_rows = df.join(visible, df["student_id"] == visible["_sid"], "left_semi")
+    return df.where(is_owner).unionByName(teacher_rows.where(is_teacher & ~is_owner))
+
+
 def authorize_changes(changes: DataFrame, profiles: DataFrame, assignments: DataFrame) -> DataFrame:
     """Label each requested student change allowed or denied by the write rules.
 

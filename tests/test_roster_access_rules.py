@@ -116,3 +116,27 @@ def test_scope_students_for_one_user(spark):
     seen = {u: {r.id for r in access.scope_students(students, profiles, assignments, u).collect()}
             for u in (1, 2, 3, 4)}
     assert seen == {1: {7, 8}, 2: {7}, 3: set(), 4: set()}
+
+
+def test_scope_rows_follow_the_read_rules(spark):
+    profiles = table(spark, "staff_profiles", [
+        {"id": 1, "role": "OWNER"}, {"id": 2, "role": "TEACHER"},
+        {"id": 3, "role": "TEACHER", "is_active": False}])
+    assignments = table(spark, "class_assignments", [
+        {"id": 1, "teacher_id": 2, "class_id": 10}, {"id": 2, "teacher_id": 3, "class_id": 11}])
+    students = table(spark, "students", [{"id": 7, "class_id": 10}, {"id": 8, "class_id": 11}])
+    marks = table(spark, "marks", [{"id": 1, "student_id": 7}, {"id": 2, "student_id": 8}])
+    bills = table(spark, "fee_accounts", [{"id": 1, "student_id": 7}])
+
+    def ids(df, tbl, user):
+        return {r.id for r in access.scope_rows(df, tbl, user, profiles, assignments,
+                                                students).collect()}
+
+    assert ids(marks, "marks", 1) == {1, 2}
+    assert ids(marks, "marks", 2) == {1}
+    assert ids(marks, "marks", 3) == set()
+    assert ids(students, "students", 2) == {7}
+    assert ids(profiles, "staff_profiles", 2) == {2}
+    assert ids(assignments, "class_assignments", 2) == {1}
+    assert ids(bills, "fee_accounts", 2) == set()
+    assert ids(bills, "fee_accounts", 1) == {1}
