@@ -38,7 +38,8 @@ def publish_snapshot(spark: SparkSession, dest: str, tables: dict[str, DataFrame
         write_table(df, f"{dest}/{name}", partition_by.get(name))
     (spark.range(1).select(F.lit(",".join(sorted(tables))).alias("tables"))
      .coalesce(1).write.mode("overwrite").json(f"{dest}/{MARKER}"))
-    return {name: spark.read.parquet(f"{dest}/{name}") for name in tables}
+    return {name: spark.read.schema(df.schema).parquet(f"{dest}/{name}")
+            for name, df in tables.items()}
 
 
 def is_complete(spark: SparkSession, dest: str) -> bool:
@@ -67,5 +68,5 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     if spark.sparkContext.getCheckpointDir():
         path = new_run_dir(spark, f"stages/{name}")
         df.write.parquet(path)
-        return spark.read.parquet(path)
+        return spark.read.schema(df.schema).parquet(path)
     return df.persist(StorageLevel.MEMORY_AND_DISK)
