@@ -211,6 +211,69 @@ def authorize_changes(changes: DataFrame, profiles: DataFrame, assignments: Data
                     F.col("reason").isin("owner", "teacher_scope").alias("allowed"), "reason"))
 
 
+def authorize_writes(requests: DataFrame, table: str, profiles: DataFrame,
+                     assignments: DataFrame, students: DataFrame | None = None) -> DataFrame:
+    """Label write requests to any table allowed or denied.
+
+    ``requests`` has request_id, actor_id, op (INSERT, UPDATE, DELETE) and, as
+    the table needs, old_class_id / new_class_id (students), student_id
+    (marks), target_id and role_change (profiles). Rules: nobody inserts or
+    deletes profiles or writes audit rows; an active OWNER may write
+    everything else, but may only insert promotion logs; an active TEACHER may
+    update their own profile without changing its role, insert or update
+    students of assigned classes (an update needs the old and the new class
+    assigned), and write marks of students in assigned classes.
+    Reason: no_profile, inactive, forbidden, owner, out_of_scope or teacher_scope.
+    """
+    p = profiles.select(F.col("id").alias("_pid"), F.col("role").alias("_role"),
+                        F.col("is_active").alias("_act"))
+    pairs = assignments.select(F.col("teacher_id").alias("_t"), F.col("class_id").alias("_c"),
+                               F.lit(True).alias("_ok")).dropDuplicates(["_t", "_c"])
+    j = requests.join(p, requests["actor_id"] == p["_pid"], "left")
+    op = F.col("op")
+    if table == "students":
+        new = pairs.select(F.col("_t").alias("_tn"), F.col("_c").alias("_cn"),
+                           F.col("_ok").alias("_has_new"))
+        old = pairs.select(F.col("_t").alias("_to"), F.col("_c").alias("_co"),
+                           F.col("_ok").alias("_has_old"))
+        j = (j.join(new, (F.col("actor_id") == F.col("_tn"))
+                    & (F.col("new_class_id") == F.col("_cn")), "left")
+             .join(old, (F.col("actor_id") == F.col("_to"))
+                   & (F.col("old_class_id") == F.col("_co")), "left"))
+        has_new = F.coalesce(F.col("_has_new"), F.lit(False))
+        has_old = F.coalesce(F.col("_has_old"), F.lit(False))
+        teacher_ok = F.when(op == "INSERT", has_new).when(op == "UPDATE", has_new & has_old) \
+            .otherwise(F.lit(False))
+    elif table == "marks":
+        st = students.select(F.col("id").alias("_sid"), F.col("class_id").alias("_scls"))
+        j = (j.join(st, F.col("student_id") == F.col("_sid"), "left")
+             .join(pairs, (F.col("actor_id") == F.col("_t")) & (F.col("_scls") == F.col("_c")),
+                   "left"))
+        teacher_ok = F.coalesce(F.col("_ok"), F.lit(False))
+    elif table == "staff_profiles":
+        teacher_ok = ((op == "UPDATE") & (F.col("target_id") == F.col("actor_id"))
+                      & ~F.coalesce(F.col("role_change"), F.lit(False)))
+    else:
+        teacher_ok = F.lit(False)
+    if table == "audit_logs":
+        forbidden = F.lit(True)
+    elif table == "staff_profiles":
+        forbidden = op.isin("INSERT", "DELETE")
+    elif table == "promotion_logs":
+        forbidden = op != "INSERT"
+    else:
+        forbidden = F.lit(False)
+    reason = (F.when(F.col("_pid").isNull(), F.lit("no_profile"))
+              .when(F.col("_act") == F.lit(False), F.lit("inactive"))
+              .when(forbidden & (F.col("_role") == "OWNER"), F.lit("forbidden"))
+              .when(F.col("_role") == "OWNER", F.lit("owner"))
+              .when(F.coalesce(teacher_ok, F.lit(False)) & ~forbidden, F.lit("teacher_scope"))
+              .otherwise(F.lit("out_of_scope")))
+    out = j.withColumn("reason", reason)
+    return out.select("request_id", "actor_id", "op",
+                      F.col("reason").isin("owner", "teacher_scope").alias("allowed"), "reason")
+
+
 def teacher_dashboard(profiles: DataFrame, assignments: DataFrame,
                       class_distribution: DataFrame) -> DataFrame:
     """Per TEACHER profile (deactivated included): assigned classes and their

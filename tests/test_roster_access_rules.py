@@ -140,3 +140,37 @@ def test_scope_rows_follow_the_read_rules(spark):
     assert ids(assignments, "class_assignments", 2) == {1}
     assert ids(bills, "fee_accounts", 2) == set()
     assert ids(bills, "fee_accounts", 1) == {1}
+
+
+def test_write_rules_per_table(spark):
+    profiles = table(spark, "staff_profiles", [
+        {"id": 1, "role": "OWNER"}, {"id": 2, "role": "TEACHER"},
+        {"id": 3, "role": "TEACHER", "is_active": False}])
+    assignments = table(spark, "class_assignments", [{"id": 1, "teacher_id": 2, "class_id": 10}])
+    students = table(spark, "students", [{"id": 7, "class_id": 10}, {"id": 8, "class_id": 11}])
+
+    def judge(tbl, rows, schema):
+        req = spark.createDataFrame(rows, schema)
+        return {r.request_id: (r.allowed, r.reason) for r in
+                access.authorize_writes(req, tbl, profiles, assignments, students).collect()}
+
+    st = judge("students", [(1, 2, "UPDATE", 10, 10), (2, 2, "UPDATE", 10, 11),
+                            (3, 2, "DELETE", 10, None), (4, 1, "DELETE", 10, None),
+                            (5, 3, "INSERT", None, 10), (6, 9, "INSERT", None, 10)],
+               "request_id long, actor_id long, op string, old_class_id long, new_class_id long")
+    assert st == {1: (True, "teacher_scope"), 2: (False, "out_of_scope"),
+                  3: (False, "out_of_scope"), 4: (True, "owner"), 5: (False, "inactive"),
+                  6: (False, "no_profile")}
+    mk = judge("marks", [(1, 2, "UPDATE", 7), (2, 2, "INSERT", 8)],
+               "request_id long, actor_id long, op string, student_id long")
+    assert mk == {1: (True, "teacher_scope"), 2: (False, "out_of_scope")}
+    pr = judge("staff_profiles", [(1, 2, "UPDATE", 2, False), (2, 2, "UPDATE", 2, True),
+                                  (3, 1, "INSERT", 5, False), (4, 1, "UPDATE", 2, True)],
+               "request_id long, actor_id long, op string, target_id long, role_change boolean")
+    assert pr == {1: (True, "teacher_scope"), 2: (False, "out_of_scope"),
+                  3: (False, "forbidden"), 4: (True, "owner")}
+    fees = judge("fee_payments", [(1, 2, "INSERT"), (2, 1, "INSERT")],
+                 "request_id long, actor_id long, op string")
+    assert fees == {1: (False, "out_of_scope"), 2: (True, "owner")}
+    audit = judge("audit_logs", [(1, 1, "INSERT")], "request_id long, actor_id long, op string")
+    assert audit == {1: (False, "forbidden")}
