@@ -270,3 +270,46 @@ def apply_marks(marks: DataFrame, judged: DataFrame, as_of) -> DataFrame:
                    ts.alias("updated_at")))
     ins = append_ids(ins, marks, [F.col("student_id"), F.col("subject_id"), F.col("term")])
     return updated.unionByName(ins.select(*marks.columns))
+
+
+EMAIL_PATTERN = r"^[^@\s]+@[^@\s]+\.[^@\s]+$"
+UUID_PATTERN = r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}$"
+
+
+def validate_records(raw: DataFrame, rules: list[dict]) -> DataFrame:
+    """Clean and check text fields as an intake form does.
+
+    Each rule names a ``field`` and may set: ``required`` (blank fails),
+    ``min_length``, ``enum`` (exact values), ``email``, ``uuid``, ``type``
+    ('int', 'decimal(p,s)' or 'date', coerced with try_cast; text that does not
+    parse fails) and ``positive`` / ``non_negative`` for numbers. Fields are
+    trimmed and blank becomes NULL. ``error`` names the first failing field in
+    rule order; ``is_valid`` is true when none fails. Other columns pass through.
+    """
+    out = raw
+    error = None
+    for rule in rules:
+        field = rule["field"]
+        text = blank_to_null(F.col(field).cast("string"))
+        value = text.try_cast(rule["type"]) if "type" in rule else text
+        bad = F.lit(False)
+        if rule.get("required"):
+            bad = bad | text.isNull()
+        if "min_length" in rule:
+            bad = bad | (text.isNotNull() & (F.char_length(text) < rule["min_length"]))
+        if "enum" in rule:
+            bad = bad | (text.isNotNull() & ~text.isin(*rule["enum"]))
+        if rule.get("email"):
+            bad = bad | (text.isNotNull() & ~text.rlike(EMAIL_PATTERN))
+        if rule.get("uuid"):
+            bad = bad | (text.isNotNull() & ~text.rlike(UUID_PATTERN))
+        if "type" in rule:
+            bad = bad | (text.isNotNull() & value.isNull())
+        if rule.get("positive"):
+            bad = bad | F.coalesce(value <= 0, F.lit(False))
+        if rule.get("non_negative"):
+            bad = bad | F.coalesce(value < 0, F.lit(False))
+        error = F.when(bad, F.lit(field)) if error is None else error.when(bad, F.lit(field))
+        out = out.withColumn(field, value)
+    error = error if error is not None else F.lit(None).cast("string")
+    return out.withColumn("error", error).withColumn("is_valid", F.col("error").isNull())

@@ -5,6 +5,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from .schemas import SCHEMAS
 
@@ -79,3 +80,21 @@ class SchoolTables:
     @cached_property
     def changes(self) -> DataFrame:
         return self._read("student_changes")
+
+
+def scan_table(spark: SparkSession, base: str, name: str, columns: list[str] | None = None,
+               filters: dict | None = None) -> DataFrame:
+    """Read a table with a projection and equality / IN filters.
+
+    ``filters`` maps a column to a value (equality) or to a list (IN); an
+    empty list matches nothing. Filters and the projection reach the Parquet
+    scan.
+    """
+    df = read_table(spark, base, name)
+    for col, value in (filters or {}).items():
+        if isinstance(value, (list, tuple, set)):
+            values = list(value)
+            df = df.where(F.col(col).isin(values) if values else F.lit(False))
+        else:
+            df = df.where(F.col(col) == F.lit(value))
+    return df.select(*columns) if columns else df

@@ -47,3 +47,29 @@ def test_stamp_rows_only_touches_columns_a_table_has(spark):
     marks = table(spark, "marks", [{"id": 1, "updated_by": 5}])
     row = merge.stamp_rows(marks, "marks", 9, "2027-01-01 00:00:00", updating=True).collect()[0]
     assert row.updated_by == 9 and row.updated_at is not None
+
+
+def test_scan_table_projects_and_filters(spark, sf001):
+    from cohort_analytics.sources.tables import scan_table
+    df = scan_table(spark, sf001, "students", ["id", "status"], {"status": ["active"]})
+    assert df.columns == ["id", "status"]
+    assert {r.status for r in df.collect()} == {"active"}
+    assert scan_table(spark, sf001, "students", ["id"], {"id": []}).count() == 0
+
+
+def test_validate_records_reports_the_first_failing_field(spark):
+    from cohort_analytics.operators.intake import validate_records
+    # made-up form submissions for the test
+    raw = spark.createDataFrame(
+        [("Ada Example", "ada@example.invalid", "12", "male"),
+         (" B ", "not-an-email", "x", "male"),
+         ("Cy Example", "cy@example.invalid", "-3", "Male"),
+         ("Di Example", "  ", "", None)],
+        "full_name string, email string, capacity string, gender string")
+    rules = [{"field": "full_name", "required": True, "min_length": 2},
+             {"field": "email", "email": True},
+             {"field": "capacity", "type": "int", "positive": True},
+             {"field": "gender", "enum": ["male", "female", "other"]}]
+    rows = validate_records(raw, rules).collect()
+    assert [r.error for r in rows] == [None, "full_name", "capacity", None]
+    assert (rows[0].capacity, rows[3].email, rows[3].capacity) == (12, None, None)
