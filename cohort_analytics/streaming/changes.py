@@ -4,9 +4,10 @@ One handler serves all three outputs. Per micro-batch it
 
 1. keeps one row per change_id (first delivery) and drops changes already
    stored by earlier batches -- the stored changes are the audit trail;
-2. recomputes the snapshot rows of the student buckets the batch touched,
-   from every stored change of those buckets (a late, older change cannot
-   overwrite a newer one; a DELETE is a tombstone until a newer change);
+2. merges the batch into per-student state (newest change by event time,
+   change count) -- a late, older change cannot overwrite a newer one, a
+   DELETE is a tombstone until a newer change, and a replayed batch is never
+   counted twice;
 3. logs the bills each triggering change owes and appends bills for pairs
    not billed before.
 """
@@ -20,6 +21,7 @@ from pyspark.sql import types as T
 from ..operators import changes as ops
 from ..operators import quality
 from ..sources.schemas import SCHEMAS
+from ..sources.sinks import materialize
 from ..sources.tables import SchoolTables
 from .feeds import (bucket_of, read_or_empty, run_available, start_continuous,
                     write_partitions)
@@ -72,15 +74,40 @@ class ChangeFeedJob:
         write_partitions(new.select(*self._stored_schema().fieldNames()), self._changes_path,
                          ["batch", "bucket"])
         new = self.stored_changes().where(F.col("batch") == batch_id)
-        self._update_snapshot(new)
+        self._update_snapshot(new, batch_id)
         self._update_bills(new, batch_id)
 
-    def _update_snapshot(self, new: DataFrame) -> None:
-        touched = new.select("bucket").distinct()
-        history = self.stored_changes().join(touched, "bucket", "left_semi")
-        state = ops.latest_state(history.drop("batch", "bucket"))
-        rows = state.withColumn("bucket", bucket_of(F.col("student_id"), self.buckets))
-        write_partitions(rows, f"{self.state}/snapshot_state", ["bucket"])
+    def _update_snapshot(self, new: DataFrame, batch_id: int) -> None:
+        """Merge the batch into the per-student state of the touched buckets.
+
+        State per student: the newest change (max by changed_at, change_id) and
+        the number of distinct changes. Merging is a max and a sum, so arrival
+        order does not matter; ``through_batch`` marks rows that already hold
+        this batch, so a replayed batch is not counted twice. The work per
+        batch grows with the touched students, not with the feed's history.
+        """
+        path = f"{self.state}/snapshot_state"
+        delta = (ops.latest_state(new.drop("batch", "bucket"))
+                 .withColumn("bucket", bucket_of(F.col("student_id"), self.buckets)))
+        touched = delta.select("bucket").distinct()
+        schema = T.StructType(list(delta.schema.fields) + [
+            T.StructField("through_batch", T.LongType())])
+        old = read_or_empty(self.spark, path, schema).join(touched, "bucket", "left_semi")
+        o = old.select(*[F.col(c).alias(f"_o_{c}") for c in old.columns])
+        j = o.join(delta, (o["_o_student_id"] == delta["student_id"]), "full_outer")
+        applied = F.coalesce(F.col("_o_through_batch") >= F.lit(batch_id), F.lit(False))
+        fresh = F.col("student_id").isNotNull() & ~applied
+        merged = j.select(
+            F.coalesce(F.col("_o_student_id"), F.col("student_id")).alias("student_id"),
+            F.when(fresh, F.greatest(F.col("_o__last"), F.col("_last")))
+            .otherwise(F.col("_o__last")).alias("_last"),
+            F.when(fresh, F.coalesce(F.col("_o_change_count"), F.lit(0))
+                   + F.col("change_count")).otherwise(F.col("_o_change_count"))
+            .alias("change_count"),
+            F.coalesce(F.col("_o_bucket"), F.col("bucket")).alias("bucket"),
+            F.when(fresh, F.lit(batch_id).cast("long")).otherwise(F.col("_o_through_batch"))
+            .alias("through_batch"))
+        write_partitions(materialize(merged, "snapshot_merge"), path, ["bucket"])
 
     def _update_bills(self, new: DataFrame, batch_id: int) -> None:
         t = self.tables
@@ -120,7 +147,7 @@ class ChangeFeedJob:
             state = self.spark.read.parquet(f"{self.state}/snapshot_state")
         except Exception:  # no batch has run yet
             return self.spark.createDataFrame([], schema)
-        return ops.snapshot_from_state(state.drop("bucket"))
+        return ops.snapshot_from_state(state.drop("bucket", "through_batch"))
 
     def provisioned(self) -> DataFrame:
         """Bills owed because of the feed, first triggering change per pair."""

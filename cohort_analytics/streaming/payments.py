@@ -7,11 +7,10 @@ Per micro-batch (files arrive in created_at order):
    count as earlier submissions;
 3. store judged rows (accepted ones are the ledger, the rest the quarantine),
    partitioned by batch and by the bucket of the bill's student;
-4. recompute balances of the bills in touched buckets, and the per-bucket
-   dashboard partials, then the one-row dashboard from those partials.
-
-Balances are recomputed from the stored ledger, never incremented, so a
-replayed batch or a restart changes no total.
+4. merge the batch's accepted money into per-bill totals (guarded by the
+   batch id, so a replay adds nothing twice), recompute the balances of the
+   bills in touched buckets and their dashboard partials, then the one-row
+   dashboard from the partials.
 """
 
 from __future__ import annotations
@@ -23,6 +22,7 @@ from pyspark.sql import types as T
 from ..operators import ledger as ledger_ops
 from ..operators import payments as pay_ops
 from ..sources.schemas import SCHEMAS
+from ..sources.sinks import materialize
 from ..sources.tables import SchoolTables
 from .feeds import (bucket_of, read_or_empty, run_available, start_continuous,
                     write_partitions)
@@ -74,20 +74,52 @@ class PaymentFeedJob:
                   .withColumn("batch", F.lit(batch_id).cast("long"))
                   .select(*self._judged_schema().fieldNames()))
         write_partitions(judged, f"{self.state}/judged", ["batch", "bucket"])
-        touched = self.judged().where((F.col("batch") == batch_id) & (F.col("bucket") >= 0)) \
-            .select("bucket").distinct()
-        self._update_balances(touched)
-
-    def _update_balances(self, touched: DataFrame) -> None:
+        mine = self.judged().where((F.col("batch") == batch_id) & (F.col("bucket") >= 0))
+        self._update_balances(mine, batch_id)
+
+    def _update_totals(self, mine: DataFrame, batch_id: int) -> DataFrame:
+        """Merge the batch's accepted money into per-bill totals (a sum, guarded
+        by ``through_batch`` so a replayed batch is not added twice). The work
+        grows with the bills the batch touched, not with the ledger's age."""
+        path = f"{self.state}/totals"
+        delta = (mine.where(F.col("outcome") == pay_ops.ACCEPTED)
+                 .groupBy(F.col("student_fee_account_id").alias("account_id"), "bucket")
+                 .agg(F.sum("amount").alias("paid_sum"), F.count("*").alias("payment_count")))
+        schema = T.StructType([
+            T.StructField("account_id", T.LongType()), T.StructField("bucket", T.IntegerType()),
+            T.StructField("paid_sum", T.DecimalType(22, 2)),
+            T.StructField("payment_count", T.LongType()),
+            T.StructField("through_batch", T.LongType())])
+        touched = delta.select("bucket").distinct()
+        old = read_or_empty(self.spark, path, schema).join(touched, "bucket", "left_semi")
+        o = old.select(*[F.col(c).alias(f"_o_{c}") for c in old.columns])
+        j = o.join(delta, o["_o_account_id"] == delta["account_id"], "full_outer")
+        applied = F.coalesce(F.col("_o_through_batch") >= F.lit(batch_id), F.lit(False))
+        fresh = F.col("account_id").isNotNull() & ~applied
+        merged = j.select(
+            F.coalesce(F.col("_o_account_id"), F.col("account_id")).alias("account_id"),
+            F.coalesce(F.col("_o_bucket"), F.col("bucket")).alias("bucket"),
+            F.when(fresh, F.coalesce(F.col("_o_paid_sum"), F.lit(0)) + F.col("paid_sum"))
+            .otherwise(F.col("_o_paid_sum")).cast("decimal(22,2)").alias("paid_sum"),
+            F.when(fresh, F.coalesce(F.col("_o_payment_count"), F.lit(0))
+                   + F.col("payment_count")).otherwise(F.col("_o_payment_count"))
+            .alias("payment_count"),
+            F.when(fresh, F.lit(batch_id).cast("long")).otherwise(F.col("_o_through_batch"))
+            .alias("through_batch"))
+        write_partitions(materialize(merged, "totals_merge"), path, ["bucket"])
+        return materialize(touched, "touched_buckets")
+
+    def _update_balances(self, mine: DataFrame, batch_id: int) -> None:
         t = self.tables
-        ledger = (self.judged().join(touched, "bucket", "left_semi")
-                  .where(F.col("outcome") == pay_ops.ACCEPTED))
+        touched = self._update_totals(mine, batch_id)
+        totals = self.spark.read.parquet(f"{self.state}/totals").join(touched, "bucket",
+                                                                      "left_semi")
         bills = (t.accounts.withColumn("bucket", bucket_of(F.col("student_id"), self.buckets))
                  .join(touched, "bucket", "left_semi"))
         positions = ledger_ops.bill_positions(
-            bills.drop("bucket"), t.structures, t.classes, pay_ops.payment_totals(ledger))
-        positions = positions.withColumn("bucket",
-                                         bucket_of(F.col("student_id"), self.buckets))
+            bills.drop("bucket"), t.structures, t.classes,
+            totals.select("account_id", "paid_sum", "payment_count"))
+        positions = positions.withColumn("bucket", bucket_of(F.col("student_id"), self.buckets))
         write_partitions(positions, f"{self.state}/balances", ["bucket"])
         stored = self.spark.read.parquet(f"{self.state}/balances").join(touched, "bucket",
                                                                         "left_semi")

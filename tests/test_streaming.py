@@ -69,3 +69,27 @@ def test_payment_stream_equals_batch(spark, odd):
     assert job.ledger().count() == school.ledger.count()
     assert job.quarantine().count() + job.ledger().count() == \
         school.payments.select("id").distinct().count()
+
+
+def test_a_replayed_micro_batch_changes_nothing(spark, odd):
+    run = f"{checkpoint_root(spark)}/test-replay-{uuid.uuid4().hex}"
+    pays = read_table(spark, odd, "fee_payments")
+    cut = pays.agg(F.expr("percentile_approx(cast(created_at as long), 0.5)")).first()[0]
+    first = pays.where(F.col("created_at").cast("long") <= cut)
+    second = pays.where(F.col("created_at").cast("long") > cut)
+    job = PaymentFeedJob(spark, odd, f"{run}/feed", f"{run}/state", buckets=4)
+    job._batch(first, 0)
+    job._batch(first, 0)          # the same micro-batch handled again after a failure
+    job._batch(second, 1)
+    school = School(spark, odd)
+    _same(job.dashboard(), ledger.dashboard_row(school.positions))
+
+    feed = read_table(spark, odd, "student_changes")
+    cut = feed.agg(F.expr("percentile_approx(cast(ingested_at as long), 0.5)")).first()[0]
+    cjob = ChangeFeedJob(spark, odd, f"{run}/cfeed", f"{run}/cstate", buckets=4,
+                         as_of="2027-01-01 00:00:00")
+    early = feed.where(F.col("ingested_at").cast("long") <= cut)
+    cjob._batch(early, 0)
+    cjob._batch(early, 0)
+    cjob._batch(feed.where(F.col("ingested_at").cast("long") > cut), 1)
+    _same(cjob.snapshot(), changes.apply_student_changes(feed))
