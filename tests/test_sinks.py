@@ -15,7 +15,8 @@ def test_json_export_writes_nulls(spark):
     df = spark.createDataFrame([(1, "Ada", None), (2, None, "0711")],
                                "id long, full_name string, parent_phone string")
     export_json(df, dest)
-    lines = [json.loads(line) for path in glob.glob(os.path.join(dest, "*.json"))
+    local = dest[len("file:"):] if dest.startswith("file:") else dest
+    lines = [json.loads(line) for path in glob.glob(os.path.join(local, "*.json"))
              for line in open(path) if line.strip()]
     assert sorted(lines, key=lambda r: r["id"]) == [
         {"id": 1, "full_name": "Ada", "parent_phone": None},
