@@ -190,11 +190,15 @@ def authorize_changes(changes: DataFrame, profiles: DataFrame, assignments: Data
                         F.col("is_active").alias("_act"))
     a = assignments.select(F.col("teacher_id").alias("_t"), F.col("class_id").alias("_c")) \
         .dropDuplicates()
-    a_new = a.select(F.col("_t").alias("_tn"), F.col("_c").alias("_cn"), F.lit(True).alias("_has_new"))
-    a_old = a.select(F.col("_t").alias("_to"), F.col("_c").alias("_co"), F.lit(True).alias("_has_old"))
+    a_new = a.select(F.col("_t").alias("_tn"), F.col("_c").alias("_cn"),
+                     F.lit(True).alias("_has_new"))
+    a_old = a.select(F.col("_t").alias("_to"), F.col("_c").alias("_co"),
+                     F.lit(True).alias("_has_old"))
     j = (req.join(p, req["actor_id"] == p["_pid"], "left")
-         .join(a_new, (F.col("actor_id") == F.col("_tn")) & (F.col("new_class") == F.col("_cn")), "left")
-         .join(a_old, (F.col("actor_id") == F.col("_to")) & (F.col("old_class") == F.col("_co")), "left"))
+         .join(a_new, (F.col("actor_id") == F.col("_tn"))
+               & (F.col("new_class") == F.col("_cn")), "left")
+         .join(a_old, (F.col("actor_id") == F.col("_to"))
+               & (F.col("old_class") == F.col("_co")), "left"))
     has_new = F.coalesce(F.col("_has_new"), F.lit(False))
     has_old = F.coalesce(F.col("_has_old"), F.lit(False))
     in_scope = (F.when(F.col("op") == "INSERT", has_new)

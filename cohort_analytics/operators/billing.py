@@ -74,7 +74,8 @@ def bills_for_new_structures(new_structures: DataFrame, students: DataFrame,
         .select(*accounts.columns)
 
 
-def reprice_structures(requests: DataFrame, structures: DataFrame, accounts: DataFrame) -> DataFrame:
+def reprice_structures(requests: DataFrame, structures: DataFrame,
+                       accounts: DataFrame) -> DataFrame:
     """Judge price changes (fee_structure_id, new_price): unknown, archived, repriced.
 
     A repriced structure overwrites the amount of every bill on it, paid or not.
@@ -130,7 +131,8 @@ def apply_retirements(structures: DataFrame, accounts: DataFrame, judged: DataFr
                       as_of) -> tuple[DataFrame, DataFrame]:
     """(structures with archived set and deleted ones removed, bills without
     those of deleted structures)."""
-    arch = judged.where(F.col("outcome") == "archived").select(F.col("fee_structure_id").alias("_a"))
+    arch = judged.where(F.col("outcome") == "archived").select(
+        F.col("fee_structure_id").alias("_a"))
     gone = judged.where(F.col("outcome") == "deleted").select(F.col("fee_structure_id").alias("id"))
     j = structures.join(arch, structures["id"] == arch["_a"], "left")
     hit = F.col("_a").isNotNull()
@@ -155,7 +157,8 @@ def amend_payments(requests: DataFrame, ledger: DataFrame) -> DataFrame:
     holders = ledger.select(F.col("receipt_number").alias("_hr"), F.col("id").alias("_hid"))
     r = requests.withColumn("_new_rcpt", trim_ws("receipt_number"))
     j = r.join(cur, r["payment_id"] == cur["_pid"], "left")
-    clash = (j.join(holders, (j["_new_rcpt"] == holders["_hr"]) & (j["payment_id"] != holders["_hid"]),
+    clash = (j.join(holders, (j["_new_rcpt"] == holders["_hr"])
+                    & (j["payment_id"] != holders["_hid"]),
                     "left_semi").select(F.col("payment_id").alias("_clash")).distinct())
     j = j.join(clash, j["payment_id"] == clash["_clash"], "left")
     outcome = (F.when(F.col("_pid").isNull(), F.lit("unknown_payment"))
@@ -167,8 +170,10 @@ def amend_payments(requests: DataFrame, ledger: DataFrame) -> DataFrame:
                     F.col("_bill").alias("student_fee_account_id"),
                     F.when(ok, F.col("amount").cast("decimal(12,2)")).otherwise(F.col("_amt"))
                     .alias("amount"),
-                    F.when(ok, F.col("_new_rcpt")).otherwise(F.col("_rcpt")).alias("receipt_number"),
-                    F.when(ok, F.col("payment_date")).otherwise(F.col("_date")).alias("payment_date"))
+                    F.when(ok, F.col("_new_rcpt")).otherwise(F.col("_rcpt"))
+                    .alias("receipt_number"),
+                    F.when(ok, F.col("payment_date")).otherwise(F.col("_date"))
+                    .alias("payment_date"))
 
 
 def apply_amendments(ledger: DataFrame, judged: DataFrame, as_of) -> DataFrame:
@@ -209,5 +214,6 @@ def payment_audit_rows(before: DataFrame, after: DataFrame | None, action: str,
     return rows.select(F.xxhash64(F.lit("fee_payments"), "record_id", F.lit(action),
                                   F.lit(utc_text(as_of))).alias("id"),
                        F.lit("fee_payments").alias("table_name"), "record_id",
-                       F.lit(action).alias("action"), F.lit(actor).cast("bigint").alias("changed_by"),
+                       F.lit(action).alias("action"),
+                       F.lit(actor).cast("bigint").alias("changed_by"),
                        "before_data", "after_data", instant(as_of).alias("created_at"))

@@ -114,7 +114,8 @@ def owed_by_change(triggers: DataFrame, structures: DataFrame, accounts: DataFra
             .select("student_id", "fee_structure_id", "expected_amount", "change_id"))
 
 
-def provision_on_change(changes: DataFrame, structures: DataFrame, accounts: DataFrame) -> DataFrame:
+def provision_on_change(changes: DataFrame, structures: DataFrame,
+                        accounts: DataFrame) -> DataFrame:
     """One row per (student, structure) owed because of the feed; the first
     (smallest) triggering change is kept."""
     owed = owed_by_change(triggering_changes(changes), structures, accounts)

@@ -26,7 +26,8 @@ def assign_admission_numbers(requests: DataFrame, last: Column | int) -> DataFra
     """Consecutive numbers after ``last`` in request_id order (never below 1001)."""
     start = F.greatest(F.lit(last) if isinstance(last, int) else last, F.lit(1000))
     numbered = global_ordinal(requests.select("request_id"), [F.col("request_id")], "_n")
-    return numbered.select("request_id", admission_number(start + F.col("_n")).alias("admission_number"))
+    return numbered.select("request_id",
+                           admission_number(start + F.col("_n")).alias("admission_number"))
 
 
 def last_admission_number(students: DataFrame) -> Column:
@@ -189,7 +190,8 @@ def load_classes(requests: DataFrame, classes: DataFrame, max_rounds: int = 64)
         rivals = state.where(F.col("outcome").isNull() | (F.col("outcome") == "created"))
         by_name = rivals.select(F.col("request_id").alias("_rn"), F.col("name").alias("_nn"),
                                 F.col("outcome").alias("_on"))
-        by_level = rivals.select(F.col("request_id").alias("_rl"), F.col("level_order").alias("_ll"),
+        by_level = rivals.select(F.col("request_id").alias("_rl"),
+                                 F.col("level_order").alias("_ll"),
                                  F.col("outcome").alias("_ol"))
         n = (pending.join(by_name, (pending["name"] == by_name["_nn"])
                           & (by_name["_rn"] < pending["request_id"]), "left")

@@ -39,7 +39,8 @@ def bill_positions(accounts: DataFrame, structures: DataFrame, classes: DataFram
     return (joined
             .withColumn("expected_amount", expected)
             .withColumn("total_paid", paid)
-            .withColumn("payment_count", F.coalesce(F.col("payment_count"), F.lit(0)).cast("bigint"))
+            .withColumn("payment_count",
+                        F.coalesce(F.col("payment_count"), F.lit(0)).cast("bigint"))
             .withColumn("balance", total(F.col("expected_amount") - F.col("total_paid")))
             .withColumn("status", balance_status(F.col("total_paid"), F.col("expected_amount")))
             .select("id", "student_id", "fee_structure_id", "academic_year", "term",
@@ -60,7 +61,8 @@ def student_balances(positions: DataFrame) -> DataFrame:
                 total(F.sum("expected_amount")).alias("fee_expected"),
                 total(F.sum("total_paid")).alias("total_paid")))
     return (agg.withColumn("balance", total(F.col("fee_expected") - F.col("total_paid")))
-            .withColumn("payment_status", balance_status(F.col("total_paid"), F.col("fee_expected"))))
+            .withColumn("payment_status",
+                        balance_status(F.col("total_paid"), F.col("fee_expected"))))
 
 
 def fee_structure_overview(structures: DataFrame, classes: DataFrame,
@@ -187,7 +189,8 @@ def student_fee_document(students: DataFrame, structures: DataFrame,
                     "academic_year", "term", "id", "expected_amount"))).alias("_s")))
     by_class = by_class.select("_cid", F.transform("_s", lambda x: F.struct(
         x["id"].alias("fee_structure_id"), x["academic_year"].alias("academic_year"),
-        x["term"].alias("term"), x["expected_amount"].alias("expected_amount"))).alias("structures"))
+        x["term"].alias("term"), x["expected_amount"].alias("expected_amount")))
+        .alias("structures"))
     by_student = (positions.groupBy(F.col("student_id").alias("_stu"))
                   .agg(F.sort_array(F.collect_list(F.struct(
                       "academic_year", "term", "id", "fee_structure_id", "expected_amount",

@@ -46,7 +46,8 @@ def promote(requests: DataFrame, students: DataFrame, classes: DataFrame) -> Dat
     known = classes.select(F.col("id").alias("_kc"))
     r = (requests.join(st, requests["student_id"] == st["_sid"], "left")
          .join(known, requests["current_class_id"] == known["_kc"], "left"))
-    bad_member = (F.col("_sid").isNull() | ~F.coalesce(F.col("old_status") == "active", F.lit(False))
+    bad_member = (F.col("_sid").isNull()
+                  | ~F.coalesce(F.col("old_status") == "active", F.lit(False))
                   | ~F.coalesce(F.col("old_class_id") == F.col("current_class_id"), F.lit(False))
                   | F.col("_kc").isNull())
     multi = (requests.select("student_id", "batch_id").distinct()
@@ -131,7 +132,8 @@ def transfer(requests: DataFrame, students: DataFrame, student_balances: DataFra
     characters; 'not_active' unless status is exactly 'active'; 'blocked' when
     the net balance is above 0; else 'transferred'.
     """
-    st = students.select(F.col("id").alias("_sid"), "status", F.col("class_id").alias("from_class_id"))
+    st = students.select(F.col("id").alias("_sid"), "status",
+                         F.col("class_id").alias("from_class_id"))
     b = student_balances.select(F.col("student_id").alias("_bs"), F.col("balance").alias("_bal"))
     j = (requests.join(st, requests["student_id"] == st["_sid"], "left")
          .join(b, requests["student_id"] == b["_bs"], "left"))
@@ -160,7 +162,8 @@ def apply_transfers(students: DataFrame, outcomes: DataFrame, as_of) -> DataFram
     repl = {
         "status": F.when(hit, F.lit("transferred")).otherwise(F.col("status")),
         "class_id": F.when(hit, F.lit(None).cast("bigint")).otherwise(F.col("class_id")),
-        "transferred_to_school": F.when(hit, F.col("_school")).otherwise(F.col("transferred_to_school")),
+        "transferred_to_school": F.when(hit, F.col("_school"))
+        .otherwise(F.col("transferred_to_school")),
         "transfer_reason": F.when(hit, F.col("_reason")).otherwise(F.col("transfer_reason")),
         "transfer_date": F.when(hit, ts).otherwise(F.col("transfer_date")),
         "updated_at": F.when(hit, ts).otherwise(F.col("updated_at")),
@@ -178,7 +181,8 @@ def transfer_transitions(outcomes: DataFrame, transitions: DataFrame, actor, as_
             F.col("outstanding_balance"), F.col("transfer_to_school").alias("school_name"),
             F.lit(True).alias("requires_payment_before_transfer"))))
     rows = o.select("student_id",
-                    F.when(moved, F.lit("active")).otherwise(F.col("new_status")).alias("old_status"),
+                    F.when(moved, F.lit("active")).otherwise(F.col("new_status"))
+                    .alias("old_status"),
                     "new_status", F.col("transfer_reason").alias("transition_reason"),
                     data.alias("transition_data"), F.lit(actor).cast("bigint").alias("created_by"),
                     instant(as_of).alias("created_at"))

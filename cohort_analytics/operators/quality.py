@@ -156,7 +156,8 @@ def missing_accounts(students: DataFrame, structures: DataFrame, accounts: DataF
                       .alias("missing_count"))
 
 
-def structure_coverage(structures: DataFrame, students: DataFrame, accounts: DataFrame) -> DataFrame:
+def structure_coverage(structures: DataFrame, students: DataFrame,
+                       accounts: DataFrame) -> DataFrame:
     """Per price: active students of its class, those holding a bill for it, and the gap."""
     st = students.where((F.col("status") == "active") & F.col("class_id").isNotNull()) \
         .select(F.col("id").alias("student_id"), "class_id")
@@ -515,7 +516,8 @@ FROM fee_accounts
 PAYMENT_INTEGRITY_SQL = payments.JUDGED_PAYMENTS_CTE + """
 SELECT a.id, a.student_id, a.expected_amount,
        CAST(coalesce(sum(p.amount), 0) AS DECIMAL(18,2)) AS total_paid,
-       CAST(coalesce(a.expected_amount, 0) - coalesce(sum(p.amount), 0) AS DECIMAL(18,2)) AS balance,
+       CAST(coalesce(a.expected_amount, 0) - coalesce(sum(p.amount), 0) AS DECIMAL(18,2))
+         AS balance,
        count(p.id) AS payment_count
 FROM fee_accounts a LEFT JOIN accepted p ON p.student_fee_account_id = a.id
 GROUP BY a.id, a.student_id, a.expected_amount
@@ -524,7 +526,8 @@ GROUP BY a.id, a.student_id, a.expected_amount
 READINESS_REPORT_SQL = payments.JUDGED_PAYMENTS_CTE + """,
 pi AS (
   SELECT a.id, coalesce(a.expected_amount, 0) - coalesce(sum(p.amount), 0) AS balance
-  FROM fee_accounts a LEFT JOIN accepted p ON p.student_fee_account_id = a.id GROUP BY a.id, a.expected_amount
+  FROM fee_accounts a LEFT JOIN accepted p ON p.student_fee_account_id = a.id
+  GROUP BY a.id, a.expected_amount
 ),
 miss AS (""" + MISSING_ACCOUNTS_SQL + """)
 SELECT 1 AS check_no, 'DUPLICATE ACCOUNTS' AS check_name,

@@ -14,7 +14,8 @@ from ..functions.times import instant, utc_text
 
 
 def _outcomes(spark: SparkSession, job: str, df: DataFrame) -> DataFrame:
-    return publish_snapshot(spark, new_run_dir(spark, f"{job}_outcomes"), {"outcomes": df})["outcomes"]
+    out = publish_snapshot(spark, new_run_dir(spark, f"{job}_outcomes"), {"outcomes": df})
+    return out["outcomes"]
 
 
 def assign_admission_numbers(spark: SparkSession, base: str, requests: DataFrame,
@@ -147,7 +148,8 @@ def amend_payments(spark: SparkSession, base: str, requests: DataFrame, actor,
     s = School(spark, base)
     judged = _outcomes(spark, "amend_payments", billing.amend_payments(requests, s.ledger))
     new_ledger = billing.apply_amendments(s.ledger, judged, as_of)
-    amended_ids = judged.where(F.col("outcome") == "amended").select(F.col("payment_id").alias("id"))
+    amended_ids = judged.where(F.col("outcome") == "amended").select(
+        F.col("payment_id").alias("id"))
     publish_snapshot(spark, new_run_dir(spark, "amend_payments"), {
         "fee_payments": new_ledger,
         "audit_logs": billing.payment_audit_rows(

@@ -60,7 +60,8 @@ class PaymentFeedJob:
 
     def _bill_buckets(self) -> DataFrame:
         return self.tables.accounts.select(
-            F.col("id").alias("_bill"), bucket_of(F.col("student_id"), self.buckets).alias("bucket"))
+            F.col("id").alias("_bill"),
+            bucket_of(F.col("student_id"), self.buckets).alias("bucket"))
 
     def _batch(self, batch: DataFrame, batch_id: int) -> None:
         t = self.tables
