@@ -2,9 +2,10 @@
 
 1. One hash function maps a document's shingles to 64 bits; the k smallest values are its
    sketch. Documents with equal shingle sets form a class, and one of each class goes on.
-2. Inverted lists of the retained values show who shares what. Two sketches of similar
-   documents share at least ``overlap`` values, so each needs only its rarest
-   ``k - overlap + 1`` values in the lists; common words and shared passages drop out.
+2. Inverted lists of the retained values, taken as pairs of neighbours in the sketch, show
+   who shares what: at a similarity of 0.8 about two thirds of all pairs agree, by chance or
+   from a shared passage hardly any. As similar documents share ``need`` pairs or more, each
+   enters only the lists of its rarest ones, all but ``need - 1``.
 3. Documents of a list meet in the group of the list's hub, its most widely shared sketch,
    which joins the many lists of one family of copies. Groups are compared in blocks.
 4. The union-sketch estimate drops documents without a likely partner.
@@ -30,7 +31,7 @@ from .joins import restrict
 from .text import list_array, mix, shingles, text_slices, word_hashes
 
 SKETCH = 32
-BLOCK = 512
+BLOCK = 1024
 
 
 def signatures(docs: DataFrame, width: int, sketch: int = SKETCH) -> DataFrame:
@@ -72,11 +73,22 @@ def _overlap(size: int, percent: int, sketch: int) -> int:
     return max(1, int(sketch * p - 5.2 * (sketch * p * (1 - p)) ** 0.5))
 
 
+def _pairs(percent: int, sketch: int) -> int:
+    """Neighbouring pairs of retained values that two such documents share, but for one pair in 100,000."""
+    p = percent / 100
+    spread = (sketch * (p ** 2 * (1 - p ** 2) + 2 * (p ** 3 - p ** 4))) ** 0.5
+    return max(1, int((sketch - 1) * p ** 2 - 3.9 * spread))
+
+
 def hub_groups(sketches: DataFrame, percent: int, sketch: int) -> DataFrame:
-    """(hub, doc_id): every two documents that share a list of needed values share a hub."""
-    postings = sketches.select("doc_id", F.size("sketch").alias("kept"), F.explode("sketch").alias("value"))
+    """(hub, doc_id): every two documents that share a list of needed pairs share a hub."""
+    pairs = F.expr("zip_with(slice(sketch, 1, size(sketch) - 1), slice(sketch, 2, size(sketch) - 1), "
+                   "(a, b) -> xxhash64(a, b))")
+    postings = (sketches.where(F.size("sketch") > 1)
+                .select("doc_id", F.size("sketch").alias("kept"), F.explode(pairs).alias("value")))
     counts = postings.groupBy("value").agg(F.count("*").alias("spread")).where("spread > 1")
-    need = F.least(F.lit(_overlap(sketch, percent, sketch)), F.ceil(F.col("kept") * percent / 100)).cast("int")
+    need = F.greatest(F.lit(1), F.least(F.lit(_pairs(percent, sketch)),
+                                        F.floor(F.col("kept") * (2 * percent / 100 - 1)) - 1)).cast("int")
     ranked = (postings.join(counts, "value").groupBy("doc_id")
               .agg(F.first("kept").alias("kept"), F.sum("spread").alias("reach"),
                    F.array_sort(F.collect_list(F.struct("spread", "value"))).alias("values"))
