@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import language, near_duplicates, quality, toxicity
+from ..session import new_run_dir
+from . import (byte_pairs, decontamination, embeddings, language, near_duplicates, quality, token_counts,
+               toxicity)
+from .archives import read_archives, resolve_revisits, write_archives
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -44,3 +47,45 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     profiles = language.learn_profiles(docs.where(fold(3) != 1))
     found = language.identify_language(docs, profiles, keep=["doc_id"])
     return found.select("doc_id", (fold(3) == 1).alias("held_out"), "lang_pred", "score")
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document repeats benchmark items, by windows of ten words."""
+    found = decontamination.find_contamination(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("bigint").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), "contaminated")
+
+
+def token_digests(docs: DataFrame) -> DataFrame:
+    """Encode and decode every document; digests of its ids and of the decoded bytes."""
+    pairs = byte_pairs.BytePairs(byte_pairs.read_ranks(byte_pairs.default_ranks()))
+    encoded = byte_pairs.encode_documents(docs.select("doc_id", "text"), pairs, keep=["doc_id"])
+    encoded = encoded.withColumns({
+        "n_tokens": F.size("ids").cast("bigint"),
+        "ids_sha256": F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256)})
+    decoded = byte_pairs.decode_documents(encoded, pairs, keep=["doc_id", "n_tokens", "ids_sha256"])
+    return decoded.select("doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Tokens of every document and proof that they decode to its text."""
+    return token_digests(read(spark, folder, "documents"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages to web archives and list the records read back from them."""
+    archives = new_run_dir(spark, "archives")
+    write_archives(read(spark, folder, "pages"), archives)
+    records = resolve_revisits(read_archives(spark, archives, payloads=False))
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def similar_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Which embeddings are near copies of one another."""
+    return embeddings.similar_vectors(read(spark, folder, "embeddings"))
+
+
+def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Words and tokens of every document."""
+    pieces = token_counts.read_pieces(token_counts.default_pieces())
+    return token_counts.count_tokens(read(spark, folder, "documents"), pieces, keep=["doc_id"])
