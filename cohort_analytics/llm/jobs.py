@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import new_run_dir
-from . import (byte_pairs, decontamination, embeddings, language, near_duplicates, quality, token_counts,
+from . import (byte_pairs, decontamination, embeddings, language, language_model, near_duplicates, quality, token_counts,
                toxicity)
 from .archives import read_archives, resolve_revisits, write_archives
 
@@ -56,15 +56,16 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
                         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), "contaminated")
 
 
-def token_digests(docs: DataFrame) -> DataFrame:
-    """Encode and decode every document; digests of its ids and of the decoded bytes."""
+def token_digests(docs: DataFrame, with_ids: bool = False) -> DataFrame:
+    """Encode and decode every document; digests of its ids and of the decoded bytes, and its ids if asked for."""
     pairs = byte_pairs.BytePairs(byte_pairs.read_ranks(byte_pairs.default_ranks()))
     encoded = byte_pairs.encode_documents(docs.select("doc_id", "text"), pairs, keep=["doc_id"])
     encoded = encoded.withColumns({
         "n_tokens": F.size("ids").cast("bigint"),
         "ids_sha256": F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256)})
-    decoded = byte_pairs.decode_documents(encoded, pairs, keep=["doc_id", "n_tokens", "ids_sha256"])
-    return decoded.select("doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
+    ids = ["ids"] * with_ids
+    decoded = byte_pairs.decode_documents(encoded, pairs, keep=["doc_id", "n_tokens", "ids_sha256", *ids])
+    return decoded.select("doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"), *ids)
 
 
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
@@ -89,3 +90,12 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Words and tokens of every document."""
     pieces = token_counts.read_pieces(token_counts.default_pieces())
     return token_counts.count_tokens(read(spark, folder, "documents"), pieces, keep=["doc_id"])
+
+
+def document_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-probability of every document under a model of six sevenths of them."""
+    docs = read(spark, folder, "documents").select("doc_id", "text")
+    model = language_model.learn_language_model(docs.where(fold(7) != 2))
+    scored = language_model.score_documents(docs, model)
+    return scored.select("doc_id", (fold(7) == 2).alias("held_out"), "n_tokens", "n_known",
+                         F.lit(model.tokens).cast("bigint").alias("train_tokens"), "base_score", "score")
