@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from .text import add_from_text
+from .text import add_from_text, in_short_batches
 
 PROFILE = 300
 UNKNOWN = "und"
@@ -95,8 +95,8 @@ def learn_profiles(docs: DataFrame, size: int = PROFILE) -> LanguageProfiles:
                     amount = 0
         yield from flush()
 
-    counts = (docs.select("text", F.col("lang").cast("string").alias("lang"))
-              .where("text is not null and lang is not null")
+    named = docs.select("text", F.col("lang").cast("string").alias("lang")).where("text is not null and lang is not null")
+    counts = (in_short_batches(named)
               .mapInArrow(count, "lang string, gram bigint, n bigint")
               .groupBy("lang", "gram").agg(F.sum("n").alias("n"))
               .withColumn("salt", F.pmod("gram", F.lit(_SALTS))))

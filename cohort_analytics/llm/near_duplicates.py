@@ -28,7 +28,7 @@ from ..sources.sinks import materialize
 from .blocks import block_pairs, compare_units, forest, lists_of, overlaps
 from .graph import components
 from .joins import restrict
-from .text import list_array, mix, shingles, text_slices, word_hashes
+from .text import in_short_batches, list_array, mix, shingles, text_slices, word_hashes
 
 SKETCH = 32
 BLOCK = 1024
@@ -51,7 +51,7 @@ def signatures(docs: DataFrame, width: int, sketch: int = SKETCH) -> DataFrame:
                  pa.array(np.array(two, np.uint64).view(np.int64)), list_array(kept, pa.int64())],
                 ["doc_id", "n_shingles", "print_a", "print_b", "sketch"])
 
-    return docs.select("doc_id", "text").mapInArrow(
+    return in_short_batches(docs.select("doc_id", "text")).mapInArrow(
         sketched, "doc_id bigint, n_shingles bigint, print_a bigint, print_b bigint, sketch array<bigint>")
 
 
@@ -64,7 +64,7 @@ def shingle_sets(docs: DataFrame, width: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(a, b - a), list_array(parts, pa.int64())], ["doc_id", "shingles"])
 
-    return docs.select("doc_id", "text").mapInArrow(hashed, "doc_id bigint, shingles array<bigint>")
+    return in_short_batches(docs.select("doc_id", "text")).mapInArrow(hashed, "doc_id bigint, shingles array<bigint>")
 
 
 def _overlap(size: int, percent: int, sketch: int) -> int:

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 SLICE_BYTES = 1 << 20
+BATCH_ROWS = 2_000
 
 _BASE = np.uint64(0x9E3779B97F4A7C55)
 _BASE_INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
@@ -32,6 +33,17 @@ SPACE = np.zeros(256, bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
 
 
+def in_short_batches(docs: DataFrame) -> DataFrame:
+    """Return ``docs`` after lowering its session's rows per Arrow batch to ``BATCH_ROWS``.
+
+    Spark's default of 10,000 rows suits numbers; as many texts take hundreds of MB in a worker.
+    """
+    conf, name = docs.sparkSession.conf, "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(conf.get(name)) <= BATCH_ROWS:
+        conf.set(name, str(BATCH_ROWS))
+    return docs
+
+
 def text_slices(column: pa.Array, target: int = SLICE_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Yield (first row, end row, bytes, offsets) for runs of rows; null counts as empty."""
     column = pc.fill_null(column.cast(pa.large_string()), "")
@@ -152,4 +164,4 @@ def add_from_text(docs: DataFrame, text: str, compute: Callable[..., list[pa.Arr
             out = compute(*columns[len(keep):])
             yield pa.RecordBatch.from_arrays(columns[:len(keep)] + out, names=schema.fieldNames())
 
-    return source.mapInArrow(run, schema)
+    return in_short_batches(source).mapInArrow(run, schema)
