@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 SLICE_BYTES = 1 << 18
-BATCH_ROWS = 2_000
+BATCH_ROWS = 500
 
 _BASE = np.uint64(0x9E3779B97F4A7C55)
 _BASE_INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
@@ -163,5 +163,7 @@ def add_from_text(docs: DataFrame, text: str, compute: Callable[..., list[pa.Arr
             columns = batch.columns
             out = compute(*columns[len(keep):])
             yield pa.RecordBatch.from_arrays(columns[:len(keep)] + out, names=schema.fieldNames())
+            del batch, columns, out
+        pa.default_memory_pool().release_unused()  # idle workers hold no buffers
 
     return in_short_batches(source).mapInArrow(run, schema)
