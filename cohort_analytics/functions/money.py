@@ -35,24 +35,23 @@ def balance_status(paid: Column, expected: Column) -> Column:
             .otherwise(F.lit("Not Paid")))
 
 
-# Percentages are carried at nine decimal places, computed with integer
-# arithmetic and rounded half away from zero, so every engine gets the same
-# digits. Their sums are exact, so a mean rounded half up to two places
-# matches the exact fraction.
-PCT_FINE = T.DecimalType(20, 9)
+# Percentages are carried at twenty decimal places. A mean that is exactly half
+# a cent may come out a few of those digits short, so means are rounded to
+# sixteen places before they are rounded to cents.
 
 
 def percentage_fine(score: str = "score", max_score: str = "max_score") -> Column:
-    """score x 100 / max_score at nine decimal places; NULL when max_score is 0."""
-    n = f"(CAST({score} * 100 AS BIGINT) * 100000000000)"
-    d = f"nullif(CAST({max_score} * 100 AS BIGINT), 0)"
-    q = f"((abs({n}) * 2 + abs({d})) div (abs({d}) * 2))"
-    units = f"CASE WHEN ({n} < 0) <> ({d} < 0) THEN -{q} ELSE {q} END"
-    return F.expr(f"CAST({units} AS DECIMAL(20,0)) * 0.000000001").cast(PCT_FINE)
+    """score x 100 / max_score at twenty decimal places; NULL when max_score is 0."""
+    return F.expr(f"CAST({score} * 100 AS DECIMAL(20,14)) / nullif(CAST({max_score} AS DECIMAL(5,2)), 0)")
+
+
+def mean_percentage() -> Column:
+    """Mean of the per-mark percentages, rounded half away from zero to two places."""
+    return round2(F.round(F.avg(percentage_fine()), 16))
 
 
 def percentage_fine_sql(score: str = "score", max_score: str = "max_score") -> str:
-    """The same nine-place percentage as integer units (DuckDB dialect)."""
+    """A percentage at nine places as integer units (DuckDB dialect)."""
     n = f"(CAST({score} * 100 AS HUGEINT) * 100000000000)"
     d = f"nullif(CAST({max_score} * 100 AS HUGEINT), 0)"
     q = f"((abs({n}) * 2 + abs({d})) // (abs({d}) * 2))"

@@ -66,9 +66,8 @@ def grouped_ordinal(df: DataFrame, group: list[str], order: list[Column], name:
 
     Rows are range-partitioned on (group, order) and numbered locally; a
     group that spans several partitions takes, in each, the count of its rows
-    in earlier partitions. That offset table has at most one row per
-    (group, partition) pair that holds rows, i.e. at most groups + partitions
-    rows, so it is broadcast.
+    in earlier partitions. That offset table has at most groups + partitions
+    rows; whether to broadcast it is left to the optimizer.
     """
     n = partitions or df.sparkSession.sparkContext.defaultParallelism
     keys = [F.col(g).asc_nulls_first() for g in group] + order
@@ -86,7 +85,7 @@ def grouped_ordinal(df: DataFrame, group: list[str], order: list[Column], name:
     offsets = spans.withColumn("_off", F.coalesce(F.sum("_n").over(w), F.lit(0)))
     cond = [tagged[g].eqNullSafe(offsets[f"_g_{g}"]) for g in group] + \
         [tagged["_part"] == offsets["_part"]]
-    joined = tagged.join(F.broadcast(offsets), cond, "inner")
+    joined = tagged.join(offsets, cond, "inner")
     return (joined.withColumn(name, F.col("_off") + F.col("_local") - F.col("_first") + F.lit(1))
             .drop(*[f"_g_{g}" for g in group], "_mid", "_local", "_n", "_first", "_off")
             .drop(offsets["_part"]).drop(tagged["_part"]))

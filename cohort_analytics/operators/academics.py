@@ -16,9 +16,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.money import (mean_units_to_cents_sql, percentage_fine, percentage_fine_sql,
-                               round2)
+from ..functions.money import (mean_percentage, mean_units_to_cents_sql, percentage_fine,
+                               percentage_fine_sql, round2)
 from ..functions.sequence import grouped_ordinal
+from ..sources.sinks import materialize
 
 
 def academic_marks(marks: DataFrame, subjects: DataFrame) -> DataFrame:
@@ -54,8 +55,8 @@ def student_term_totals(marks: DataFrame, students: DataFrame) -> DataFrame:
     m = marks.join(st, marks["student_id"] == st["_stu"], "inner")
     totals = (m.groupBy("student_id", "class_id", "term")
               .agg(F.sum("score").cast(T.DecimalType(12, 2)).alias("total_score"),
-                   round2(F.avg(percentage_fine()))
-                   .alias("average_score")))
+                   mean_percentage().alias("average_score")))
+    totals = materialize(totals, "term_totals")  # read for each rank and for the result
     # Both ranks come from one table of distinct keys (bounded by the value
     # domain, not by the number of students), numbered without a window over
     # a whole class or term, then joined back to the per-student rows.
@@ -114,8 +115,7 @@ def subject_performance(marks: DataFrame, subjects: DataFrame, students: DataFra
     return (am.join(st, am["student_id"] == st["_stu"], "inner")
             .groupBy("subject_id", "subject_name", "class_id", "term")
             .agg(F.count("*").alias("mark_count"),
-                 round2(F.avg(percentage_fine()))
-                 .alias("average_score"))
+                 mean_percentage().alias("average_score"))
             .select("subject_id", "subject_name", "class_id", "term", "mark_count",
                     "average_score"))
 

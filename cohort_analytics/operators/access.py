@@ -208,7 +208,7 @@ def authorize_changes(changes: DataFrame, profiles: DataFrame, assignments: Data
               .when(F.col("_act") == F.lit(False), F.lit("inactive"))
               .when(F.col("_role") == "OWNER", F.lit("owner"))
               .when(F.col("op") == "DELETE", F.lit("delete_denied"))
-              .when(~in_scope, F.lit("out_of_scope"))
+              .when(~in_scope | (F.col("_role") != "TEACHER"), F.lit("out_of_scope"))
               .otherwise(F.lit("teacher_scope")))
     return (j.withColumn("reason", reason)
             .select("change_id", "op", "actor_id",
@@ -271,7 +271,8 @@ def authorize_writes(requests: DataFrame, table: str, profiles: DataFrame,
               .when(F.col("_act") == F.lit(False), F.lit("inactive"))
               .when(forbidden & (F.col("_role") == "OWNER"), F.lit("forbidden"))
               .when(F.col("_role") == "OWNER", F.lit("owner"))
-              .when(F.coalesce(teacher_ok, F.lit(False)) & ~forbidden, F.lit("teacher_scope"))
+              .when((F.col("_role") == "TEACHER") & F.coalesce(teacher_ok, F.lit(False)) & ~forbidden,
+                    F.lit("teacher_scope"))
               .otherwise(F.lit("out_of_scope")))
     out = j.withColumn("reason", reason)
     return out.select("request_id", "actor_id", "op",

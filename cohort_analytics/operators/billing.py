@@ -148,8 +148,9 @@ def amend_payments(requests: DataFrame, ledger: DataFrame) -> DataFrame:
     """Judge amendments (payment_id, amount, receipt_number, payment_date).
 
     'unknown_payment' (not an accepted payment), 'bad_amount' (<= 0),
-    'duplicate_receipt' (another accepted payment holds the new receipt),
-    else 'amended'. The bill never changes.
+    'duplicate_receipt' (another accepted payment holds the new receipt, or a
+    valid request for a smaller payment_id takes it), else 'amended'. The bill
+    never changes.
     """
     cur = ledger.select(F.col("id").alias("_pid"), F.col("student_fee_account_id").alias("_bill"),
                         F.col("amount").alias("_amt"), F.col("receipt_number").alias("_rcpt"),
@@ -161,9 +162,14 @@ def amend_payments(requests: DataFrame, ledger: DataFrame) -> DataFrame:
                     & (j["payment_id"] != holders["_hid"]),
                     "left_semi").select(F.col("payment_id").alias("_clash")).distinct())
     j = j.join(clash, j["payment_id"] == clash["_clash"], "left")
+    valid = F.col("_pid").isNotNull() & (F.col("amount") > 0) & F.col("_clash").isNull()
+    first = (j.where(valid).groupBy(F.col("_new_rcpt").alias("_fr"))
+             .agg(F.min("payment_id").alias("_first")))
+    j = j.join(first, F.col("_new_rcpt") == F.col("_fr"), "left")
     outcome = (F.when(F.col("_pid").isNull(), F.lit("unknown_payment"))
                .when(F.coalesce(F.col("amount") <= 0, F.lit(True)), F.lit("bad_amount"))
-               .when(F.col("_clash").isNotNull(), F.lit("duplicate_receipt"))
+               .when(F.col("_clash").isNotNull() | (F.col("_first") < F.col("payment_id")),
+                     F.lit("duplicate_receipt"))
                .otherwise(F.lit("amended")))
     ok = outcome == "amended"
     return j.select("payment_id", outcome.alias("outcome"),

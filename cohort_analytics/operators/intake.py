@@ -157,14 +157,15 @@ def apply_updates(students: DataFrame, judged: DataFrame, as_of) -> DataFrame:
     return j.select(*[repl[c].alias(c) if c in repl else F.col(c) for c in students.columns])
 
 
-def load_classes(requests: DataFrame, classes: DataFrame, max_rounds: int = 64) -> DataFrame:
+def load_classes(requests: DataFrame, classes: DataFrame) -> DataFrame:
     """Judge class requests (request_id, name, capacity text, level_order).
 
     Field rules first (bad_name, bad_capacity, bad_level), then uniqueness
     against the table and against earlier *created* requests, in request_id
     order. A request can only be blocked by an earlier one that is itself
     created, so each round decides every request with no undecided earlier
-    rival; rounds repeat (lineage cut with ``checkpoint``) until all are decided.
+    rival; rounds repeat until all are decided. The earliest open request has no
+    such rival, so every round decides at least one.
     """
     cap_text = trim_ws("capacity")
     r = requests.select("request_id", trim_ws("name").alias("name"), "level_order",
@@ -183,35 +184,22 @@ def load_classes(requests: DataFrame, classes: DataFrame, max_rounds: int = 64)
              .when(F.col("_name_taken").isNotNull(), F.lit("duplicate_name"))
              .when(F.col("_level_taken").isNotNull(), F.lit("duplicate_level")))
     state = j.select("request_id", "name", "level_order", first.alias("outcome"))
-    for _ in range(max_rounds):
-        pending = state.where(F.col("outcome").isNull())
-        if pending.limit(1).count() == 0:
-            break
-        rivals = state.where(F.col("outcome").isNull() | (F.col("outcome") == "created"))
-        by_name = rivals.select(F.col("request_id").alias("_rn"), F.col("name").alias("_nn"),
-                                F.col("outcome").alias("_on"))
-        by_level = rivals.select(F.col("request_id").alias("_rl"),
-                                 F.col("level_order").alias("_ll"),
-                                 F.col("outcome").alias("_ol"))
-        n = (pending.join(by_name, (pending["name"] == by_name["_nn"])
-                          & (by_name["_rn"] < pending["request_id"]), "left")
-             .groupBy("request_id")
-             .agg(F.max((F.col("_on") == "created").cast("int")).alias("_name_created"),
-                  F.max(F.col("_on").isNull() & F.col("_rn").isNotNull()).cast("int")
-                  .alias("_name_open")))
-        lv = (pending.join(by_level, (pending["level_order"] == by_level["_ll"])
-                           & (by_level["_rl"] < pending["request_id"]), "left")
-              .groupBy("request_id")
-              .agg(F.max((F.col("_ol") == "created").cast("int")).alias("_level_created"),
-                   F.max(F.col("_ol").isNull() & F.col("_rl").isNotNull()).cast("int")
-                   .alias("_level_open")))
-        decided = (n.join(lv, "request_id").select(
-            "request_id",
-            F.when(F.col("_name_created") == 1, F.lit("duplicate_name"))
-            .when(F.col("_level_created") == 1, F.lit("duplicate_level"))
-            .when((F.coalesce(F.col("_name_open"), F.lit(0)) == 0)
-                  & (F.coalesce(F.col("_level_open"), F.lit(0)) == 0), F.lit("created"))
-            .alias("_new")))
+    while state.where(F.col("outcome").isNull()).limit(1).count():
+        def earliest(key: str, tag: str) -> DataFrame:
+            made, undecided = F.col("outcome") == "created", F.col("outcome").isNull()
+            return (state.where(made | undecided).groupBy(key)
+                    .agg(F.min(F.when(made, F.col("request_id"))).alias(f"_{tag}_made"),
+                         F.min(F.when(undecided, F.col("request_id"))).alias(f"_{tag}_open")))
+
+        def before(column: str) -> Column:
+            return F.coalesce(F.col(column) < F.col("request_id"), F.lit(False))
+
+        decided = (state.where(F.col("outcome").isNull())
+                   .join(earliest("name", "name"), "name").join(earliest("level_order", "level"), "level_order")
+                   .select("request_id", F.when(before("_name_made"), F.lit("duplicate_name"))
+                           .when(before("_name_open"), F.lit(None))
+                           .when(before("_level_made"), F.lit("duplicate_level"))
+                           .when(~before("_level_open"), F.lit("created")).alias("_new")))
         state = (state.join(decided, "request_id", "left")
                  .withColumn("outcome", F.coalesce(F.col("outcome"), F.col("_new")))
                  .drop("_new"))
@@ -250,8 +238,12 @@ def upsert_marks(requests: DataFrame, marks: DataFrame, students: DataFrame,
 
 def apply_marks(marks: DataFrame, judged: DataFrame, as_of) -> DataFrame:
     """Marks with updates applied and inserts appended (one row per student,
-    subject and term); updated_by and updated_at stamped."""
+    subject and term); updated_by and updated_at stamped. Of several requests
+    for one mark the greatest mark_id wins."""
     ts = instant(as_of)
+    last = (judged.where(F.col("outcome").isin("updated", "inserted"))
+            .groupBy("student_id", "subject_id", "term").agg(F.max("mark_id").alias("mark_id")))
+    judged = judged.join(last, ["student_id", "subject_id", "term", "mark_id"], "left_semi")
     upd = (judged.where(F.col("outcome") == "updated")
            .dropDuplicates(["student_id", "subject_id", "term"])
            .select(F.col("student_id").alias("_s"), F.col("subject_id").alias("_j"),

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.money import balance_status, currency_text, total, zero_total
+from ..functions.sequence import grouped_ordinal
 from . import payments
 from ..sources.schemas import MONEY
 
@@ -163,6 +164,31 @@ def student_fee_overview(positions: DataFrame) -> DataFrame:
                     "expected_amount", "total_paid", "balance", "status"))
 
 
+def collection_by_term(positions: DataFrame) -> DataFrame:
+    """Per academic year and term: billed, collected, outstanding and the share collected.
+
+    A payment belongs to the term of its bill. Overpaid bills offset unpaid ones; the share is
+    NULL where nothing was billed.
+    """
+    sums = positions.groupBy("academic_year", "term").agg(
+        total(F.sum("expected_amount")).alias("billed"), total(F.sum("total_paid")).alias("collected"))
+    share = F.round(F.try_divide(F.col("collected") * 100, F.col("billed")), 1)
+    return sums.select("academic_year", "term", "billed", "collected",
+                       total(F.col("billed") - F.col("collected")).alias("outstanding"),
+                       share.cast("decimal(18,1)").alias("collected_percent"))
+
+
+def student_payment_history(history: DataFrame) -> DataFrame:
+    """Number each student's payments from 1, latest payment date first, ties by greater id.
+
+    One sponsor account can hold a tenth of all payments, so no window gathers a student's rows.
+    """
+    numbered = grouped_ordinal(history, ["student_id"],
+                               [F.col("payment_date").desc_nulls_last(), F.col("id").desc()], "position")
+    return numbered.select("student_id", F.col("position").cast("int").alias("position"), "id", "payment_date",
+                           "receipt_number", "amount", "payment_method", "academic_year", "term", "class_name")
+
+
 def fee_payment_history(ledger: DataFrame, accounts: DataFrame, structures: DataFrame,
                         classes: DataFrame) -> DataFrame:
     """Every accepted payment with its student, year, term and the billed class."""

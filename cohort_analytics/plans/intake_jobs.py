@@ -35,7 +35,7 @@ def register_students(spark: SparkSession, base: str, as_of: str) -> DataFrame:
     judged = _outcomes(spark, "register_students", intake.register_students(
         s.changes, s.students, s.classes, s.profiles, s.assignments, s.structures))
     new_students = intake.registered_rows(judged, s.students, as_of)
-    owed = quality.provision_accounts(new_students, s.structures, s.accounts)
+    owed = quality.provision_accounts(new_students, s.structures, s.accounts, active_only=False)
     publish_snapshot(spark, new_run_dir(spark, "register_students"), {
         "students": s.students.unionByName(new_students),
         "fee_accounts": s.accounts.unionByName(quality.new_bills(owed, s.accounts, as_of)),
@@ -53,7 +53,7 @@ def update_students(spark: SparkSession, base: str, as_of: str) -> DataFrame:
     moved = after.join(judged.where(F.col("is_final")
                                     & ~F.col("class_id").eqNullSafe(F.col("current_class_id")))
                        .select(F.col("student_id").alias("id")), "id", "left_semi")
-    owed = quality.provision_accounts(moved, s.structures, s.accounts)
+    owed = quality.provision_accounts(moved, s.structures, s.accounts, active_only=False)
     publish_snapshot(spark, new_run_dir(spark, "update_students"), {
         "students": after,
         "fee_accounts": s.accounts.unionByName(quality.new_bills(owed, s.accounts, as_of)),

@@ -55,6 +55,14 @@ def fee_payment_history(spark: SparkSession, base: str) -> DataFrame:
                                       school.classes)
 
 
+def collection_by_term(spark: SparkSession, base: str) -> DataFrame:
+    return ledger.collection_by_term(School(spark, base).positions)
+
+
+def student_payment_history(spark: SparkSession, base: str) -> DataFrame:
+    return ledger.student_payment_history(fee_payment_history(spark, base))
+
+
 def student_fee_document(spark: SparkSession, base: str) -> DataFrame:
     school = School(spark, base)
     return ledger.student_fee_document(school.students, school.structures, school.positions)
