@@ -69,6 +69,28 @@ def surviving_accounts(accounts: DataFrame) -> DataFrame:
     return survivor_map(accounts).where(F.col("id") == F.col("kept_id")).drop("kept_id")
 
 
+def merged_accounts(accounts: DataFrame, structures: DataFrame) -> DataFrame:
+    """Bills without duplicates.
+
+    A survivor with neither an amount nor a price takes the latest amount billed
+    for its pair, so payments accepted on a removed bill stay accepted.
+    """
+    missing = F.col("expected_amount").isNull() | (F.col("expected_amount") == 0)
+    billed = (accounts.where(~missing).groupBy(*[F.col(c).alias(f"_k_{c}") for c in PAIR])
+              .agg(F.max(F.struct("created_at", "id", "expected_amount"))["expected_amount"]
+                   .alias("_billed")))
+    priced = structures.where(F.col("expected_amount") != 0).select(F.col("id").alias("_sid"))
+    kept = surviving_accounts(accounts)
+    same = [kept[c].eqNullSafe(billed[f"_k_{c}"]) for c in PAIR]
+    return (kept.join(billed, same, "left")
+            .join(priced, F.col("fee_structure_id") == F.col("_sid"), "left")
+            .withColumn("expected_amount",
+                        F.when(missing & F.col("_sid").isNull(),
+                               F.coalesce("_billed", "expected_amount"))
+                        .otherwise(F.col("expected_amount")))
+            .select(*accounts.columns))
+
+
 def repoint_payments(payments: DataFrame, survivors: DataFrame) -> DataFrame:
     """Payments of removed duplicate bills point to the surviving bill.
 
@@ -425,6 +447,27 @@ def ledger_repair(accounts: DataFrame, structures: DataFrame, students: DataFram
                                                F.lit("created").alias("origin")))
 
 
+def bills_after_repair(repaired: DataFrame, survivors: DataFrame, as_of: str) -> DataFrame:
+    """The bill table to store after ``ledger_repair`` returned ``repaired``.
+
+    ``survivors`` are the stored bills without duplicates. They keep their creation
+    time, and only repaired ones are stamped as updated. Bills whose price is gone
+    stay as they are, since payments may point to them.
+    """
+    now = instant(as_of)
+    columns = ["id", *PAIR, "expected_amount", "created_at", "updated_at"]
+    changed = (repaired.where(F.col("origin") == "repaired")
+               .select(F.col("id").alias("_bill"), F.col("expected_amount").alias("_amount")))
+    is_changed = F.col("_bill").isNotNull()
+    stored = (survivors.join(changed, survivors["id"] == changed["_bill"], "left")
+              .withColumn("expected_amount", F.when(is_changed, F.col("_amount"))
+                          .otherwise(F.col("expected_amount")))
+              .withColumn("updated_at", F.when(is_changed, now).otherwise(F.col("updated_at"))))
+    created = (repaired.where(F.col("origin") == "created")
+               .withColumn("created_at", now).withColumn("updated_at", now))
+    return stored.select(*columns).unionByName(created.select(*columns))
+
+
 # Cross-check SQL (DuckDB dialect).
 DUPLICATE_ACCOUNTS_SQL = """
 SELECT student_id, fee_structure_id, count(*) AS duplicate_count,

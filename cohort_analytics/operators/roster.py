@@ -15,6 +15,12 @@ DIRECTORY_STUDENT_COLUMNS = ("id", "full_name", "admission_number", "gender", "d
                              "status", "class_id")
 
 
+def class_roster(students: DataFrame, classes: DataFrame) -> DataFrame:
+    """Every student with ``class_name`` and no fee columns: all that a search reads."""
+    c = classes.select(F.col("id").alias("_cid"), F.col("name").alias("class_name"))
+    return students.join(c, students["class_id"] == c["_cid"], "left").drop("_cid")
+
+
 def student_directory(students: DataFrame, classes: DataFrame,
                       student_balances: DataFrame) -> DataFrame:
     """Every student (archived ones included) with class name and fee position.
@@ -22,13 +28,11 @@ def student_directory(students: DataFrame, classes: DataFrame,
     A student with no bill shows 0, 0, 0 and 'Not Paid'; otherwise 'Cleared'
     when the balance is <= 0, 'Partial' when something is paid.
     """
-    c = classes.select(F.col("id").alias("_cid"), F.col("name").alias("class_name"))
     b = student_balances.select(F.col("student_id").alias("_stu"),
                                 F.col("fee_expected").alias("_exp"),
                                 F.col("total_paid").alias("_paid"),
                                 F.col("balance").alias("_bal"))
-    out = (students.join(c, students["class_id"] == c["_cid"], "left")
-           .join(b, students["id"] == b["_stu"], "left"))
+    out = class_roster(students, classes).join(b, F.col("id") == F.col("_stu"), "left")
     status = (F.when(F.col("_stu").isNull(), F.lit("Not Paid"))
               .when(F.col("_bal") <= 0, F.lit("Cleared"))
               .when(F.col("_paid") > 0, F.lit("Partial"))

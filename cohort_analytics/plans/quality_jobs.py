@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from ..operators import payments, quality
 from ..session import new_run_dir
-from ..sources.sinks import publish_snapshot
+from ..sources.sinks import materialize, publish_snapshot
 from .context import School
-from ..functions.times import instant
 
 
 def duplicate_accounts(spark: SparkSession, base: str) -> DataFrame:
@@ -23,8 +22,7 @@ def dedupe_accounts(spark: SparkSession, base: str) -> DataFrame:
     out = publish_snapshot(spark, new_run_dir(spark, "dedupe_accounts"), {"survivors": result})
     survivors = out["survivors"]
     publish_snapshot(spark, new_run_dir(spark, "dedupe_accounts_tables"), {
-        "fee_accounts": school.accounts.join(
-            survivors.where("is_kept").select(F.col("account_id").alias("id")), "id", "left_semi"),
+        "fee_accounts": quality.merged_accounts(school.accounts, school.structures),
         "fee_payments": quality.repoint_payments(school.payments, survivors),
     })
     return survivors
@@ -125,15 +123,14 @@ def ledger_repair(spark: SparkSession, base: str, as_of: str) -> DataFrame:
     repaired = quality.ledger_repair(school.accounts, school.structures, school.students)
     step = publish_snapshot(spark, new_run_dir(spark, "ledger_repair_bills"),
                             {"repaired": repaired})["repaired"]
-    ts = instant(as_of)
-    bills = step.select("id", "student_id", "fee_structure_id", "expected_amount",
-                        ts.alias("created_at"), ts.alias("updated_at"))
-    survivors = quality.survivor_map(school.accounts).select(
-        F.col("id").alias("account_id"), "kept_id")
+    mapped = materialize(quality.survivor_map(school.accounts), "survivors")
+    bills = quality.bills_after_repair(
+        step, mapped.where(F.col("id") == F.col("kept_id")).drop("kept_id"), as_of)
+    survivors = mapped.select(F.col("id").alias("account_id"), "kept_id")
     moved = quality.repoint_payments(school.payments, survivors)
-    # Repair only re-points payments and raises zero amounts, so the accepted
-    # set is unchanged: total the accepted ledger, re-pointed, instead of
-    # judging every payment again.
+    # Payments keep the outcome they had on the bill they were made for, also
+    # where the surviving bill has no price: total the accepted ledger,
+    # re-pointed, instead of judging every payment again.
     totals = payments.payment_totals(quality.repoint_payments(school.ledger, survivors))
     publish_snapshot(spark, new_run_dir(spark, "ledger_repair"), {
         "fee_accounts": bills,

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from ..operators import ledger, roster
+from ..operators import access, ledger, roster
 from ..session import new_run_dir
 from ..sources.sinks import export_json, publish_snapshot
 from .context import School
@@ -37,14 +37,36 @@ def search_students(spark: SparkSession, base: str, query: str | None, class_id=
     return _matches(spark, base, query, class_id, status, role).select(*SEARCH_COLUMNS)
 
 
+def search_readable_students(spark: SparkSession, base: str, user_id: int, query: str | None,
+                             class_id=None, status=None) -> DataFrame:
+    """Search as one staff member sees it, without fee columns.
+
+    A teacher finds students of assigned classes, an owner all, anyone else none. Only active
+    students match unless a status is given.
+    """
+    school = School(spark, base)
+    readable = access.scope_students(school.students, school.profiles, school.assignments, user_id)
+    found = roster.search_students(roster.class_roster(readable, school.classes), query, class_id,
+                                   status, role="TEACHER")
+    return found.select("id", "full_name", "admission_number", "class_name", "status")
+
+
+def _names(spark: SparkSession, base: str, query: str | None, class_id, status,
+           role: str) -> DataFrame:
+    """Matches without their fee position, so no payment is read."""
+    school = School(spark, base)
+    return roster.search_students(roster.class_roster(school.students, school.classes), query,
+                                  class_id, status, role)
+
+
 def student_count(spark: SparkSession, base: str, query: str | None, class_id=None,
                   status=None, role: str = "OWNER", page_size: int = 12) -> DataFrame:
-    return roster.student_count(_matches(spark, base, query, class_id, status, role), page_size)
+    return roster.student_count(_names(spark, base, query, class_id, status, role), page_size)
 
 
 def student_page(spark: SparkSession, base: str, query: str | None, page: int = 1,
                  size: int = 12, class_id=None, status=None, role: str = "OWNER") -> DataFrame:
-    return roster.student_page(_matches(spark, base, query, class_id, status, role), page, size)
+    return roster.student_page(_names(spark, base, query, class_id, status, role), page, size)
 
 
 def lookup_students(spark: SparkSession, base: str, ids: DataFrame) -> DataFrame:
