@@ -1,8 +1,9 @@
 """Pairwise comparison inside groups of any size, in tasks of bounded size.
 
-A group of m members is cut into ceil(m / size) blocks, and each pair of blocks becomes a
-unit of its own, so no task ever holds a whole large group. Units are rows sorted by a key
-inside shuffled partitions; one Python call then walks over many small units.
+Members that are known to be linked to their group's centre need no comparison with one
+another, only with the open ones. Both kinds are cut into blocks, and each pair of blocks with
+open members becomes a unit of its own, so no task ever holds a whole large group. Units are rows
+sorted by a key inside shuffled partitions; one Python call then walks over many small units.
 """
 
 from __future__ import annotations
@@ -20,17 +21,25 @@ UNIT = ["_group", "_left", "_right"]
 def block_pairs(members: DataFrame, group: str, member: str, size: int) -> DataFrame:
     """Give each row of ``members`` once for every unit it takes part in.
 
-    Adds ``_group``, ``_left``, ``_right`` (the unit) and ``_block`` (the member's own block).
-    Groups of one member have nothing to compare and go.
+    The boolean column ``open`` marks members that are to be compared with all others. Adds
+    ``_group``, ``_left`` and ``_right`` (the unit). Groups without open members, or of one
+    member, have nothing to compare and go.
     """
-    blocks = (members.groupBy(F.col(group).alias("_group")).agg(F.count("*").alias("_count"))
-              .where("_count > 1")
-              .select("_group", F.ceil(F.col("_count") / size).cast("int").alias("_blocks")))
+    blocks = (members.groupBy(F.col(group).alias("_group"))
+              .agg(F.count_if("open").alias("_open"), F.count("*").alias("_count"))
+              .where("_open > 0 and _count > 1")
+              .select("_group", F.ceil(F.col("_open") / size).cast("int").alias("_new"),
+                      F.ceil((F.col("_count") - F.col("_open")) / size).cast("int").alias("_old")))
+    spread = F.xxhash64(member)
+    block = F.when(F.col("open"), F.pmod(spread, "_new")).otherwise(
+        F.col("_new") + F.pmod(spread, F.greatest("_old", F.lit(1))))
+    last = F.when(F.col("open"), F.col("_new") + F.col("_old")).otherwise(F.col("_new")) - 1
     placed = (members.withColumnRenamed(group, "_group").join(blocks, "_group")
-              .withColumn("_block", F.pmod(F.xxhash64(member), "_blocks").cast("int"))
-              .withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1))))
+              .withColumn("_block", block.cast("int"))
+              .withColumn("_other", F.explode(F.sequence(F.lit(0), last)))
+              .where("_other <> _block or _new + _old = 1"))  # a pair of blocks also compares each with itself
     return (placed.withColumn("_left", F.least("_block", "_other"))
-            .withColumn("_right", F.greatest("_block", "_other")).drop("_other", "_blocks"))
+            .withColumn("_right", F.greatest("_block", "_other")).drop("_block", "_other", "_new", "_old"))
 
 
 def compare_units(rows: DataFrame, compare: Callable[[pa.Table], pa.Table | None], schema: str) -> DataFrame:

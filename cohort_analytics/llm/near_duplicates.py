@@ -7,8 +7,11 @@
    from a shared passage hardly any. As similar documents share ``need`` pairs or more, each
    enters only the lists of its rarest ones, all but ``need - 1``.
 3. Documents of a list meet in the group of the list's hub, its most widely shared sketch,
-   which joins the many lists of one family of copies. Groups are compared in blocks.
-4. The union-sketch estimate drops documents without a likely partner.
+   which joins the many lists of one family of copies. Members are compared with the hub on
+   their full shingle sets. Those it links are one component and need no comparison among
+   themselves, so a family of copies costs one comparison a member.
+4. Members that the hub does not link are compared with all others of the group, in blocks. The
+   union-sketch estimate drops documents without a likely partner.
 5. The rest are compared on their full shingle sets. Links become components.
 
 A pair at a similarity of exactly 0.8 is missed with a probability below 1 in 10,000, a
@@ -101,6 +104,22 @@ def hub_groups(sketches: DataFrame, percent: int, sketch: int) -> DataFrame:
     return entries.join(hubs, "value").select("hub", "doc_id").distinct()
 
 
+def hub_links(groups: DataFrame, sketches: DataFrame, sets: DataFrame, percent: int, sketch: int) -> DataFrame:
+    """(hub, doc_id) of the members whose exact similarity to their hub reaches the threshold."""
+    low = _overlap(sketch, percent, sketch) / sketch
+    hubs = sketches.select(F.col("doc_id").alias("hub"), F.col("sketch").alias("hub_sketch"))
+    near = (groups.where("doc_id <> hub").join(sketches, "doc_id").join(hubs, "hub")
+            .where(F.size(F.array_intersect("sketch", "hub_sketch"))
+                   >= low * F.least(F.size("sketch"), F.size("hub_sketch")))
+            .select("hub", "doc_id"))
+    near = materialize(near, "near_hubs")
+    centres = sets.join(near.select(F.col("hub").alias("doc_id")).distinct(), "doc_id", "left_semi")
+    shared = F.size(F.array_intersect("shingles", "hub_shingles"))
+    union = F.size("shingles") + F.size("hub_shingles") - shared
+    return (near.join(sets, "doc_id").join(centres.toDF("hub", "hub_shingles"), "hub")
+            .where(100 * shared.cast("bigint") >= percent * union).select("hub", "doc_id").distinct())
+
+
 def _likely(percent: int, sketch: int):
     """Members of a unit with a partner whose union sketch suggests the threshold."""
     low = _overlap(sketch, percent, sketch) / sketch
@@ -134,7 +153,7 @@ def _likely(percent: int, sketch: int):
             active[x[hit]] = active[y[hit]] = True
         if not active.any():
             return None
-        return unit.select(["_group", "doc_id"]).filter(pa.array(active)).rename_columns(["hub", "doc_id"])
+        return unit.select(["_group", "doc_id", "open"]).filter(pa.array(active)).rename_columns(["hub", "doc_id", "open"])
 
     return compare
 
@@ -173,12 +192,15 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, sketch:
                 .select("doc_id", "sketch").dropDuplicates(["doc_id"]))
     sketches = materialize(sketches, "sketches")
     groups = materialize(hub_groups(sketches, percent, sketch), "groups")
-    likely = compare_units(block_pairs(groups.join(sketches, "doc_id"), "hub", "doc_id", BLOCK),
-                           _likely(percent, sketch), "hub bigint, doc_id bigint")
+    sets = materialize(shingle_sets(restrict(docs, groups.select("doc_id"), "doc_id"), width), "sets")
+    stars = materialize(hub_links(groups, sketches, sets, percent, sketch), "stars")
+    members = (groups.join(stars.withColumn("linked", F.lit(True)), ["hub", "doc_id"], "left")
+               .select("hub", "doc_id", (F.col("linked").isNull() & (F.col("doc_id") != F.col("hub"))).alias("open")))
+    likely = compare_units(block_pairs(members.join(sketches, "doc_id"), "hub", "doc_id", BLOCK),
+                           _likely(percent, sketch), "hub bigint, doc_id bigint, open boolean")
     likely = materialize(likely.distinct(), "likely")
-    sets = shingle_sets(restrict(docs, likely.select("doc_id"), "doc_id"), width)
     links = compare_units(block_pairs(likely.join(sets, "doc_id"), "hub", "doc_id", BLOCK),
-                          _links(percent), "a bigint, b bigint")
+                          _links(percent), "a bigint, b bigint").union(stars)
     found = components(links)
     rooted = (classes.join(found, F.col("first_id") == F.col("node"), "left")
               .select(*same, F.coalesce("component", "first_id").alias("root")))

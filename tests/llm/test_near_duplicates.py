@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from cohort_analytics.llm import near_duplicates as module
 from cohort_analytics.llm.graph import components
 from cohort_analytics.llm.near_duplicates import near_duplicates
 
@@ -54,6 +55,14 @@ def test_same_groups_as_all_pairs(spark, width):
     assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in found} == brute_force(rows, width)
 
 
+def test_groups_larger_than_a_block(spark, monkeypatch):
+    monkeypatch.setattr(module, "BLOCK", 16)
+    rows = corpus(7)
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = near_duplicates(docs, width=2).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in found} == brute_force(rows, 2)
+
+
 def test_repeated_rows_null_ids_and_empty_table(spark):
     schema = "doc_id long, text string"
     docs = spark.createDataFrame([(1, "a b c"), (1, "a b c"), (None, "a b c"), (2, "a b c")], schema)
