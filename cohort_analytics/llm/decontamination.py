@@ -65,11 +65,15 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, width: int = 10) -
     windows = materialize(item_windows(benchmark, width), "windows")
     anchors = materialize(anchored_windows(windows, words), "anchors")
     begin = F.col("at") - F.col("place")
-    found = (words.select("doc_id", "words", F.posexplode("words").alias("at", "found"))
-             .join(broadcast_if_small(anchors),
-                   (F.col("found") == F.col("word")) & (begin >= 0)
-                   & (begin + F.size("window") <= F.size("words"))
-                   & (F.slice("words", F.greatest(begin, F.lit(0)) + 1, F.size("window")) == F.col("window")))
+    first = F.greatest(F.col("at") - (width - 1), F.lit(0))
+    # each word carries only the words that a window around it can hold, never its whole document
+    places = (words.select("doc_id", "words", F.posexplode("words").alias("at", "found"))
+              .select("doc_id", "at", "found", first.alias("first"),
+                      F.slice("words", first + 1, 2 * width - 1).alias("around")))
+    found = (places.join(broadcast_if_small(anchors),
+                         (F.col("found") == F.col("word")) & (begin >= 0)
+                         & (F.slice("around", F.greatest(begin - F.col("first"), F.lit(0)) + 1, F.size("window"))
+                            == F.col("window")))
              .select("doc_id", F.struct(begin.alias("begin"), (begin + F.size("window")).alias("end")).alias("span"),
                      "items"))
     covered = F.aggregate(
