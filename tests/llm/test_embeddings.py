@@ -1,6 +1,7 @@
 """Links between embeddings against a comparison of all pairs."""
 
 import numpy as np
+import pyarrow as pa
 
 from cohort_analytics.llm.embeddings import similar_vectors
 
@@ -23,3 +24,14 @@ def test_links_and_recall(spark):
     assert all(found[i].kept == (found[i].component_id == i) for i in found)
     assert all(found[i].n_links == 0 and found[i].kept for i in range(len(vectors), len(rows)))
     assert similar_vectors(table.limit(0)).count() == 0
+
+
+def test_every_link_of_a_large_family_is_counted(spark):
+    rng = np.random.default_rng(4)
+    family = rng.normal(size=64) + rng.normal(size=(4_000, 64)) * 0.18
+    vectors = np.concatenate([family, rng.normal(size=(10_000, 64))])
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    true = np.concatenate([(unit[a:a + 1_000] @ unit.T >= 0.95).sum(axis=1) - 1 for a in range(0, len(unit), 1_000)])
+    table = spark.createDataFrame(pa.table({"vec_id": np.arange(len(vectors)), "embedding": list(vectors)}))
+    found = similar_vectors(table).orderBy("vec_id").toArrow()
+    assert true[:4_000].mean() > 1_000 and (found["n_links"].to_numpy() == true).all()
