@@ -23,9 +23,14 @@ def _keep_where(docs: DataFrame, inputs: list[str], judge: Callable[[DataFrame],
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without any language: null, empty, or no letter in them."""
+    """Drop documents without any known language: null, empty, no letter in them, or no n-gram of any profile.
+
+    Where no document names its language there are no profiles, and all documents with letters stay.
+    """
     profiles = learn_profiles(docs)
-    return _keep_where(docs, ["text"], lambda d: identify_language(d, profiles), F.col("lang_pred") != UNKNOWN)
+    if not profiles.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    return _keep_where(docs, ["text"], lambda d: identify_language(d, profiles), (F.col("lang_pred") != UNKNOWN) & (F.col("score") > 0))
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -33,3 +33,11 @@ def test_each_stage_takes_effect(spark, tmp_path):
     final = corpus_pipeline.run(spark, str(tmp_path))
     texts_by_id = {r.doc_id: r.text for r in docs.withColumn("text", F.sha2("text", 256)).collect()}
     assert {r.doc_id: r.decoded_sha256 for r in final.collect()} == texts_by_id
+
+
+def test_language_stage_knows_scripts_only_from_profiles(spark, tmp_path):
+    rows = [(1, "ba ke li mo", "xx"), (2, "ke li", None), (3, "\u0436\u0443\u043a \u0438 \u0434\u043e\u043c", None), (4, "12 ...", None), (5, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = lambda d: sorted(r.doc_id for r in corpus_pipeline.known_language(spark, d, str(tmp_path)).collect())
+    assert kept(docs) == [1, 2]
+    assert kept(docs.withColumn("lang", F.lit(None).cast("string"))) == [1, 2, 3]
