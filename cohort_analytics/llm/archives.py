@@ -94,23 +94,30 @@ def parse_record(data: bytes, start: int = 0) -> tuple[int, dict[str, str], byte
     return end + 4, headers, payload
 
 
-def _parse_any(data: bytes, start: int) -> tuple[int, dict[str, str], bytes] | None:
-    """As ``parse_record``, also for a gzip member that holds one record."""
+def _parse_any(data: bytes, start: int) -> tuple[int, list[tuple[dict[str, str] | None, bytes]]] | None:
+    """End and records of the valid record, or of the gzip member with valid records, that begins at ``start``.
+
+    Gaps between the records of a member have no headers.
+    """
     if not data.startswith(b"\x1f\x8b\x08", start):
-        return parse_record(data, start)
+        found = parse_record(data, start)
+        return found and (found[0], [found[1:]])
     member = zlib.decompressobj(31)
     try:
         content = member.decompress(memoryview(data)[start:])
     except zlib.error:
         return None
-    found = parse_record(content) if member.eof else None
-    if not found or found[0] != len(content):
+    records = [found[2:] for found in salvage(content)] if member.eof else []
+    if all(headers is None for headers, _ in records):
         return None
-    return len(data) - len(member.unused_data), found[1], found[2]
+    return len(data) - len(member.unused_data), records
 
 
 def salvage(data: bytes) -> Iterator[tuple[int, int, dict[str, str] | None, bytes]]:
-    """Yield (start, end, headers, payload) of each record, with headers None for a gap."""
+    """Yield (start, end, headers, payload) of each record, with headers None for a gap.
+
+    What a gzip member holds has the start and end of the member.
+    """
     at = 0
     while at < len(data):
         found, start = _parse_any(data, at), at
@@ -123,7 +130,8 @@ def salvage(data: bytes) -> Iterator[tuple[int, int, dict[str, str] | None, byte
             found = _parse_any(data, start)
         if start > at:
             yield at, start, None, b""
-        yield start, found[0], found[1], found[2]
+        for headers, payload in found[1]:
+            yield start, found[0], headers, payload
         at = found[0]
 
 

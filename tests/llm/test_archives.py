@@ -48,4 +48,9 @@ def test_damage_costs_only_the_damaged_records(spark, tmp_path):
         assert [(a, b) for a, b, h, _ in found if h is None] == [
             (starts[1], starts[2]), (starts[4], len(whole) - 9)]
         assert [(a, b) for a, b, h, _ in found if h] == [(starts[i], starts[i + 1]) for i in (0, 2, 3)]
+    one = gzip.compress(b"".join([*parts[:2], b"damaged", *parts[2:]]))  # all records in one member
+    found = list(salvage(one))
+    assert [h and h["warc-record-id"] for _, _, h, _ in found] == [
+        f"<urn:page:{i}>" if i is not None else None for i in (0, 1, None, 2, 3, 4, 5)]
+    assert {(a, b) for a, b, _, _ in found} == {(0, len(one))}
     assert [h for _, _, h, _ in salvage(b"junk")] == [None] and not list(salvage(b""))
