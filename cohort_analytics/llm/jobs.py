@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import new_run_dir
-from . import (byte_pairs, decontamination, embeddings, language, language_model, near_duplicates, quality, token_counts,
-               toxicity)
+from . import (byte_pairs, decontamination, embeddings, filter_audit, forced_cuts, language, language_model,
+               near_duplicates, quality, token_counts, toxicity, whitening)
 from .archives import read_archives, resolve_revisits, write_archives
 
 
@@ -99,3 +99,23 @@ def document_probabilities(spark: SparkSession, folder: str) -> DataFrame:
     scored = language_model.score_documents(docs, model)
     return scored.select("doc_id", (fold(7) == 2).alias("held_out"), "n_tokens", "n_known",
                          F.lit(model.tokens).cast("bigint").alias("train_tokens"), "base_score", "score")
+
+
+def audited_filters(spark: SparkSession, folder: str) -> DataFrame:
+    """What each of five document filters removes in every order of them, by source."""
+    return filter_audit.audit_filters(read(spark, folder, "documents"), read(spark, folder, "labels"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """All embeddings in the directions of their largest variance, each scaled to deviation 1."""
+    rows = whitening.whitened_components(read(spark, folder, "embeddings"))
+    return rows.withColumn("deviation", F.col("deviation").cast("bigint"))
+
+
+def document_fragments(spark: SparkSession, folder: str) -> DataFrame:
+    """Tokens of every document, encoded fragment by fragment, and proof that they decode to its text."""
+    tokenizer = forced_cuts.FragmentTokenizer(forced_cuts.default_tokenizer())
+    encoded = forced_cuts.encode_fragments(read(spark, folder, "documents"), tokenizer, keep=["doc_id"])
+    encoded = encoded.withColumns({"n_tokens": (F.octet_length("ids") / 4).cast("bigint"), "ids_sha256": F.sha2("ids", 256)})
+    decoded = forced_cuts.decode_fragments(encoded, tokenizer, keep=["doc_id", "n_tokens", "ids_sha256"])
+    return decoded.select("doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
