@@ -68,5 +68,22 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     if spark.sparkContext.getCheckpointDir():
         path = new_run_dir(spark, f"stages/{name}")
         df.write.parquet(path)
-        return spark.read.schema(df.schema).parquet(path)
+        stored = spark.read.schema(df.schema).parquet(path)
+        stored.stage_path = path
+        return stored
     return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def discard(*stages: DataFrame) -> None:
+    """Delete the tables that ``materialize`` wrote for ``stages``.
+
+    Call it once everything that reads them has been stored; a plan that still refers to them fails.
+    """
+    for stage in stages:
+        path = getattr(stage, "stage_path", None)
+        if path is None:
+            stage.unpersist()
+        else:
+            jvm = stage.sparkSession._jvm
+            where = jvm.org.apache.hadoop.fs.Path(path)
+            where.getFileSystem(stage.sparkSession._jsparkSession.sessionState().newHadoopConf()).delete(where, True)
