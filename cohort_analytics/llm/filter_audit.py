@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..sources.sinks import materialize
+from ..sources.sinks import discard, materialize
 from .term_matrix import row_totals, term_matrix
 from .text import add_from_text, text_slices
 
@@ -54,7 +54,9 @@ def failed_filters(docs: DataFrame) -> DataFrame:
     """
     docs = docs.select("doc_id", "source", F.coalesce("text", F.lit("")).alias("text"))
     measured = character_counts(docs.withColumn("text_key", F.unhex(F.sha2("text", 256))))
-    rows = materialize(row_totals(term_matrix(measured)[0]), "measured")
+    matrix, _ = term_matrix(measured)
+    rows = materialize(row_totals(matrix), "measured")
+    discard(matrix)
     # The first holder of each text is found by its own id, so a text with very many copies is no hot key.
     first = rows.where("doc_id is not null").groupBy("text_key").agg(F.min("doc_id").alias("doc_id"))
     judged = rows.join(first.withColumn("is_first", F.lit(True)), ["doc_id", "text_key"], "left")

@@ -2,9 +2,10 @@
 
 Each shard holds a run of documents: ``starts`` says where each document's entries begin,
 ``columns`` and ``counts`` hold its distinct words and how often they occur. A shard first numbers
-its own words. The distinct words of all shards then get one number each for the whole corpus, and
-these replace the shard's own. So a word crosses the network once a shard, however often it
-occurs, and no task or broadcast ever holds the whole dictionary.
+its own words. These are dealt out by a hash to the tasks that keep the dictionary, which give each
+distinct word one number for the whole corpus, and the numbers replace the shard's own. So a word
+crosses the network once a shard, however often it occurs, many words to a row, and no task or
+broadcast ever holds the whole dictionary.
 
 Words are runs of bytes other than ASCII white space, compared exactly.
 """
@@ -15,14 +16,16 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructField, StructType
+from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
-from ..sources.sinks import materialize
-from .text import SPACE, in_short_batches, list_array, text_slices, word_spans
+from ..sources.sinks import discard, materialize
+from .text import SPACE, hash_spans, in_short_batches, list_array, text_slices, word_spans
 
-SHARD_BYTES = 1 << 22
+SHARD_BYTES = 1 << 23
+TASK_WORDS = 1 << 19
 
 
 def count_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.Array]:
@@ -72,6 +75,59 @@ def local_shards(docs: DataFrame, text: str, shard_bytes: int) -> DataFrame:
     return in_short_batches(docs.select(*[F.col(f"`{c}`") for c in [*kept, text]])).mapInArrow(build, schema)
 
 
+def dealt_words(shards: DataFrame, tasks: int) -> DataFrame:
+    """(task, shard, places, words): the words of each shard in as many parts as there are tasks, by their hash."""
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for shard, words in zip(batch["shard"], batch["words"]):
+                words = words.values.cast(pa.large_string())
+                _, offsets, data = words.buffers()
+                if not len(words) or data is None:
+                    continue
+                offsets = np.frombuffer(offsets, np.int64)[words.offset:words.offset + len(words) + 1]
+                data = np.frombuffer(data, np.uint8)[offsets[0]:offsets[-1]]
+                offsets = offsets - offsets[0]
+                task = (hash_spans(data, offsets[:-1], offsets[1:]) % np.uint64(tasks)).astype(np.int64)
+                order = np.argsort(task, kind="stable")
+                used, first = np.unique(task[order], return_index=True)
+                ends = np.append(first, len(words)).astype(np.int32)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(used), pa.array([shard.as_py()] * len(used), pa.int64()),
+                     pa.ListArray.from_arrays(pa.array(ends), pa.array(order.astype(np.int32))),
+                     pa.ListArray.from_arrays(pa.array(ends), words.take(pa.array(order)).cast(pa.string()))],
+                    names=["task", "shard", "places", "words"])
+
+    return shards.select("shard", "words").mapInArrow(
+        deal, "task bigint, shard bigint, places array<int>, words array<string>")
+
+
+def numbered_words(dealt: DataFrame, tasks: int) -> DataFrame:
+    """(shard, places, columns, words): the number of each word for the whole corpus.
+
+    Rows with a shard tell which ``columns`` its ``places`` have. Rows without one list new ``words``.
+    """
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first, known = TaskContext.get().partitionId() << 33, {}
+        for batch in batches:
+            coded = batch["words"].flatten().dictionary_encode()
+            before = first + len(known)
+            numbers = np.array([known.setdefault(w, first + len(known)) for w in coded.dictionary.to_pylist()], np.int64)
+            new = numbers >= before
+            offsets = pa.array(batch["words"].offsets.to_numpy() - batch["words"].offsets[0].as_py())
+            none = pa.nulls(len(batch), pa.list_(pa.string()))
+            yield pa.RecordBatch.from_arrays(
+                [batch["shard"], batch["places"],
+                 pa.ListArray.from_arrays(offsets, pa.array(numbers[coded.indices.to_numpy()])), none], names=names)
+            yield pa.RecordBatch.from_arrays(
+                [pa.nulls(1, pa.int64()), pa.nulls(1, pa.list_(pa.int32())), list_array([numbers[new]], pa.int64()),
+                 pa.ListArray.from_arrays(pa.array([0, int(new.sum())], pa.int32()), coded.dictionary.filter(pa.array(new)))],
+                names=names)
+
+    names = ["shard", "places", "columns", "words"]
+    return (dealt.repartition(tasks, "task").select("shard", "places", "words")
+            .mapInArrow(number, "shard bigint, places array<int>, columns array<bigint>, words array<string>"))
+
+
 def term_matrix(docs: DataFrame, text: str = "text", shard_bytes: int = SHARD_BYTES) -> tuple[DataFrame, DataFrame]:
     """Return (shards, dictionary) of whole texts.
 
@@ -80,15 +136,32 @@ def term_matrix(docs: DataFrame, text: str = "text", shard_bytes: int = SHARD_BY
     ``word``. Null texts count as empty and have no entries; repeated documents are rows of their own.
     A document longer than ``shard_bytes`` is a shard by itself.
     """
-    shards = materialize(local_shards(docs, text, shard_bytes).withColumn("shard", F.expr("uuid()")), "shards")
-    words = shards.select("shard", F.posexplode("words").alias("place", "word"))
-    dictionary = materialize(
-        words.select("word").distinct().select(F.monotonically_increasing_id().alias("column"), "word"), "dictionary")
-    numbered = (words.join(dictionary, "word").groupBy("shard")
-                .agg(F.array_sort(F.collect_list(F.struct("place", "column"))).alias("global")))
-    shards = (shards.drop("words").join(numbered, "shard", "left")
-              .withColumn("columns", F.expr("transform(columns, c -> global[c].column)")))
-    return materialize(shards.select("rows", "starts", "columns", "counts"), "term_matrix"), dictionary
+    shards = materialize(local_shards(docs, text, shard_bytes).withColumn("shard", F.monotonically_increasing_id()), "shards")
+    words = shards.agg(F.sum(F.size("words"))).first()[0] or 0
+    tasks = words // TASK_WORDS + 1
+    numbered = materialize(numbered_words(dealt_words(shards, tasks), tasks), "numbered_words")
+    numbers = (numbered.where("shard is not null").groupBy("shard")
+               .agg(F.collect_list(F.struct("places", "columns")).alias("numbers")))
+
+    def renumber(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            columns = []
+            for own, numbers in zip(batch["columns"], batch["numbers"]):
+                parts = numbers.values if numbers.is_valid else None
+                size = sum(map(len, parts.field("places"))) if parts else 0
+                table = np.zeros(size, np.int64)
+                if size:
+                    table[parts.field("places").flatten().to_numpy()] = parts.field("columns").flatten().to_numpy()
+                columns.append(table[own.values.to_numpy()])
+            yield pa.RecordBatch.from_arrays([batch["rows"], batch["starts"], list_array(columns, pa.int64()), batch["counts"]],
+                                             names=schema.fieldNames())
+
+    joined = shards.join(numbers, "shard", "left").select("rows", "starts", "columns", "counts", "numbers")
+    schema = StructType([*joined.schema.fields[:2], StructField("columns", ArrayType(LongType())), joined.schema["counts"]])
+    matrix = materialize(joined.mapInArrow(renumber, schema), "term_matrix")
+    discard(shards)
+    dictionary = numbered.where("shard is null").select(F.inline(F.arrays_zip("columns", "words")).alias("column", "word"))
+    return matrix, dictionary
 
 
 def row_totals(shards: DataFrame) -> DataFrame:
