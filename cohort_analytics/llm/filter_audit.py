@@ -17,33 +17,17 @@ from __future__ import annotations
 import math
 from itertools import permutations
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..sources.sinks import discard, materialize
 from .term_matrix import row_totals, term_matrix
-from .text import add_from_text, text_slices
 
 FILTERS = "ABCDE"
 MIN_WORDS = 50
 MIN_DISTINCT = 65
 MAX_CAPITALS = 5
-SIGNS = b"#$%&*|"
-
-
-def character_counts(docs: DataFrame) -> DataFrame:
-    """Add ``n_points``, ``n_capitals`` and ``n_signs``, the characters of each kind in ``text``."""
-    def count(texts: pa.Array) -> list[pa.Array]:
-        found = []
-        for _, _, data, offsets in text_slices(texts):
-            kinds = ((data & 0xC0) != 0x80, (data >= 65) & (data <= 90), np.isin(data, list(SIGNS)))
-            totals = [np.append(0, np.cumsum(kind))[offsets] for kind in kinds]
-            found.append([np.diff(t) for t in totals])
-        return [pa.array(np.concatenate(c) if found else [], pa.int64()) for c in (zip(*found) if found else [[]] * 3)]
-
-    return add_from_text(docs, "text", count, "n_points bigint, n_capitals bigint, n_signs bigint")
+SIGNS = "[#$%&*|]"
 
 
 def failed_filters(docs: DataFrame) -> DataFrame:
@@ -52,9 +36,11 @@ def failed_filters(docs: DataFrame) -> DataFrame:
     Null texts count as empty. Rows that share a doc_id are judged on their own, and neither is a copy
     of the other. A row without doc_id is no copy, nor is another row a copy of it.
     """
-    docs = docs.select("doc_id", "source", F.coalesce("text", F.lit("")).alias("text"))
-    measured = character_counts(docs.withColumn("text_key", F.unhex(F.sha2("text", 256))))
-    matrix, _ = term_matrix(measured)
+    text = F.coalesce("text", F.lit(""))
+    capitals = F.char_length(F.regexp_replace(text, "[^A-Z]+", ""))
+    matrix, _ = term_matrix(docs.select(
+        "doc_id", "source", "text", F.unhex(F.sha2(text, 256)).alias("text_key"),
+        (100 * capitals > MAX_CAPITALS * F.char_length(text)).alias("shouts"), text.rlike(SIGNS).alias("has_signs")))
     rows = materialize(row_totals(matrix), "measured")
     discard(matrix)
     # The first holder of each text is found by its own id, so a text with very many copies is no hot key.
@@ -62,8 +48,7 @@ def failed_filters(docs: DataFrame) -> DataFrame:
     judged = rows.join(first.withColumn("is_first", F.lit(True)), ["doc_id", "text_key"], "left")
     fails = [F.col("n_words") < MIN_WORDS,
              100 * F.col("n_distinct") < MIN_DISTINCT * F.col("n_words"),
-             100 * F.col("n_capitals") > MAX_CAPITALS * F.col("n_points"),
-             F.col("n_signs") > 0,
+             F.col("shouts"), F.col("has_signs"),
              F.col("doc_id").isNotNull() & F.col("is_first").isNull()]
     return judged.select("doc_id", "source", sum((f.cast("int") * (1 << i) for i, f in enumerate(fails)), F.lit(0)).alias("failed"))
 

@@ -24,7 +24,7 @@ from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 from ..sources.sinks import discard, materialize
 from .text import SPACE, hash_spans, in_short_batches, list_array, text_slices, word_spans
 
-SHARD_BYTES = 1 << 23
+SHARD_BYTES = 1 << 22
 TASK_WORDS = 1 << 19
 
 
@@ -76,29 +76,38 @@ def local_shards(docs: DataFrame, text: str, shard_bytes: int) -> DataFrame:
 
 
 def dealt_words(shards: DataFrame, tasks: int) -> DataFrame:
-    """(task, shard, places, words): the words of each shard in as many parts as there are tasks, by their hash."""
+    """(task, shard, places, letters, lengths): the words of each shard, dealt out to tasks by their hash.
+
+    ``letters`` holds the UTF-8 bytes of all words of a row, one after another.
+    """
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for shard, words in zip(batch["shard"], batch["words"]):
                 words = words.values.cast(pa.large_string())
-                _, offsets, data = words.buffers()
-                if not len(words) or data is None:
+                if not len(words):
                     continue
-                offsets = np.frombuffer(offsets, np.int64)[words.offset:words.offset + len(words) + 1]
-                data = np.frombuffer(data, np.uint8)[offsets[0]:offsets[-1]]
-                offsets = offsets - offsets[0]
+                data, offsets = letters_of(words)
                 task = (hash_spans(data, offsets[:-1], offsets[1:]) % np.uint64(tasks)).astype(np.int64)
                 order = np.argsort(task, kind="stable")
+                data, offsets = letters_of(words.take(pa.array(order)))
                 used, first = np.unique(task[order], return_index=True)
                 ends = np.append(first, len(words)).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(used), pa.array([shard.as_py()] * len(used), pa.int64()),
                      pa.ListArray.from_arrays(pa.array(ends), pa.array(order.astype(np.int32))),
-                     pa.ListArray.from_arrays(pa.array(ends), words.take(pa.array(order)).cast(pa.string()))],
-                    names=["task", "shard", "places", "words"])
+                     pa.array([data[offsets[a]:offsets[b]].tobytes() for a, b in zip(ends[:-1], ends[1:])]),
+                     pa.ListArray.from_arrays(pa.array(ends), pa.array(np.diff(offsets).astype(np.int32)))],
+                    names=["task", "shard", "places", "letters", "lengths"])
 
     return shards.select("shard", "words").mapInArrow(
-        deal, "task bigint, shard bigint, places array<int>, words array<string>")
+        deal, "task bigint, shard bigint, places array<int>, letters binary, lengths array<int>")
+
+
+def letters_of(words: pa.LargeStringArray) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of a text column, which has no nulls, and where each text starts in them."""
+    _, offsets, data = words.buffers()
+    offsets = np.frombuffer(offsets, np.int64)[words.offset:words.offset + len(words) + 1]
+    return np.frombuffer(data, np.uint8)[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
 def numbered_words(dealt: DataFrame, tasks: int) -> DataFrame:
@@ -106,25 +115,29 @@ def numbered_words(dealt: DataFrame, tasks: int) -> DataFrame:
 
     Rows with a shard tell which ``columns`` its ``places`` have. Rows without one list new ``words``.
     """
+    bits = max(12, tasks.bit_length())
+
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first, known = TaskContext.get().partitionId() << 33, {}
+        own, known = TaskContext.get().partitionId(), {}
         for batch in batches:
-            coded = batch["words"].flatten().dictionary_encode()
-            before = first + len(known)
-            numbers = np.array([known.setdefault(w, first + len(known)) for w in coded.dictionary.to_pylist()], np.int64)
+            bounds = np.append(0, np.cumsum(batch["lengths"].flatten().to_numpy(), dtype=np.int64))
+            coded = pa.Array.from_buffers(pa.large_string(), len(bounds) - 1,
+                                          [None, pa.py_buffer(bounds), pa.py_buffer(b"".join(batch["letters"].to_pylist()))])
+            coded, before = coded.dictionary_encode(), len(known)
+            numbers = np.array([known.setdefault(w, len(known)) for w in coded.dictionary.to_pylist()], np.int64)
             new = numbers >= before
-            offsets = pa.array(batch["words"].offsets.to_numpy() - batch["words"].offsets[0].as_py())
-            none = pa.nulls(len(batch), pa.list_(pa.string()))
+            numbers = numbers << bits | own
+            offsets = pa.array(batch["places"].offsets.to_numpy() - batch["places"].offsets[0].as_py())
             yield pa.RecordBatch.from_arrays(
-                [batch["shard"], batch["places"],
-                 pa.ListArray.from_arrays(offsets, pa.array(numbers[coded.indices.to_numpy()])), none], names=names)
+                [batch["shard"], batch["places"], pa.ListArray.from_arrays(offsets, pa.array(numbers[coded.indices.to_numpy()])),
+                 pa.nulls(len(batch), pa.list_(pa.string()))], names=names)
             yield pa.RecordBatch.from_arrays(
                 [pa.nulls(1, pa.int64()), pa.nulls(1, pa.list_(pa.int32())), list_array([numbers[new]], pa.int64()),
-                 pa.ListArray.from_arrays(pa.array([0, int(new.sum())], pa.int32()), coded.dictionary.filter(pa.array(new)))],
-                names=names)
+                 pa.ListArray.from_arrays(pa.array([0, int(new.sum())], pa.int32()),
+                                          coded.dictionary.filter(pa.array(new)).cast(pa.string()))], names=names)
 
     names = ["shard", "places", "columns", "words"]
-    return (dealt.repartition(tasks, "task").select("shard", "places", "words")
+    return (dealt.repartition(tasks, "task").select("shard", "places", "letters", "lengths")
             .mapInArrow(number, "shard bigint, places array<int>, columns array<bigint>, words array<string>"))
 
 
