@@ -20,7 +20,7 @@ from itertools import permutations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..sources.sinks import discard, materialize
+from ..sources.sinks import materialize
 from .term_matrix import row_totals, term_matrix
 
 FILTERS = "ABCDE"
@@ -38,11 +38,10 @@ def failed_filters(docs: DataFrame) -> DataFrame:
     """
     text = F.coalesce("text", F.lit(""))
     capitals = F.char_length(F.regexp_replace(text, "[^A-Z]+", ""))
-    matrix, _ = term_matrix(docs.select(
+    matrix = term_matrix(docs.select(
         "doc_id", "source", "text", F.unhex(F.sha2(text, 256)).alias("text_key"),
         (100 * capitals > MAX_CAPITALS * F.char_length(text)).alias("shouts"), text.rlike(SIGNS).alias("has_signs")))
-    rows = materialize(row_totals(matrix), "measured")
-    discard(matrix)
+    rows = materialize(row_totals(matrix.shards), "measured")
     # The first holder of each text is found by its own id, so a text with very many copies is no hot key.
     first = rows.where("doc_id is not null").groupBy("text_key").agg(F.min("doc_id").alias("doc_id"))
     judged = rows.join(first.withColumn("is_first", F.lit(True)), ["doc_id", "text_key"], "left")

@@ -3,8 +3,8 @@
 Each shard holds a run of documents: ``starts`` says where each document's entries begin,
 ``columns`` and ``counts`` hold its distinct words and how often they occur. A shard first numbers
 its own words. These are dealt out by a hash to the tasks that keep the dictionary, which give each
-distinct word one number for the whole corpus, and the numbers replace the shard's own. So a word
-crosses the network once a shard, however often it occurs, many words to a row, and no task or
+distinct word one number for the whole corpus. So a word crosses the network once a shard, however
+often it occurs, many words to a row; the entries themselves stay where they are, and no task or
 broadcast ever holds the whole dictionary.
 
 Words are runs of bytes other than ASCII white space, compared exactly.
@@ -13,6 +13,7 @@ Words are runs of bytes other than ASCII white space, compared exactly.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
-from ..sources.sinks import discard, materialize
+from ..sources.sinks import materialize
 from .text import SPACE, hash_spans, in_short_batches, list_array, text_slices, word_spans
 
 SHARD_BYTES = 1 << 22
@@ -141,40 +142,54 @@ def numbered_words(dealt: DataFrame, tasks: int) -> DataFrame:
             .mapInArrow(number, "shard bigint, places array<int>, columns array<bigint>, words array<string>"))
 
 
-def term_matrix(docs: DataFrame, text: str = "text", shard_bytes: int = SHARD_BYTES) -> tuple[DataFrame, DataFrame]:
-    """Return (shards, dictionary) of whole texts.
+@dataclass
+class TermMatrix:
+    """A stored matrix.
 
-    Shards hold ``rows`` (the other columns of ``docs``, one struct a document), ``starts`` (one more
-    than rows), ``columns`` (dictionary numbers) and ``counts``. The dictionary holds ``column`` and
-    ``word``. Null texts count as empty and have no entries; repeated documents are rows of their own.
-    A document longer than ``shard_bytes`` is a shard by itself.
+    ``shards`` holds ``shard``, ``rows`` (the other columns of the documents, one struct each), ``starts`` (one
+    more than rows), ``columns`` and ``counts``. ``columns`` are places among the shard's words, for which
+    ``numbers`` (shard, places, columns) has the numbers of the ``dictionary`` (column, word).
+    """
+
+    shards: DataFrame
+    numbers: DataFrame
+    dictionary: DataFrame
+
+    def with_dictionary_numbers(self) -> DataFrame:
+        """The shards with ``columns`` in numbers of the dictionary, for work that compares words across shards."""
+        parts = self.numbers.groupBy("shard").agg(F.collect_list(F.struct("places", "columns")).alias("numbers"))
+        joined = self.shards.join(parts, "shard", "left").select("rows", "starts", "columns", "counts", "numbers")
+        schema = StructType([*joined.schema.fields[:2], StructField("columns", ArrayType(LongType())), joined.schema["counts"]])
+
+        def renumber(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                columns = []
+                for own, numbers in zip(batch["columns"], batch["numbers"]):
+                    own = own.values.to_numpy()
+                    table = np.zeros(own.max(initial=-1) + 1, np.int64)
+                    if len(own):
+                        parts = numbers.values
+                        table[parts.field("places").flatten().to_numpy()] = parts.field("columns").flatten().to_numpy()
+                    columns.append(table[own])
+                yield pa.RecordBatch.from_arrays(
+                    [batch["rows"], batch["starts"], list_array(columns, pa.int64()), batch["counts"]], names=schema.fieldNames())
+
+        return joined.mapInArrow(renumber, schema)
+
+
+def term_matrix(docs: DataFrame, text: str = "text", shard_bytes: int = SHARD_BYTES) -> TermMatrix:
+    """Store the matrix of whole texts.
+
+    Null texts count as empty and have no entries; repeated documents are rows of their own. A document longer
+    than ``shard_bytes`` is a shard by itself.
     """
     shards = materialize(local_shards(docs, text, shard_bytes).withColumn("shard", F.monotonically_increasing_id()), "shards")
     words = shards.agg(F.sum(F.size("words"))).first()[0] or 0
     tasks = words // TASK_WORDS + 1
     numbered = materialize(numbered_words(dealt_words(shards, tasks), tasks), "numbered_words")
-    numbers = (numbered.where("shard is not null").groupBy("shard")
-               .agg(F.collect_list(F.struct("places", "columns")).alias("numbers")))
-
-    def renumber(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            columns = []
-            for own, numbers in zip(batch["columns"], batch["numbers"]):
-                parts = numbers.values if numbers.is_valid else None
-                size = sum(map(len, parts.field("places"))) if parts else 0
-                table = np.zeros(size, np.int64)
-                if size:
-                    table[parts.field("places").flatten().to_numpy()] = parts.field("columns").flatten().to_numpy()
-                columns.append(table[own.values.to_numpy()])
-            yield pa.RecordBatch.from_arrays([batch["rows"], batch["starts"], list_array(columns, pa.int64()), batch["counts"]],
-                                             names=schema.fieldNames())
-
-    joined = shards.join(numbers, "shard", "left").select("rows", "starts", "columns", "counts", "numbers")
-    schema = StructType([*joined.schema.fields[:2], StructField("columns", ArrayType(LongType())), joined.schema["counts"]])
-    matrix = materialize(joined.mapInArrow(renumber, schema), "term_matrix")
-    discard(shards)
-    dictionary = numbered.where("shard is null").select(F.inline(F.arrays_zip("columns", "words")).alias("column", "word"))
-    return matrix, dictionary
+    return TermMatrix(
+        shards.drop("words"), numbered.where("shard is not null").drop("words"),
+        numbered.where("shard is null").select(F.inline(F.arrays_zip("columns", "words")).alias("column", "word")))
 
 
 def row_totals(shards: DataFrame) -> DataFrame:

@@ -77,16 +77,16 @@ def test_odd_tables(spark):
 def test_matrix_holds_every_word_once(spark):
     rows = documents()
     docs = spark.createDataFrame(rows, SCHEMA).repartition(5)
-    shards, dictionary = term_matrix(docs, shard_bytes=3000)
-    words = {r.column: r.word for r in dictionary.collect()}
+    matrix = term_matrix(docs, shard_bytes=3000)
+    words = {r.column: r.word for r in matrix.dictionary.collect()}
     assert len(words) == len(set(words.values()))
     seen = 0
-    for shard in shards.collect():
+    for shard in matrix.with_dictionary_numbers().collect():
         for i, row in enumerate(shard.rows):
             a, b = shard.starts[i:i + 2]
             entries = {words[c]: n for c, n in zip(shard.columns[a:b], shard.counts[a:b])}
             assert entries == Counter(WORDS.findall(rows[row.doc_id - 1][1] or ""))
             seen += 1
     assert seen == len(rows)
-    totals = {r.doc_id: (r.n_words, r.n_distinct) for r in row_totals(shards).collect()}
+    totals = {r.doc_id: (r.n_words, r.n_distinct) for r in row_totals(matrix.shards).collect()}
     assert totals[157] == (20_000, 20_000)
