@@ -19,27 +19,34 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+Shape = Callable[[DataFrame], DataFrame]
+
+
+def _writer(spark: SparkSession, feed_dir: str, schema: T.StructType, state_dir: str,
+            handler: Callable[[DataFrame, int], None], keyed: Shape | None):
+    """A writer of the feed's rows, or of the keyed state that ``keyed`` aggregates them
+    into; Spark keeps that state and hands over only the keys that a batch touched."""
+    stream = spark.readStream.schema(schema).parquet(feed_dir)
+    writer = stream.writeStream if keyed is None else keyed(stream).writeStream.outputMode("update")
+    return writer.foreachBatch(handler).option("checkpointLocation", f"{state_dir}/_checkpoint")
+
+
 def run_available(spark: SparkSession, feed_dir: str, schema: T.StructType, state_dir: str,
-                  handler: Callable[[DataFrame, int], None]) -> None:
+                  handler: Callable[[DataFrame, int], None], keyed: Shape | None = None) -> None:
     """Process every file now in ``feed_dir`` with ``handler`` and stop.
 
     Restart-safe: the checkpoint under ``state_dir`` remembers which files are
     done, so a later run picks up only new files.
     """
-    stream = spark.readStream.schema(schema).parquet(feed_dir)
-    query = (stream.writeStream.foreachBatch(handler)
-             .option("checkpointLocation", f"{state_dir}/_checkpoint")
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
+    (_writer(spark, feed_dir, schema, state_dir, handler, keyed)
+     .trigger(availableNow=True).start().awaitTermination())
 
 
 def start_continuous(spark: SparkSession, feed_dir: str, schema: T.StructType, state_dir: str,
-                     handler: Callable[[DataFrame, int], None],
-                     every: str = "1 minute") -> StreamingQuery:
+                     handler: Callable[[DataFrame, int], None], every: str = "1 minute",
+                     keyed: Shape | None = None) -> StreamingQuery:
     """Keep processing new files every ``every``; returns the running query."""
-    stream = spark.readStream.schema(schema).parquet(feed_dir)
-    return (stream.writeStream.foreachBatch(handler)
-            .option("checkpointLocation", f"{state_dir}/_checkpoint")
+    return (_writer(spark, feed_dir, schema, state_dir, handler, keyed)
             .trigger(processingTime=every).start())
 
 
