@@ -94,6 +94,65 @@ def reprice_structures(requests: DataFrame, structures: DataFrame,
                     .otherwise(F.lit(0)).cast("bigint").alias("accounts_repriced"))
 
 
+PRICE_KEY = ["class_id", "academic_year", "term"]
+
+
+def edit_fee_structures(requests: DataFrame, structures: DataFrame, classes: DataFrame,
+                        accounts: DataFrame) -> DataFrame:
+    """Judge edits (fee_structure_id, class_id, academic_year, term, expected_amount), one per price.
+
+    All are judged against the prices before the run, so two prices cannot swap keys. 'unknown' (no such price),
+    'bad_amount' (<= 0), 'archived', 'unknown_class', 'taken' (another price holds the asked class, year and term,
+    or the valid request of a price with a smaller id asks for it too), else 'edited'.
+
+    Shows the asked values of edited prices and the stored ones of others; bills_repriced counts the bills that take
+    the new amount.
+    """
+    asked = requests.select("fee_structure_id", *[F.col(c).alias(f"_{c}") for c in (*PRICE_KEY, "expected_amount")])
+    stored = structures.withColumnRenamed("id", "_id")
+    known = classes.select(F.col("id").alias("_known")).distinct()
+    # A key has one holder; the first and last id tell whether that is another price.
+    holders = structures.groupBy(*[F.col(c).alias(f"_h_{c}") for c in PRICE_KEY]).agg(
+        F.min("id").alias("_low"), F.max("id").alias("_high"))
+    j = (asked.join(stored, asked["fee_structure_id"] == stored["_id"], "left")
+         .join(known, F.col("_class_id") == F.col("_known"), "left")
+         .join(holders, [F.col(f"_{c}") == F.col(f"_h_{c}") for c in PRICE_KEY], "left"))
+    held = (F.col("_low") != F.col("fee_structure_id")) | (F.col("_high") != F.col("fee_structure_id"))
+    j = j.withColumn("_early", F.when(F.col("_id").isNull(), "unknown")
+                     .when(F.coalesce(F.col("_expected_amount") <= 0, F.lit(True)), "bad_amount")
+                     .when(F.coalesce("archived", F.lit(False)), "archived")
+                     .when(F.col("_known").isNull(), "unknown_class")
+                     .when(F.coalesce(held, F.lit(False)), "taken"))
+    first = j.where(F.col("_early").isNull()).groupBy(*[F.col(f"_{c}").alias(f"_f_{c}") for c in PRICE_KEY]).agg(
+        F.min("fee_structure_id").alias("_first"))
+    j = j.join(first, [F.col(f"_{c}").eqNullSafe(F.col(f"_f_{c}")) for c in PRICE_KEY], "left")
+    outcome = F.coalesce("_early", F.when(F.col("_first") != F.col("fee_structure_id"), "taken"), F.lit("edited"))
+    j = j.withColumn("outcome", outcome)
+    bills = accounts.groupBy(F.col("fee_structure_id").alias("_billed")).agg(F.count("*").alias("_bills"))
+    edited = F.col("outcome") == "edited"
+    return j.join(bills, F.col("fee_structure_id") == F.col("_billed"), "left").select(
+        "fee_structure_id", "outcome",
+        *[F.when(edited, F.col(f"_{c}")).otherwise(F.col(c)).cast(structures.schema[c].dataType).alias(c)
+          for c in (*PRICE_KEY, "expected_amount")],
+        F.when(edited, F.coalesce("_bills", F.lit(0))).otherwise(F.lit(0)).cast("bigint").alias("bills_repriced"))
+
+
+def apply_edits(structures: DataFrame, judged: DataFrame, as_of) -> DataFrame:
+    """The price list after the edits."""
+    new = judged.where(F.col("outcome") == "edited").select(
+        F.col("fee_structure_id").alias("_e"), *[F.col(c).alias(f"_{c}") for c in (*PRICE_KEY, "expected_amount")])
+    j, hit = structures.join(new, structures["id"] == new["_e"], "left"), F.col("_e").isNotNull()
+    repl = {c: F.when(hit, F.col(f"_{c}")).otherwise(F.col(c)) for c in (*PRICE_KEY, "expected_amount")}
+    repl["updated_at"] = F.when(hit, instant(as_of)).otherwise(F.col("updated_at"))
+    return j.select(*[repl[c].alias(c) if c in repl else F.col(c) for c in structures.columns])
+
+
+def edited_prices(judged: DataFrame) -> DataFrame:
+    """Edits as price changes, for ``apply_prices``."""
+    return judged.select("fee_structure_id", F.when(F.col("outcome") == "edited", "repriced").alias("outcome"),
+                         F.col("expected_amount").alias("new_price"))
+
+
 def apply_prices(df: DataFrame, judged: DataFrame, key: str, as_of) -> DataFrame:
     """``df`` (structures keyed by id, or bills keyed by fee_structure_id) with
     expected_amount set to the new price of repriced structures."""

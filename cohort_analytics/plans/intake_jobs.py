@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.sequence import append_ids
-from ..operators import billing, intake, quality
+from ..operators import billing, intake, merge, quality
 from ..session import new_run_dir
 from ..sources.sinks import publish_snapshot
 from .context import School
@@ -61,6 +61,15 @@ def update_students(spark: SparkSession, base: str, as_of: str) -> DataFrame:
     return judged.select("request_id", "student_id", "outcome", "is_final")
 
 
+def import_students(spark: SparkSession, base: str, export: DataFrame, actor: int,
+                    as_of: str) -> DataFrame:
+    """Merge an older student export into the students table and publish it."""
+    students = School(spark, base).students
+    merged = _outcomes(spark, "import_students", merge.import_students(export, students, actor, as_of))
+    publish_snapshot(spark, new_run_dir(spark, "import_students"), {"students": merged.select(*students.columns)})
+    return merged
+
+
 def load_classes(spark: SparkSession, base: str, requests: DataFrame, as_of: str) -> DataFrame:
     """Judge class requests and publish the ladder with created classes appended."""
     s = School(spark, base)
@@ -130,6 +139,20 @@ def reprice_structures(spark: SparkSession, base: str, requests: DataFrame,
     return judged
 
 
+def edit_fee_structures(spark: SparkSession, base: str, requests: DataFrame,
+                        as_of: str) -> DataFrame:
+    """Change class, year, term and amount of prices; their bills take the new amount."""
+    s = School(spark, base)
+    judged = _outcomes(spark, "edit_fee_structures", billing.edit_fee_structures(
+        requests, s.structures, s.classes, s.accounts))
+    publish_snapshot(spark, new_run_dir(spark, "edit_fee_structures"), {
+        "fee_structures": billing.apply_edits(s.structures, judged, as_of),
+        "fee_accounts": billing.apply_prices(s.accounts, billing.edited_prices(judged),
+                                             "fee_structure_id", as_of),
+    })
+    return judged
+
+
 def retire_structures(spark: SparkSession, base: str, requests: DataFrame,
                       as_of: str) -> DataFrame:
     """Archive prices with payments; delete the rest with their bills."""

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import lifecycle, quality
+from ..operators import deletion, lifecycle, quality
 from ..session import new_run_dir
 from ..sources.sinks import publish_snapshot
 from .context import School
@@ -127,3 +127,13 @@ def recent_promotions(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
     log = lifecycle.promotion_log(lifecycle.promotion_history(s.transitions), s.transitions,
                                   s.students, s.profiles)
     return lifecycle.recent_promotions(log, k)
+
+
+def delete_rows(spark: SparkSession, tables: dict[str, DataFrame],
+                requests: dict[str, DataFrame]) -> DataFrame:
+    """Delete rows by id with everything that depends on them; publish all tables together.
+
+    ``tables`` should hold every table that refers to a requested one (``deletion.REFERENCES``).
+    """
+    summary, kept = deletion.delete_rows(tables, requests)
+    return publish_snapshot(spark, new_run_dir(spark, "delete_rows"), {**kept, "summary": summary})["summary"]

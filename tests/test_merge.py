@@ -35,7 +35,29 @@ def test_upsert_overwrites_named_columns_and_keeps_id(spark):
                                  "request_id long")
     out = {r.name: (r.id, r.capacity) for r in
            merge.upsert(classes, rows, ["name"], ["capacity"]).collect()}
-    assert out == {"Year One": (100, 40), "Year Two": (None, 40)}
+    assert out == {"Year One": (100, 40), "Year Two": (101, 40)}
+
+
+def test_import_students_twice_inserts_nobody_again(spark):
+    students = table(spark, "students", [
+        {"id": 1, "full_name": "Ada Example", "admission_number": "ADM-001", "class_id": 5, "status": "graduated",
+         "parent_contact": "x", "gender": "female"},
+        {"id": 2, "full_name": "Bo Example", "admission_number": "ADM-002", "status": "active"}])
+    # made-up export rows: two for one number, one new, one without a number
+    export = spark.createDataFrame(
+        [("Ada E", "ADM-001", 7, None, 1), ("Ada Ex", "ADM-001", None, None, 2), ("Cy", "OLD-9", 7, "y", 3),
+         ("Di", None, 7, "y", 4)],
+        "full_name string, admission_number string, class_id long, parent_contact string, export_row long")
+    first = merge.import_students(export, students, 1, "2027-01-01 00:00:00")
+    rows = {r.admission_number: r for r in first.collect()}
+    assert {k: (r.outcome, r.existing_id, r.id) for k, r in rows.items()} == {
+        "ADM-001": ("updated", 1, 1), "ADM-002": ("kept", 2, 2), "OLD-9": ("inserted", None, 3)}
+    ada, new = rows["ADM-001"], rows["OLD-9"]
+    assert (ada.full_name, ada.class_id, ada.parent_contact, ada.status, ada.gender, ada.created_by) == (
+        "Ada Ex", None, None, "graduated", "female", None)
+    assert (new.status, new.created_by, new.gender, new.class_id) == ("active", 1, None, 7)
+    again = merge.import_students(export, first.drop("outcome", "existing_id"), 1, "2027-01-02 00:00:00")
+    assert {r.outcome for r in again.collect()} == {"updated", "kept"}
 
 
 def test_stamp_rows_only_touches_columns_a_table_has(spark):
