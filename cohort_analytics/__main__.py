@@ -12,11 +12,11 @@ import argparse
 import inspect
 
 from .plans import (academic_jobs, access_jobs, change_jobs, intake_jobs, ledger_jobs,
-                    lifecycle_jobs, quality_jobs, roster_jobs)
+                    lifecycle_jobs, nightly_jobs, quality_jobs, roster_jobs)
 from .session import build_session
 
 MODULES = (ledger_jobs, academic_jobs, roster_jobs, access_jobs, quality_jobs, lifecycle_jobs,
-           change_jobs, intake_jobs)
+           change_jobs, intake_jobs, nightly_jobs)
 
 
 def jobs() -> dict:
@@ -41,6 +41,8 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--actor", type=int, default=None)
     parser.add_argument("--query", default=None, help="search text for search jobs")
     parser.add_argument("--cutoff", default=None, help="snapshot time for audit diffs")
+    parser.add_argument("--target", default=None, help="folder of a job's named runs")
+    parser.add_argument("--run", default=None, help="name of the run, e.g. 2027-01-01")
     args = parser.parse_args(argv)
 
     table = jobs()
@@ -55,13 +57,13 @@ def main(argv: list[str] | None = None) -> None:
         spark.sparkContext.setCheckpointDir(args.checkpoint_dir)
     kwargs = {}
     params = inspect.signature(fn).parameters
-    if "requests" in params or "ids" in params or "student_ids" in params:
-        key = next(p for p in ("requests", "ids", "student_ids") if p in params)
-        kwargs[key] = spark.read.parquet(args.requests)
+    for key in ("requests", "ids", "student_ids", "export"):
+        if key in params:
+            kwargs[key] = spark.read.parquet(args.requests)
     if "dest" in params:
         kwargs["dest"] = f"{args.out.rstrip('/')}_json"
     for name, value in (("as_of", args.as_of), ("actor", args.actor), ("query", args.query),
-                        ("cutoff", args.cutoff)):
+                        ("cutoff", args.cutoff), ("target", args.target), ("run", args.run)):
         if name in params and value is not None:
             kwargs[name] = value
     result = fn(spark, args.tables, **kwargs)

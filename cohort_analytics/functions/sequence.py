@@ -89,3 +89,24 @@ def grouped_ordinal(df: DataFrame, group: list[str], order: list[Column], name:
     return (joined.withColumn(name, F.col("_off") + F.col("_local") - F.col("_first") + F.lit(1))
             .drop(*[f"_g_{g}" for g in group], "_mid", "_local", "_n", "_first", "_off")
             .drop(offsets["_part"]).drop(tagged["_part"]))
+
+
+def with_neighbour(df: DataFrame, group: list[str], order: list[str], values: list[str], name: str,
+                   following: bool = False) -> DataFrame:
+    """Add a struct ``name`` with the ``values`` of the previous (or following) row of the same group.
+
+    It is NULL for the first (or last) row. Like ``grouped_ordinal`` this never gathers a group: rows are
+    range-partitioned on (group, order), neighbours are found within each partition, and a row at its edge takes
+    the edge of the next partition, of which there is one row per partition.
+    """
+    keys = [F.col(c) for c in (*group, *order)]
+    tagged = df.repartitionByRange(*keys).sortWithinPartitions(*keys).withColumn("_mid", F.monotonically_increasing_id())
+    tagged = materialize(tagged.withColumn("_part", F.shiftright("_mid", _LOCAL_BITS)), "neighbours")
+    row = F.struct(F.struct(*group).alias("group"), F.struct(*values).alias("values"))
+    step, edge = (F.lead, F.min_by) if following else (F.lag, F.max_by)
+    edges = tagged.groupBy("_part").agg(edge(row, "_mid").alias("_row")).select(
+        "_part", step("_row").over(Window.orderBy("_part")).alias("_edge"))
+    near = F.coalesce(step(row).over(Window.partitionBy("_part").orderBy("_mid")), F.col("_edge"))
+    return (tagged.join(F.broadcast(edges), "_part").withColumn("_near", near)
+            .withColumn(name, F.when(F.col("_near.group").eqNullSafe(F.struct(*group)), F.col("_near.values")))
+            .drop("_part", "_mid", "_edge", "_near"))

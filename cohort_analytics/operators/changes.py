@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..sources.schemas import STUDENT_ROW
+from ..functions.sequence import with_neighbour
 from ..functions.times import instant, utc_text
+from ..sources.schemas import STUDENT_ROW
 
 ROW_FIELDS = [f.name for f in STUDENT_ROW.fields]
 
@@ -57,6 +58,25 @@ def apply_student_changes(changes: DataFrame) -> DataFrame:
     return snapshot_from_state(latest_state(distinct_changes(changes)))
 
 
+def student_history(changes: DataFrame) -> DataFrame:
+    """Periods in which a student kept the same class and status, by event time.
+
+    Of a student's changes at one instant the last (by change_id) counts. A DELETE ends the period that is open;
+    valid_to is NULL while a period is open. A student with very many changes is never gathered in one task.
+    """
+    state = F.struct("change_id", (F.col("op") != "DELETE").alias("live"), F.col("after.class_id").alias("class_id"),
+                     F.col("after.status").alias("status"))
+    last = (distinct_changes(changes).groupBy("student_id", "changed_at").agg(F.max(state).alias("_s"))
+            .select("student_id", "changed_at", "_s.live", "_s.class_id", "_s.status"))
+    seen = with_neighbour(last, ["student_id"], ["changed_at"], ["live", "class_id", "status"], "before")
+    was_live = F.coalesce(F.col("before.live"), F.lit(False))
+    same = F.col("before").eqNullSafe(F.struct("live", "class_id", "status"))
+    turns = seen.where(F.when(F.col("live"), ~was_live | ~same).otherwise(was_live)).drop("before")
+    ends = with_neighbour(turns, ["student_id"], ["changed_at"], ["changed_at"], "next", following=True)
+    return ends.where("live").select("student_id", F.col("changed_at").alias("valid_from"),
+                                     F.col("next.changed_at").alias("valid_to"), "class_id", "status")
+
+
 def _row_struct(prefix: str) -> F.Column:
     return F.struct(*[F.col(f"{prefix}.{f}").alias(f) for f in ROW_FIELDS])
 
@@ -192,3 +212,17 @@ SELECT change_id, 'students' AS table_name, student_id AS record_id, op AS actio
        changed_at, before, after
 FROM (""" + DISTINCT_CHANGES_SQL + """)
 """
+
+STUDENT_HISTORY_SQL = """
+WITH c AS (""" + DISTINCT_CHANGES_SQL + """),
+l AS (SELECT DISTINCT ON (student_id, changed_at) student_id, changed_at, op, after.class_id AS class_id,
+             after.status AS status
+      FROM c ORDER BY student_id, changed_at, change_id DESC),
+p AS (SELECT *, row_number() OVER w AS n, lag(op) OVER w AS old_op, lag(class_id) OVER w AS old_class,
+             lag(status) OVER w AS old_status
+      FROM l WINDOW w AS (PARTITION BY student_id ORDER BY changed_at)),
+t AS (SELECT * FROM p WHERE CASE WHEN op = 'DELETE' THEN n > 1 AND old_op <> 'DELETE'
+        ELSE n = 1 OR old_op = 'DELETE' OR (class_id, status) IS DISTINCT FROM (old_class, old_status) END),
+e AS (SELECT *, lead(changed_at) OVER (PARTITION BY student_id ORDER BY changed_at) AS valid_to FROM t)
+SELECT student_id, changed_at AS valid_from, valid_to, class_id, status FROM e WHERE op <> 'DELETE'
+"""

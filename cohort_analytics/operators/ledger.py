@@ -8,7 +8,7 @@ bursary bill costs one pre-aggregated row per task instead of a fan-out.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.money import balance_status, currency_text, total, zero_total
@@ -252,6 +252,49 @@ def statement_export(positions: DataFrame, students: DataFrame, classes: DataFra
                     .alias("amount_text")))
 
 
+def month_end_reconciliation(judged: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Per month of entry (UTC): payment submissions by outcome, bills created, and what is owed carried forward.
+
+    ``judged`` has one row per payment id with its outcome. A month without payments and bills has no row.
+    The running balance orders one row per month, so its single task stays as small as the calendar.
+    """
+    month = F.trunc("created_at", "month").alias("month")
+    accepted = F.col("outcome") == payments.ACCEPTED
+    paid = judged.groupBy(month).agg(
+        F.count("*").alias("submitted_count"), F.sum("amount").alias("submitted_amount"),
+        F.count_if(accepted).alias("accepted_count"), F.sum(F.when(accepted, F.col("amount"))).alias("accepted_amount"))
+    billed = accounts.groupBy(month).agg(F.sum("expected_amount").alias("billed_amount"))
+    rows = paid.join(billed, "month", "full_outer").fillna(0, ["submitted_count", "accepted_count"])
+    money = {c: total(F.coalesce(c, F.lit(0))) for c in ("submitted_amount", "accepted_amount", "billed_amount")}
+    rows = rows.withColumns(money)
+    moved = F.col("billed_amount") - F.col("accepted_amount")
+    rows = rows.withColumn("closing_balance", total(F.sum(moved).over(Window.orderBy("month"))))
+    return rows.select(
+        "month", "submitted_count", "submitted_amount", "accepted_count", "accepted_amount",
+        (F.col("submitted_count") - F.col("accepted_count")).alias("rejected_count"),
+        total(F.col("submitted_amount") - F.col("accepted_amount")).alias("rejected_amount"),
+        "billed_amount", total(F.col("closing_balance") - moved).alias("opening_balance"), "closing_balance")
+
+
+def student_positions(snapshot: DataFrame, accounts: DataFrame, new_bills: DataFrame, structures: DataFrame,
+                      totals: DataFrame) -> DataFrame:
+    """Fee position of every student of the change feed's snapshot or with a bill whose price exists.
+
+    ``new_bills`` are bills that ``accounts`` lacks; they count among all bills and on their own.
+    """
+    bills = (accounts.select("id", "student_id", "fee_structure_id", "expected_amount", F.lit(0).alias("new"))
+             .unionByName(new_bills.select("id", "student_id", "fee_structure_id", "expected_amount", F.lit(1).alias("new")))
+             .join(structures.select(F.col("id").alias("fee_structure_id")), "fee_structure_id", "left_semi"))
+    sums = (bills.join(totals, bills["id"] == totals["account_id"], "left").groupBy("student_id")
+            .agg(F.count("*").alias("bill_count"), F.sum("new").alias("new_bill_count"),
+                 F.sum("expected_amount").alias("expected"), F.sum("paid_sum").alias("paid")))
+    rows = snapshot.select("student_id", "full_name", "class_id", "status").join(sums, "student_id", "full_outer")
+    expected, paid = (total(F.coalesce(c, F.lit(0))) for c in ("expected", "paid"))
+    return rows.select("student_id", "full_name", "class_id", "status",
+                       *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("bill_count", "new_bill_count")],
+                       expected.alias("expected"), paid.alias("paid"), total(expected - paid).alias("balance"))
+
+
 # Cross-check SQL (DuckDB dialect): join bills to accepted payments, then group.
 # ``BALANCES_CTE`` adds ``ab``: one row per bill whose structure exists.
 BALANCES_CTE = payments.JUDGED_PAYMENTS_CTE + """,
@@ -419,3 +462,19 @@ SELECT CAST(row_number() OVER (ORDER BY created_at DESC, id DESC) AS INTEGER) AS
 FROM (""" + FEE_PAYMENT_HISTORY_SQL + """) h
 ORDER BY created_at DESC, id DESC LIMIT 20
 """
+
+MONTH_END_RECONCILIATION_SQL = payments.JUDGED_PAYMENTS_CTE + """,
+p AS (SELECT date_trunc('month', created_at)::DATE AS month, count(*) AS n, sum(amount) AS amount,
+             count(*) FILTER (outcome = 'accepted') AS accepted_n, sum(amount) FILTER (outcome = 'accepted') AS accepted
+      FROM judged GROUP BY 1),
+b AS (SELECT date_trunc('month', created_at)::DATE AS month, sum(coalesce(expected_amount, 0)) AS billed
+      FROM fee_accounts GROUP BY 1),
+m AS (SELECT month, coalesce(n, 0) AS n, coalesce(amount, 0) AS amount, coalesce(accepted_n, 0) AS accepted_n,
+             coalesce(accepted, 0) AS accepted, coalesce(billed, 0) AS billed FROM p FULL JOIN b USING (month))
+SELECT month, n AS submitted_count, amount::DECIMAL(18,2) AS submitted_amount, accepted_n AS accepted_count,
+       accepted::DECIMAL(18,2) AS accepted_amount, n - accepted_n AS rejected_count,
+       (amount - accepted)::DECIMAL(18,2) AS rejected_amount, billed::DECIMAL(18,2) AS billed_amount,
+       coalesce((SELECT sum(e.billed - e.accepted) FROM m e WHERE e.month < m.month), 0)::DECIMAL(18,2) AS opening_balance,
+       (SELECT sum(e.billed - e.accepted) FROM m e WHERE e.month <= m.month)::DECIMAL(18,2) AS closing_balance
+FROM m
+"""

@@ -48,3 +48,8 @@ def provision_on_change(spark: SparkSession, base: str, as_of: str) -> DataFrame
     publish_snapshot(spark, new_run_dir(spark, "provision_on_change"), {
         "fee_accounts": t.accounts.unionByName(quality.new_bills(owed, t.accounts, as_of))})
     return owed.select("student_id", "fee_structure_id", "expected_amount", "first_change_id")
+
+
+def student_history(spark: SparkSession, base: str) -> DataFrame:
+    """Who was in which class with which status, and when."""
+    return changes.student_history(SchoolTables(spark, base).changes)

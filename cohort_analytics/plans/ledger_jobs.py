@@ -119,3 +119,9 @@ def recent_payment_entries(spark: SparkSession, base: str, k: int = 20) -> DataF
     return (rank_small(hist.orderBy(*order).limit(k), order, "rank")
             .select("rank", "id", "student_id", "amount", "receipt_number", "payment_date",
                     "created_at", "class_name"))
+
+
+def month_end_reconciliation(spark: SparkSession, base: str) -> DataFrame:
+    """Every payment submission accounted for by month of entry, and what is owed carried forward."""
+    school = School(spark, base)
+    return ledger.month_end_reconciliation(school.judged_payments, school.accounts)

@@ -48,7 +48,7 @@ def search_readable_students(spark: SparkSession, base: str, user_id: int, query
     readable = access.scope_students(school.students, school.profiles, school.assignments, user_id)
     found = roster.search_students(roster.class_roster(readable, school.classes), query, class_id,
                                    status, role="TEACHER")
-    return found.select("id", "full_name", "admission_number", "class_name", "status")
+    return found.select("id", "full_name", "admission_number", "class_id", "class_name", "status")
 
 
 def _names(spark: SparkSession, base: str, query: str | None, class_id, status,

@@ -12,12 +12,13 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..sources.tables import read_or_empty as read_or_empty
+
 
 Shape = Callable[[DataFrame], DataFrame]
 
@@ -54,14 +55,6 @@ def bucket_of(key: Column, buckets: int) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
 
 
-def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """A state table, or an empty one with ``schema`` before the first batch."""
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
-
-
 def write_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
     """Overwrite only the partitions present in ``df``."""
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
