@@ -47,6 +47,24 @@ def bill_prices(accounts: DataFrame, structures: DataFrame) -> DataFrame:
             .drop("_sid"))
 
 
+def _ruled(payments: DataFrame, accounts: DataFrame, structures: DataFrame,
+           columns: tuple[str, ...]) -> DataFrame:
+    """One row per distinct payment id with ``_early``, the first rule it breaks by itself (NULL: none)."""
+    subs = (payments.select(*columns)
+            .dropDuplicates(["id"])
+            .withColumn("receipt_number", trim_ws("receipt_number")))
+    bills = bill_prices(accounts, structures).drop("fee_structure_id")
+    joined = subs.join(bills, subs["student_fee_account_id"] == bills["bill_id"], "left")
+    amount_missing = F.col("bill_amount").isNull() | (F.col("bill_amount") == 0)
+    price_missing = F.col("price").isNull() | (F.col("price") == 0)
+    early = (F.when(F.col("bill_id").isNull(), F.lit("unknown_account"))
+             .when(F.col("amount") <= 0, F.lit("bad_amount"))
+             .when(F.col("payment_date").isNull(), F.lit("missing_date"))
+             .when(F.col("receipt_number") == "", F.lit("empty_receipt"))
+             .when(amount_missing & price_missing, F.lit("zero_price")))
+    return joined.withColumn("_early", early)
+
+
 def judge_payments(payments: DataFrame, accounts: DataFrame, structures: DataFrame,
                    prior_receipts: DataFrame | None = None) -> DataFrame:
     """One row per distinct payment id with its outcome.
@@ -64,19 +82,7 @@ def judge_payments(payments: DataFrame, accounts: DataFrame, structures: DataFra
     ``prior_receipts`` (column ``receipt_number``) holds receipts already taken
     by earlier submissions, for a feed judged in arrival-ordered pieces.
     """
-    subs = (payments.select(*PAYMENT_COLUMNS)
-            .dropDuplicates(["id"])
-            .withColumn("receipt_number", trim_ws("receipt_number")))
-    bills = bill_prices(accounts, structures).drop("fee_structure_id")
-    joined = subs.join(bills, subs["student_fee_account_id"] == bills["bill_id"], "left")
-    amount_missing = F.col("bill_amount").isNull() | (F.col("bill_amount") == 0)
-    price_missing = F.col("price").isNull() | (F.col("price") == 0)
-    early = (F.when(F.col("bill_id").isNull(), F.lit("unknown_account"))
-             .when(F.col("amount") <= 0, F.lit("bad_amount"))
-             .when(F.col("payment_date").isNull(), F.lit("missing_date"))
-             .when(F.col("receipt_number") == "", F.lit("empty_receipt"))
-             .when(amount_missing & price_missing, F.lit("zero_price")))
-    judged = joined.withColumn("_early", early)
+    judged = _ruled(payments, accounts, structures, PAYMENT_COLUMNS)
     if prior_receipts is not None:
         taken = prior_receipts.select(F.col("receipt_number").alias("_taken")).distinct()
         judged = (judged.join(taken, judged["receipt_number"] == taken["_taken"], "left")
@@ -101,6 +107,23 @@ def judge_payments(payments: DataFrame, accounts: DataFrame, structures: DataFra
     return ranked.select(*cols).unionByName(rejected.select(*cols))
 
 
+_RULE_COLUMNS = ("id", "student_fee_account_id", "amount", "receipt_number", "payment_date", "created_at")
+
+
+def accept_payments(payments: DataFrame, accounts: DataFrame, structures: DataFrame,
+                    columns: tuple[str, ...] = PAYMENT_COLUMNS) -> DataFrame:
+    """The ledger alone: ``columns`` of the submissions that ``judge_payments`` accepts.
+
+    Each receipt's first submission that passes every other rule is an accepted one, so one aggregate finds them:
+    nothing is stored or joined back, and only the columns asked for are read and shuffled.
+    """
+    needed = tuple(dict.fromkeys((*_RULE_COLUMNS, *columns)))
+    valid = _ruled(payments, accounts, structures, needed).where(F.col("_early").isNull())
+    rest = [c for c in columns if c not in ("created_at", "id", "receipt_number")]
+    first = valid.groupBy("receipt_number").agg(F.min(F.struct("created_at", "id", *rest)).alias("_p"))
+    return first.select(*["receipt_number" if c == "receipt_number" else F.col(f"_p.{c}").alias(c) for c in columns])
+
+
 def accepted_payments(judged: DataFrame) -> DataFrame:
     """The ledger: accepted submissions, one row per payment id."""
     return judged.where(F.col("outcome") == ACCEPTED).select(*PAYMENT_COLUMNS)

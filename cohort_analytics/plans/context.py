@@ -7,6 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import ledger, payments
+from ..sources.sinks import materialize
 from ..sources.tables import SchoolTables
 
 
@@ -22,12 +23,18 @@ class School(SchoolTables):
 
     @cached_property
     def ledger(self) -> DataFrame:
-        """Accepted payments, one row per id."""
-        return payments.accepted_payments(self.judged_payments)
+        """Accepted payments, one row per id, for plans that read them once."""
+        return payments.accept_payments(self.payments, self.accounts, self.structures)
+
+    @cached_property
+    def stored_ledger(self) -> DataFrame:
+        """Accepted payments as a stored table, for jobs that read them several times."""
+        return materialize(self.ledger, "ledger")
 
     @cached_property
     def payment_totals(self) -> DataFrame:
-        return payments.payment_totals(self.ledger)
+        return payments.payment_totals(payments.accept_payments(
+            self.payments, self.accounts, self.structures, ("student_fee_account_id", "amount")))
 
     @cached_property
     def positions(self) -> DataFrame:

@@ -169,14 +169,14 @@ def amend_payments(spark: SparkSession, base: str, requests: DataFrame, actor,
                    as_of: str) -> DataFrame:
     """Amend accepted payments; publish the ledger and one audit row per amendment."""
     s = School(spark, base)
-    judged = _outcomes(spark, "amend_payments", billing.amend_payments(requests, s.ledger))
-    new_ledger = billing.apply_amendments(s.ledger, judged, as_of)
+    judged = _outcomes(spark, "amend_payments", billing.amend_payments(requests, s.stored_ledger))
+    new_ledger = billing.apply_amendments(s.stored_ledger, judged, as_of)
     amended_ids = judged.where(F.col("outcome") == "amended").select(
         F.col("payment_id").alias("id"))
     publish_snapshot(spark, new_run_dir(spark, "amend_payments"), {
         "fee_payments": new_ledger,
         "audit_logs": billing.payment_audit_rows(
-            s.ledger.join(amended_ids, "id", "left_semi"),
+            s.stored_ledger.join(amended_ids, "id", "left_semi"),
             new_ledger.join(amended_ids, "id", "left_semi"), "UPDATE", actor, as_of),
     })
     return judged
@@ -186,11 +186,11 @@ def void_payments(spark: SparkSession, base: str, requests: DataFrame, actor,
                   as_of: str) -> DataFrame:
     """Void accepted payments; publish the ledger without them and audit rows."""
     s = School(spark, base)
-    judged = _outcomes(spark, "void_payments", billing.void_payments(requests, s.ledger))
+    judged = _outcomes(spark, "void_payments", billing.void_payments(requests, s.stored_ledger))
     voided = judged.where(F.col("outcome") == "voided").select(F.col("payment_id").alias("id"))
     publish_snapshot(spark, new_run_dir(spark, "void_payments"), {
-        "fee_payments": s.ledger.join(voided, "id", "left_anti"),
-        "audit_logs": billing.payment_audit_rows(s.ledger.join(voided, "id", "left_semi"), None,
+        "fee_payments": s.stored_ledger.join(voided, "id", "left_anti"),
+        "audit_logs": billing.payment_audit_rows(s.stored_ledger.join(voided, "id", "left_semi"), None,
                                                  "DELETE", actor, as_of),
     })
     return judged

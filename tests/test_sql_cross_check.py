@@ -12,7 +12,8 @@ from cohort_analytics.functions.text import clean_search_text
 from cohort_analytics.operators import (academics, access, changes, ledger, lifecycle, payments,
                                         quality, roster)
 from cohort_analytics.plans import (academic_jobs, access_jobs, change_jobs, ledger_jobs,
-                                    lifecycle_jobs, quality_jobs, roster_jobs)
+                                    lifecycle_jobs, nightly_jobs, quality_jobs, roster_jobs)
+from cohort_analytics.session import new_run_dir
 
 from sqlcheck import assert_same
 
@@ -86,6 +87,10 @@ CASES = {
                       changes.AUDIT_CHANGES_SQL),
     "provision_on_change": (lambda s, b: change_jobs.provision_on_change(s, b, AS_OF),
                             changes.PROVISION_ON_CHANGE_SQL),
+    "student_history": (change_jobs.student_history, changes.STUDENT_HISTORY_SQL),
+    "month_end_reconciliation": (ledger_jobs.month_end_reconciliation, ledger.MONTH_END_RECONCILIATION_SQL),
+    "nightly_refresh": (lambda s, b: nightly_jobs.nightly_refresh(s, b, new_run_dir(s, "nightly"), "1", AS_OF),
+                        nightly_jobs.NIGHTLY_REFRESH_SQL),
     "search_students": (lambda s, b: roster_jobs.search_students(s, b, " ar_e "),
                         roster.search_sql(clean_search_text(" ar_e "),
                                           "id, full_name, admission_number, class_name, status,"
