@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from .text import add_from_text
 
 SPACE = "▁"
+KNOWN_WORDS = 1 << 20  # a task that has met more starts its list anew
 
 
 def default_pieces() -> str:
@@ -40,13 +41,19 @@ def read_pieces(path: str) -> dict[str, float]:
     return {model.id_to_piece(i): -math.log(n) - total for n, i in enumerate(order, 1)}
 
 
-def count_pieces(words: list[str], pieces: dict[str, float]) -> list[int]:
+def piece_endings(pieces: dict[str, float]) -> dict[str, float | None]:
+    """Every text that some piece ends with; its score if it is a piece itself, else None."""
+    endings = {piece[i:]: None for piece in pieces for i in range(1, len(piece))}
+    return endings | pieces
+
+
+def count_pieces(words: list[str], pieces: dict[str, float], endings: dict[str, float | None] | None = None) -> list[int]:
     """Number of tokens of each of the distinct ``words``, which must be sorted.
 
     A character that no piece covers counts as its UTF-8 bytes, each less likely than any
     piece. Of equally likely splits the one with fewer tokens counts.
     """
-    longest = max(map(len, pieces), default=1)
+    endings = piece_endings(pieces) if endings is None else endings
     byte = min(pieces.values(), default=0.0) - 10
     best: list[tuple[float, int]] = [(0.0, 0)]  # score and minus the tokens of each prefix of the path
     before, counts = "", []
@@ -57,8 +64,10 @@ def count_pieces(words: list[str], pieces: dict[str, float]) -> list[int]:
             score, tokens = best[end - 1]
             size = len(word[end - 1].encode())
             top = (score + size * byte, tokens - size)
-            for start in range(max(0, end - longest), end):
-                own = pieces.get(word[start:end])
+            for start in range(end - 1, -1, -1):
+                own = endings.get(word[start:end], False)
+                if own is False:  # no piece ends like this, so no longer one does
+                    break
                 if own is not None:
                     score, tokens = best[start]
                     if (score + own, tokens - 1) > top:
@@ -73,15 +82,20 @@ def count_tokens(docs: DataFrame, pieces: dict[str, float], keep: list[str] | No
     """Add ``n_words`` and ``n_tokens`` of each whole ``text`` to ``docs``.
 
     Words are separated by white space and carry a leading space mark. Null, empty and blank
-    texts have neither words nor tokens.
+    texts have neither words nor tokens. A task scores each distinct word once.
     """
+    endings, known = piece_endings(pieces), {}
+
     def count(texts: pa.Array) -> list[pa.Array]:
         words = pc.utf8_split_whitespace(pc.fill_null(texts, ""))
         coded = words.flatten().dictionary_encode()
         distinct = coded.dictionary.to_pylist()
-        order = sorted(range(len(distinct)), key=distinct.__getitem__)
-        sizes = np.zeros(len(distinct), np.int64)
-        sizes[order] = count_pieces([SPACE + distinct[i] if distinct[i] else "" for i in order], pieces)
+        new = sorted({w for w in distinct if w not in known})
+        if len(known) > KNOWN_WORDS:
+            known.clear()
+            new = sorted(set(distinct))
+        known.update(zip(new, count_pieces([SPACE + w if w else "" for w in new], pieces, endings)))
+        sizes = np.array([known[w] for w in distinct], np.int64)
         real = np.array([bool(w) for w in distinct], np.int64)
         codes, ends = coded.indices.to_numpy(), words.offsets.to_numpy() - words.offsets[0].as_py()
         totals = [np.append(0, np.cumsum(table[codes])) for table in (real, sizes)]

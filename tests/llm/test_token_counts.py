@@ -36,3 +36,12 @@ def test_counts_equal_full_search(spark):
 def test_real_vocabulary():
     pieces = read_pieces(default_pieces())
     assert len(pieces) > 30_000 and all(score < 0 for score in pieces.values())
+
+
+def test_words_met_in_an_earlier_batch_and_a_certain_piece(spark):
+    assert count_pieces(["aa", "ab"], {"a": 0.0}) == [2, 2]
+    docs = spark.createDataFrame([(i, f"same word{i % 7} again") for i in range(1500)], "doc_id long, text string").coalesce(1)
+    pieces = read_pieces(default_pieces())
+    rows = count_tokens(docs, pieces).collect()
+    for r in rows:
+        assert r.n_tokens == sum(count_pieces(["▁" + w for w in [word]], pieces)[0] for word in r.text.split())
