@@ -120,6 +120,56 @@ def teacher_visible_students(profiles: DataFrame, assignments: DataFrame,
     return by_owner.unionByName(by_teacher)
 
 
+def read_grants(profiles: DataFrame, assignments: DataFrame) -> DataFrame:
+    """Who may read which students: one row per active owner (class_id NULL: all of them) and one per active
+    teacher and assigned class. It grows with the staff, not with the students; apply it with ``readable_by``."""
+    owners = active_profiles(profiles).where(F.col("role") == "OWNER").select(F.col("id").alias("user_id"))
+    return (owners.select("user_id", F.lit("OWNER").alias("role"), F.lit(None).cast("bigint").alias("class_id"))
+            .unionByName(_teacher_pairs(profiles, assignments).select("user_id", F.lit("TEACHER").alias("role"), "class_id")))
+
+
+def readable_by(students: DataFrame, grants: DataFrame, user_id: int) -> DataFrame:
+    """The students that one user's grants open."""
+    mine = grants.where(F.col("user_id") == F.lit(user_id))
+    everything = mine.where(F.col("role") == "OWNER").select(F.count("*") > 0).scalar()
+    assigned = students.join(mine.where(F.col("role") == "TEACHER").select("class_id"), "class_id", "left_semi")
+    return students.where(everything).unionByName(assigned.select(*students.columns).where(~everything))
+
+
+def access_review(tables: dict[str, DataFrame], grants: DataFrame) -> DataFrame:
+    """For every staff profile and table: the scope of its read grant and how many rows (distinct ids) that opens.
+
+    Scopes are 'all', 'own' (the teacher's own rows), 'assigned' (rows of students in assigned classes) and
+    'none'. Students and marks are counted once per class before they meet the teachers of that class.
+    """
+    profiles, students = tables["staff_profiles"], tables["students"]
+    count = F.count_distinct("id").alias("n")
+    totals, in_class = None, None
+    for name, df in tables.items():
+        part = df.agg(F.lit(name).alias("table_name"), count)
+        totals = part if totals is None else totals.unionByName(part)
+    homes = students.select(F.col("id").alias("student_id"), "class_id")
+    for name, df in (("students", students), ("marks", tables["marks"].join(homes, "student_id"))):
+        part = df.groupBy("class_id").agg(count).withColumn("table_name", F.lit(name))
+        in_class = part if in_class is None else in_class.unionByName(part)
+    assigned = (grants.where(F.col("role") == "TEACHER").join(in_class, "class_id")
+                .groupBy("user_id", "table_name").agg(F.sum("n").alias("assigned")))
+    own = (tables["class_assignments"].groupBy(F.col("teacher_id").alias("user_id")).agg(F.count_distinct("id").alias("own"))
+           .withColumn("table_name", F.lit("class_assignments")))
+    scopes = {"class": "assigned", "student": "assigned"}
+    reads = F.array(*[F.struct(F.lit(t).alias("table_name"), F.lit(scopes.get(TEACHER_READS[t], TEACHER_READS[t])).alias("teacher"))
+                      for t in tables])
+    active, role = F.coalesce("is_active", F.lit(True)), F.col("role")
+    rows = profiles.select(F.col("id").alias("user_id"), "role", "is_active", F.inline(reads))
+    rows = (rows.join(totals, "table_name").join(assigned, ["user_id", "table_name"], "left")
+            .join(own, ["user_id", "table_name"], "left"))
+    scope = (F.when(active & (role == "OWNER"), "all").when(active & (role == "TEACHER"), F.col("teacher")).otherwise("none"))
+    opened = (F.when(scope == "all", F.col("n")).when(scope == "assigned", F.col("assigned"))
+              .when(scope == "own", F.when(F.col("table_name") == "staff_profiles", F.lit(1)).otherwise(F.col("own"))))
+    return rows.select("user_id", "table_name", scope.alias("scope"),
+                       F.coalesce(opened, F.lit(0)).cast("bigint").alias("readable_rows"))
+
+
 def scope_students(df: DataFrame, profiles: DataFrame, assignments: DataFrame,
                    user_id: int, class_key: str = "class_id") -> DataFrame:
     """Rows of ``df`` (keyed by a student's class) that one user may read.
@@ -534,3 +584,29 @@ SELECT pairs.user_id, pairs.class_id,
        ov.name, ov.level_order, ov.student_count, ov.teacher_count
 FROM pairs JOIN ov ON ov.id = pairs.class_id
 """
+
+ACCESS_REVIEW_SQL = """
+WITH t AS (
+  SELECT 'classes' AS name, 'all' AS scope, count(DISTINCT id) AS n FROM classes
+  UNION ALL SELECT 'subjects', 'all', count(DISTINCT id) FROM subjects
+  UNION ALL SELECT 'staff_profiles', 'own', count(DISTINCT id) FROM staff_profiles
+  UNION ALL SELECT 'class_assignments', 'own', count(DISTINCT id) FROM class_assignments
+  UNION ALL SELECT 'students', 'assigned', count(DISTINCT id) FROM students
+  UNION ALL SELECT 'marks', 'assigned', count(DISTINCT id) FROM marks
+  UNION ALL SELECT 'fee_structures', 'none', count(DISTINCT id) FROM fee_structures
+  UNION ALL SELECT 'fee_accounts', 'none', count(DISTINCT id) FROM fee_accounts
+  UNION ALL SELECT 'fee_payments', 'none', count(DISTINCT id) FROM fee_payments
+),
+r AS (SELECT p.id AS user_id, t.name, t.n,
+        CASE WHEN p.is_active IS FALSE OR p.role NOT IN ('OWNER', 'TEACHER') THEN 'none'
+             WHEN p.role = 'OWNER' THEN 'all' ELSE t.scope END AS scope
+      FROM staff_profiles p, t)
+SELECT user_id, name AS table_name, scope, CASE
+  WHEN scope = 'all' THEN n WHEN scope = 'none' THEN 0 WHEN name = 'staff_profiles' THEN 1
+  WHEN name = 'class_assignments' THEN (SELECT count(DISTINCT a.id) FROM class_assignments a WHERE a.teacher_id = r.user_id)
+  WHEN name = 'students' THEN (SELECT count(DISTINCT s.id) FROM students s JOIN class_assignments a ON a.class_id = s.class_id
+                               WHERE a.teacher_id = r.user_id)
+  ELSE (SELECT count(DISTINCT m.id) FROM marks m JOIN students s ON s.id = m.student_id
+        JOIN class_assignments a ON a.class_id = s.class_id WHERE a.teacher_id = r.user_id) END AS readable_rows
+FROM r
+"""

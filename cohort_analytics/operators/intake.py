@@ -14,7 +14,7 @@ from ..functions.text import blank_to_null, trim_ws
 from ..sources.sinks import materialize
 from .access import active_profiles
 from .changes import distinct_changes
-from ..functions.times import instant, utc_date
+from ..functions.times import instant, utc_date, utc_text
 
 
 def admission_number(n: Column) -> Column:
@@ -236,16 +236,36 @@ def upsert_marks(requests: DataFrame, marks: DataFrame, students: DataFrame,
                     "actor_id", outcome.alias("outcome"))
 
 
+def winning_marks(judged: DataFrame) -> DataFrame:
+    """The accepted request that counts for each mark: of several the one with the greatest mark_id."""
+    accepted = judged.where(F.col("outcome").isin("updated", "inserted"))
+    last = accepted.groupBy("student_id", "subject_id", "term").agg(F.max("mark_id").alias("mark_id"))
+    return (accepted.join(last, ["student_id", "subject_id", "term", "mark_id"], "left_semi")
+            .dropDuplicates(["student_id", "subject_id", "term"]))
+
+
+def mark_audit_rows(marks: DataFrame, judged: DataFrame, as_of) -> DataFrame:
+    """One audit row per changed mark, with its values before (NULL for a new mark) and after as JSON."""
+    key, values = ["student_id", "subject_id", "term"], ["score", "max_score", "updated_by"]
+    keep = {"ignoreNullFields": "false"}
+    old = marks.dropDuplicates(key).select(
+        *key, F.col("id").alias("_old_id"), F.to_json(F.struct(*key, *values), keep).alias("before_data"))
+    new = winning_marks(judged).withColumn("updated_by", F.col("actor_id"))
+    return new.join(old, key, "left").select(
+        F.xxhash64(F.lit("marks"), *key, F.lit(utc_text(as_of))).alias("id"), F.lit("marks").alias("table_name"),
+        F.coalesce("_old_id", "mark_id").alias("record_id"),
+        F.when(F.col("_old_id").isNull(), "INSERT").otherwise("UPDATE").alias("action"),
+        F.col("actor_id").alias("changed_by"), "before_data",
+        F.to_json(F.struct(*key, *values), keep).alias("after_data"), instant(as_of).alias("created_at"))
+
+
 def apply_marks(marks: DataFrame, judged: DataFrame, as_of) -> DataFrame:
     """Marks with updates applied and inserts appended (one row per student,
     subject and term); updated_by and updated_at stamped. Of several requests
     for one mark the greatest mark_id wins."""
     ts = instant(as_of)
-    last = (judged.where(F.col("outcome").isin("updated", "inserted"))
-            .groupBy("student_id", "subject_id", "term").agg(F.max("mark_id").alias("mark_id")))
-    judged = judged.join(last, ["student_id", "subject_id", "term", "mark_id"], "left_semi")
+    judged = winning_marks(judged)
     upd = (judged.where(F.col("outcome") == "updated")
-           .dropDuplicates(["student_id", "subject_id", "term"])
            .select(F.col("student_id").alias("_s"), F.col("subject_id").alias("_j"),
                    F.col("term").alias("_t"), F.col("score").alias("_score"),
                    F.col("max_score").alias("_max"), F.col("actor_id").alias("_by")))
@@ -258,7 +278,6 @@ def apply_marks(marks: DataFrame, judged: DataFrame, as_of) -> DataFrame:
             "updated_at": F.when(hit, ts).otherwise(F.col("updated_at"))}
     updated = j.select(*[repl[c].alias(c) if c in repl else F.col(c) for c in marks.columns])
     ins = (judged.where(F.col("outcome") == "inserted")
-           .dropDuplicates(["student_id", "subject_id", "term"])
            .select("student_id", "subject_id", "term", "score", "max_score",
                    F.col("actor_id").alias("updated_by"), ts.alias("created_at"),
                    ts.alias("updated_at")))

@@ -10,7 +10,7 @@ from ..operators import billing, intake, merge, quality
 from ..session import new_run_dir
 from ..sources.sinks import publish_snapshot
 from .context import School
-from ..functions.times import instant, utc_text
+from ..functions.times import instant
 
 
 def _outcomes(spark: SparkSession, job: str, df: DataFrame) -> DataFrame:
@@ -92,17 +92,7 @@ def upsert_marks(spark: SparkSession, base: str, requests: DataFrame, as_of: str
     judged = _outcomes(spark, "upsert_marks", intake.upsert_marks(
         requests, s.marks, s.students, s.profiles, s.assignments))
     new_marks = intake.apply_marks(s.marks, judged, as_of)
-    changed = judged.where(F.col("outcome").isin("updated", "inserted"))
-    audit = changed.select(
-        F.xxhash64(F.lit("marks"), "student_id", "subject_id", "term",
-                   F.lit(utc_text(as_of))).alias("id"),
-        F.lit("marks").alias("table_name"), F.col("mark_id").alias("record_id"),
-        F.when(F.col("outcome") == "updated", F.lit("UPDATE")).otherwise(F.lit("INSERT"))
-        .alias("action"), F.col("actor_id").alias("changed_by"),
-        F.lit(None).cast("string").alias("before_data"),
-        F.to_json(F.struct("student_id", "subject_id", "term", "score", "max_score"),
-                  {"ignoreNullFields": "false"}).alias("after_data"),
-        instant(as_of).alias("created_at"))
+    audit = intake.mark_audit_rows(s.marks, judged, as_of)
     publish_snapshot(spark, new_run_dir(spark, "upsert_marks"), {
         "marks": new_marks, "audit_logs": audit})
     return judged.select("mark_id", "student_id", "subject_id", "term", "score", "outcome")

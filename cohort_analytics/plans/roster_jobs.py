@@ -45,7 +45,8 @@ def search_readable_students(spark: SparkSession, base: str, user_id: int, query
     students match unless a status is given.
     """
     school = School(spark, base)
-    readable = access.scope_students(school.students, school.profiles, school.assignments, user_id)
+    grants = access.read_grants(school.profiles, school.assignments)
+    readable = access.readable_by(school.students, grants, user_id)
     found = roster.search_students(roster.class_roster(readable, school.classes), query, class_id,
                                    status, role="TEACHER")
     return found.select("id", "full_name", "admission_number", "class_id", "class_name", "status")

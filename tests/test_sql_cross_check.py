@@ -54,6 +54,7 @@ CASES = {
                         access.DERIVE_PROFILES_SQL),
     "teacher_visible_students": (access_jobs.teacher_visible_students,
                                  access.TEACHER_VISIBLE_STUDENTS_SQL),
+    "access_review": (access_jobs.access_review, access.ACCESS_REVIEW_SQL),
     "authorize_changes": (access_jobs.authorize_changes, access.AUTHORIZE_CHANGES_SQL),
     "teacher_dashboard": (access_jobs.teacher_dashboard, access.TEACHER_DASHBOARD_SQL),
     "staff_directory": (access_jobs.staff_directory, access.STAFF_DIRECTORY_SQL),
