@@ -2,7 +2,7 @@
 
 import random
 
-from cohort_analytics.llm.token_counts import SPACE, count_tokens, default_pieces, read_pieces
+from cohort_analytics.llm.token_counts import SPACE, count_pieces, count_tokens, default_pieces, read_pieces
 
 
 def best(word, pieces):
