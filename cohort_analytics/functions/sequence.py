@@ -110,3 +110,20 @@ def with_neighbour(df: DataFrame, group: list[str], order: list[str], values: li
     return (tagged.join(F.broadcast(edges), "_part").withColumn("_near", near)
             .withColumn(name, F.when(F.col("_near.group").eqNullSafe(F.struct(*group)), F.col("_near.values")))
             .drop("_part", "_mid", "_edge", "_near"))
+
+
+def running_total(df: DataFrame, group: list[str], order: list[str], value: str, name: str) -> DataFrame:
+    """Add ``name``, the sum of ``value`` over the group's rows up to and including this one.
+
+    As in ``grouped_ordinal`` no group is gathered: sums run within range partitions, and a group that spans several
+    of them starts each from its sums in the earlier ones.
+    """
+    keys = [F.col(c) for c in (*group, *order)]
+    tagged = df.repartitionByRange(*keys).sortWithinPartitions(*keys).withColumn("_mid", F.monotonically_increasing_id())
+    tagged = materialize(tagged.withColumn("_part", F.shiftright("_mid", _LOCAL_BITS)), "running")
+    parts = tagged.groupBy("_part", *group).agg(F.sum(value).alias("_sum"))
+    before = Window.partitionBy(*group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = parts.select("_part", *group, F.sum("_sum").over(before).alias("_before")).where(F.col("_before").isNotNull())
+    own = F.sum(value).over(Window.partitionBy("_part", *group).orderBy("_mid").rowsBetween(Window.unboundedPreceding, 0))
+    return (tagged.withColumn("_own", own).join(parts, ["_part", *group], "left")
+            .withColumn(name, F.col("_own") + F.coalesce("_before", F.lit(0))).drop("_part", "_mid", "_own", "_before"))

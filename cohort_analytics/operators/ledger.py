@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.money import balance_status, currency_text, total, zero_total
-from ..functions.sequence import grouped_ordinal
+from ..functions.sequence import grouped_ordinal, running_total
+from ..functions.text import trim_ws
+from ..functions.times import utc_date
 from . import payments
 from ..sources.schemas import MONEY
 
@@ -295,6 +297,41 @@ def student_positions(snapshot: DataFrame, accounts: DataFrame, new_bills: DataF
                        expected.alias("expected"), paid.alias("paid"), total(expected - paid).alias("balance"))
 
 
+def daily_takings(ledger: DataFrame) -> DataFrame:
+    """Accepted payments per day of entry (UTC), cashier and method.
+
+    Methods compare without case and with any white space as one underscore; blank ones are NULL. NULL cashiers and
+    NULL methods are groups of their own.
+    """
+    method = F.lower(F.regexp_replace(trim_ws("payment_method"), r"[\s\p{Z}]+", "_"))
+    return ledger.groupBy(F.to_date("created_at").alias("day"), "recorded_by",
+                          F.nullif(method, F.lit("")).alias("payment_method")).agg(
+        F.count("*").alias("payment_count"), total(F.sum("amount")).alias("amount"))
+
+
+def bill_settlement(accounts: DataFrame, structures: DataFrame, ledger: DataFrame, as_of) -> DataFrame:
+    """When each bill with a price was paid off, by which payment, and how many days it was open.
+
+    Payments count by payment date, then id. The first with which their running total reaches the bill's amount settles
+    it; a bill of 0 or less was settled when it was created. days_open runs to ``as_of`` while a bill is unsettled.
+    The pooled bursary bill holds a large share of all payments, so totals run across partitions.
+    """
+    bills = accounts.join(structures.select(F.col("id").alias("fee_structure_id")), "fee_structure_id", "left_semi").select(
+        F.col("id").alias("account_id"), "student_id", "created_at", F.coalesce("expected_amount", F.lit(0)).alias("due"))
+    paid = ledger.select(F.col("student_fee_account_id").alias("account_id"), "payment_date", "id", "amount")
+    running = running_total(paid, ["account_id"], ["payment_date", "id"], "amount", "so_far")
+    reached = F.when(F.col("so_far") >= F.col("due"), F.struct("payment_date", "id"))
+    # Only the first payment that reaches the amount matters, so payments meet the small side of their bill.
+    settled = (running.join(bills.select("account_id", "due"), "account_id").groupBy("account_id")
+               .agg(F.min(reached).alias("_by"), F.sum("amount").alias("_paid")))
+    j = bills.join(settled, "account_id", "left")
+    free = F.col("due") <= 0
+    at = F.when(free, F.col("created_at")).otherwise(F.col("_by.payment_date"))
+    return j.select("account_id", "student_id", total(F.col("due") - F.coalesce("_paid", F.lit(0))).alias("balance"),
+                    at.alias("settled_at"), F.when(~free, F.col("_by.id")).alias("settling_payment_id"),
+                    F.date_diff(F.coalesce(F.to_date(at), utc_date(as_of)), F.to_date("created_at")).alias("days_open"))
+
+
 # Cross-check SQL (DuckDB dialect): join bills to accepted payments, then group.
 # ``BALANCES_CTE`` adds ``ab``: one row per bill whose structure exists.
 BALANCES_CTE = payments.JUDGED_PAYMENTS_CTE + """,
@@ -478,3 +515,26 @@ SELECT month, n AS submitted_count, amount::DECIMAL(18,2) AS submitted_amount, a
        (SELECT sum(e.billed - e.accepted) FROM m e WHERE e.month <= m.month)::DECIMAL(18,2) AS closing_balance
 FROM m
 """
+
+DAILY_TAKINGS_SQL = payments.JUDGED_PAYMENTS_CTE + r"""
+SELECT created_at::DATE AS day, recorded_by,
+       nullif(lower(regexp_replace(regexp_replace(payment_method, '^[\s\p{Z}\x{FEFF}]+|[\s\p{Z}\x{FEFF}]+$', '', 'g'),
+                                   '[\s\p{Z}]+', '_', 'g')), '') AS payment_method,
+       count(*) AS payment_count, sum(amount)::DECIMAL(18,2) AS amount
+FROM accepted GROUP BY 1, 2, 3
+"""
+
+BILL_SETTLEMENT_SQL = payments.JUDGED_PAYMENTS_CTE + """,
+b AS (SELECT a.id, a.student_id, a.created_at, coalesce(a.expected_amount, 0) AS due FROM fee_accounts a
+      WHERE a.fee_structure_id IN (SELECT id FROM fee_structures)),
+r AS (SELECT student_fee_account_id AS id, id AS payment, payment_date,
+             sum(amount) OVER (PARTITION BY student_fee_account_id ORDER BY payment_date, id ROWS UNBOUNDED PRECEDING) AS so_far
+      FROM accepted),
+f AS (SELECT DISTINCT ON (b.id) b.id, r.payment, r.payment_date FROM b JOIN r ON r.id = b.id AND r.so_far >= b.due
+      WHERE b.due > 0 ORDER BY b.id, r.payment_date, r.payment),
+j AS (SELECT b.*, f.payment, CASE WHEN due <= 0 THEN created_at ELSE f.payment_date END AS settled_at,
+             (SELECT coalesce(sum(amount), 0) FROM accepted p WHERE p.student_fee_account_id = b.id) AS paid
+      FROM b LEFT JOIN f ON f.id = b.id)
+SELECT id AS account_id, student_id, (due - paid)::DECIMAL(18,2) AS balance, settled_at, payment AS settling_payment_id,
+       (coalesce(settled_at::DATE, DATE '2027-01-01') - created_at::DATE)::INTEGER AS days_open FROM j
+"""

@@ -265,9 +265,9 @@ def readiness_report(accounts: DataFrame, structures: DataFrame, students: DataF
     The counts come from three one-row aggregates (bills, students, prices)
     added up through a union, then spread into five rows.
     """
-    integrity = payment_integrity(accounts, totals)
-    bills = integrity.join(accounts.select(F.col("id").alias("_id"), "fee_structure_id"),
-                           F.col("id") == F.col("_id"), "inner")
+    paid = totals.select("account_id", "paid_sum")
+    bills = accounts.join(paid, accounts["id"] == paid["account_id"], "left").withColumn(
+        "balance", F.coalesce("expected_amount", F.lit(0)) - F.coalesce("paid_sum", F.lit(0)))
     b = bills.agg(
         F.count("*").alias("n_bills"),
         F.count_distinct(F.struct(*PAIR)).alias("n_pairs"),

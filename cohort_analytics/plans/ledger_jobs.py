@@ -95,18 +95,15 @@ def record_payments(spark: SparkSession, base: str) -> DataFrame:
     """
     school = School(spark, base)
     judged = school.judged_payments
-    snap = publish_snapshot(spark, new_run_dir(spark, "record_payments"), {
-        "judged": judged,
-    })
-    judged = snap["judged"]
-    publish_snapshot(spark, new_run_dir(spark, "record_payments_tables"), {
+    out = publish_snapshot(spark, new_run_dir(spark, "record_payments"), {
         "fee_payments": payments.accepted_payments(judged),
         "payment_quarantine": judged.where(F.col("outcome") != payments.ACCEPTED)
         .select(*payments.PAYMENT_COLUMNS, "outcome"),
         "fee_accounts": payments.repair_on_payment(school.accounts, judged),
     })
-    return judged.select("id", "student_fee_account_id", "amount", "receipt_number",
-                         "payment_date", "outcome")
+    columns = ["id", "student_fee_account_id", "amount", "receipt_number", "payment_date", "outcome"]
+    taken = out["fee_payments"].withColumn("outcome", F.lit(payments.ACCEPTED))
+    return taken.select(*columns).unionByName(out["payment_quarantine"].select(*columns))
 
 
 def recent_payment_entries(spark: SparkSession, base: str, k: int = 20) -> DataFrame:
@@ -125,3 +122,16 @@ def month_end_reconciliation(spark: SparkSession, base: str) -> DataFrame:
     """Every payment submission accounted for by month of entry, and what is owed carried forward."""
     school = School(spark, base)
     return ledger.month_end_reconciliation(school.judged_payments, school.accounts)
+
+
+def daily_takings(spark: SparkSession, base: str) -> DataFrame:
+    """What each cashier took in per day of entry and payment method."""
+    return ledger.daily_takings(School(spark, base).ledger)
+
+
+def bill_settlement(spark: SparkSession, base: str, as_of: str) -> DataFrame:
+    """When each bill was paid off and by which payment."""
+    school = School(spark, base)
+    ledger_rows = payments.accept_payments(school.payments, school.accounts, school.structures,
+                                           ("id", "student_fee_account_id", "amount", "payment_date"))
+    return ledger.bill_settlement(school.accounts, school.structures, ledger_rows, as_of)

@@ -3,8 +3,8 @@
 Parquet tables have no transactions, so a job that changes several tables
 writes each as a full new snapshot below one folder and writes the
 ``_COMPLETE`` marker last. Readers trust a folder only once the marker exists.
-Re-running a job overwrites the same folder with the same rows, so a restart
-after a failure neither loses nor repeats rows.
+A rerun writes a new folder. Jobs that should go on after a stop instead
+publish named runs (``releases``).
 """
 
 from __future__ import annotations

@@ -90,6 +90,8 @@ CASES = {
                             changes.PROVISION_ON_CHANGE_SQL),
     "student_history": (change_jobs.student_history, changes.STUDENT_HISTORY_SQL),
     "month_end_reconciliation": (ledger_jobs.month_end_reconciliation, ledger.MONTH_END_RECONCILIATION_SQL),
+    "daily_takings": (ledger_jobs.daily_takings, ledger.DAILY_TAKINGS_SQL),
+    "bill_settlement": (lambda s, b: ledger_jobs.bill_settlement(s, b, AS_OF), ledger.BILL_SETTLEMENT_SQL),
     "nightly_refresh": (lambda s, b: nightly_jobs.nightly_refresh(s, b, new_run_dir(s, "nightly"), "1", AS_OF),
                         nightly_jobs.NIGHTLY_REFRESH_SQL),
     "search_students": (lambda s, b: roster_jobs.search_students(s, b, " ar_e "),
