@@ -42,6 +42,7 @@ def test_words_met_in_an_earlier_batch_and_a_certain_piece(spark):
     assert count_pieces(["aa", "ab"], {"a": 0.0}) == [2, 2]
     docs = spark.createDataFrame([(i, f"same word{i % 7} again") for i in range(1500)], "doc_id long, text string").coalesce(1)
     pieces = read_pieces(default_pieces())
-    rows = count_tokens(docs, pieces).collect()
-    for r in rows:
-        assert r.n_tokens == sum(count_pieces(["▁" + w for w in [word]], pieces)[0] for word in r.text.split())
+    words = sorted({w for r in docs.collect() for w in r.text.split()})
+    sizes = dict(zip(words, count_pieces([SPACE + w for w in words], pieces)))
+    for r in count_tokens(docs, pieces).collect():
+        assert r.n_tokens == sum(sizes[w] for w in r.text.split())
