@@ -293,7 +293,7 @@ def cascade_delete(student_ids: DataFrame, students: DataFrame, accounts: DataFr
     return summary, remaining
 
 
-def promotion_history(transitions: DataFrame) -> DataFrame:
+def _promotions(transitions: DataFrame) -> DataFrame:
     """Transitions whose JSON object holds both from_class_id and to_class_name
     (a key holding null counts as present)."""
     t = transitions.withColumn("_j", parse_object("transition_data"))
@@ -303,18 +303,21 @@ def promotion_history(transitions: DataFrame) -> DataFrame:
                     get_text(F.col("_j"), "to_class_name").alias("to_class_name"),
                     F.col("created_by").alias("actor_id"),
                     F.col("transition_reason").alias("status"),
-                    get_text(F.col("_j"), "status").alias("status_legacy"))
+                    get_text(F.col("_j"), "status").alias("status_legacy"), "new_status")
+
+
+def promotion_history(transitions: DataFrame) -> DataFrame:
+    """Promotions and graduations as they were recorded."""
+    return _promotions(transitions).drop("new_status")
 
 
-def promotion_log(history: DataFrame, transitions: DataFrame, students: DataFrame,
-                  profiles: DataFrame) -> DataFrame:
-    """History rows of known students with student name, actor name and new status."""
+def promotion_log(transitions: DataFrame, students: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Promotions of known students with student name, actor name and new status."""
+    history = _promotions(transitions)
     st = students.select(F.col("id").alias("_sid"), F.col("full_name").alias("student_name"))
     p = profiles.select(F.col("id").alias("_pid"), F.col("full_name").alias("actor_name"))
-    ns = transitions.select(F.col("id").alias("_tid"), "new_status")
     return (history.join(st, history["student_id"] == st["_sid"], "inner")
             .join(p, history["actor_id"] == p["_pid"], "left")
-            .join(ns, history["id"] == ns["_tid"], "inner")
             .select("id", "student_id", "student_name", "from_class_name", "to_class_name",
                     "actor_name", "new_status", "created_at"))
 

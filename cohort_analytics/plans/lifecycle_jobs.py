@@ -118,14 +118,12 @@ def promotion_history(spark: SparkSession, base: str) -> DataFrame:
 
 def promotion_log(spark: SparkSession, base: str) -> DataFrame:
     s = School(spark, base)
-    return lifecycle.promotion_log(lifecycle.promotion_history(s.transitions), s.transitions,
-                                   s.students, s.profiles)
+    return lifecycle.promotion_log(s.transitions, s.students, s.profiles)
 
 
 def recent_promotions(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
     s = School(spark, base)
-    log = lifecycle.promotion_log(lifecycle.promotion_history(s.transitions), s.transitions,
-                                  s.students, s.profiles)
+    log = lifecycle.promotion_log(s.transitions, s.students, s.profiles)
     return lifecycle.recent_promotions(log, k)
 
 
