@@ -1,18 +1,20 @@
 """Byte-level BPE encoding and decoding of whole documents.
 
-Texts up to ``chunk`` characters are encoded as they are. A longer one is cut into chunks
-that overlap, and the chunks are spread over the cluster and split into pre-tokens each on
-its own. A chunk may begin inside a pre-token, but once two neighbours agree on one boundary
-they agree on all later ones, since a match depends only on the text after its start. The
-text is cut at the first such boundary in each overlap and the pieces are encoded; where two
-chunks never agree, as in a very long word, they stay one piece. Decoding joins the bytes of
-the tokens.
+A text is cut into chunks that overlap, and each is split into pre-tokens on its own. A chunk
+may begin inside a pre-token, but once two neighbours agree on one boundary they agree on all
+later ones, since a match depends only on the text after its start. The text is cut at the first
+such boundary in each overlap and the pieces are encoded; where two chunks never agree, as in a
+very long word, they stay one piece. Decoding joins the bytes of the tokens.
+
+The chunks of a text up to ``CHUNK`` characters are handled in one task. A longer one is first
+cut in the same way into chunks of that size, which are spread over the cluster.
 """
 
 from __future__ import annotations
 
 import base64
 import os
+from bisect import bisect_left
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -28,6 +30,8 @@ from .text import add_from_text, list_array
 
 CHUNK = 1 << 17
 OVERLAP = 1 << 11
+TASK_CHUNK = 1 << 12
+TASK_OVERLAP = 1 << 7
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
@@ -54,9 +58,13 @@ class BytePairs:
                                                  special_tokens={})
         return _BUILT[self.key]
 
-    def encode(self, text: str | None) -> np.ndarray:
-        """Token ids of a text; marks of special tokens in it are ordinary text."""
-        return self.encoding().encode_to_numpy(text, disallowed_special=()) if text else np.zeros(0, np.uint32)
+    def encode(self, text: str | None, chunk: int = TASK_CHUNK, overlap: int = TASK_OVERLAP) -> np.ndarray:
+        """Token ids of a text, encoded piece by piece; marks of special tokens in it are ordinary text."""
+        if not text:
+            return np.zeros(0, np.uint32)
+        cuts = [*stitches(text, self.pattern, chunk, overlap), len(text)]
+        return np.concatenate([self.encoding().encode_to_numpy(text[a:b], disallowed_special=())
+                               for a, b in zip(cuts, cuts[1:])])
 
     def table(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """All token bytes one after another, and the start and length of each id's."""
@@ -79,13 +87,28 @@ def _compiled(pattern: str) -> regex.Pattern:
 def boundaries(text: str, pattern: str, last: bool) -> list[int]:
     """Starts of the pre-tokens of a chunk at which a text can be cut.
 
-    The last match may go on in the next chunk, so its end counts only at the text's end. A cut
-    after white space could change how that white space is split, so it is none.
+    The last match may go on in the next chunk, so its end counts only at the text's end; nor does
+    a start at the last character, as ``'l`` may turn out to be ``'ll``. A cut after white space
+    could change how that white space is split, so it is none.
     """
     starts = [m.start() for m in _compiled(pattern).finditer(text)]
+    if not last and starts and starts[-1] == len(text) - 1:
+        starts.pop()
     return [s for s in starts if s == 0 or not text[s - 1].isspace()] + ([len(text)] if last else [])
 
 
+def stitches(text: str, pattern: str, chunk: int, overlap: int) -> list[int]:
+    """Where the pieces of a text begin: the first boundary that two neighbouring chunks share in each overlap."""
+    cuts, before = [0], set()
+    for start in range(0, len(text), chunk):
+        places = boundaries(text[start:start + chunk + overlap], pattern, start + chunk >= len(text))
+        met = next((p for p in places if p < overlap and start + p in before), None)
+        if met is not None and cuts[-1] < start + met < len(text):
+            cuts.append(start + met)
+        before = {start + p for p in places[bisect_left(places, chunk):]}
+    return cuts
+
+
 def _encode_long(texts: DataFrame, pairs: BytePairs, chunk: int, overlap: int) -> DataFrame:
     """(text_key, ids) for distinct ``texts(text_key, text)`` that are longer than a chunk."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

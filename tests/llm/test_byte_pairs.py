@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from cohort_analytics.llm.byte_pairs import BytePairs, decode_documents, default_ranks, encode_documents, read_ranks
+from cohort_analytics.llm.byte_pairs import BytePairs, decode_documents, default_ranks, encode_documents, read_ranks, stitches
 
 
 def texts():
@@ -26,3 +26,13 @@ def test_ids_and_round_trip(spark, chunk, overlap):
         assert found[i].ids == pairs.encoding().encode_ordinary(text or "")
         assert bytes(found[i].decoded) == (text or "").encode()
     assert encode_documents(docs.limit(0), pairs).count() == 0
+
+
+def test_every_text_is_stitched_from_chunks():
+    pairs = BytePairs(read_ranks(default_ranks()))
+    for text in texts():
+        for chunk, overlap in ((1, 1), (7, 3), (16, 16), (50, 80), (4096, 128)):
+            assert pairs.encode(text, chunk, overlap).tolist() == pairs.encoding().encode_ordinary(text or "")
+    prose = "Some words, and 12 more. " * 2_000
+    assert len(stitches(prose, pairs.pattern, 4096, 128)) == -(-len(prose) // 4096)
+    assert stitches("a" * 9_000, pairs.pattern, 4096, 128) == [0]  # one word stays whole
