@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import math
 import re
 import zlib
 from collections.abc import Iterator
@@ -26,6 +27,7 @@ from ..sources.sinks import materialize
 from .joins import broadcast_if_small
 
 RECORDS_PER_FILE = 4096
+FILE_BYTES = 128 << 20
 _END = "\r\n\r\n"
 _HTTP = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -40,12 +42,16 @@ def base32_sha1(payload: Column) -> Column:
 
 
 def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0,
-                   records_per_file: int = RECORDS_PER_FILE) -> None:
+                   records_per_file: int = RECORDS_PER_FILE, file_bytes: int = FILE_BYTES) -> None:
     """Write a record for each row of ``pages(page_id, url, html)`` below ``folder``.
 
     Of pages with equal payloads of ``least_bytes`` or more, the one with the largest page_id is
     the response and the others revisit it; rows that repeat its page_id are responses too. A
     null html is an empty payload, a null url an empty address. Rows without page_id are left out.
+
+    An archive has at most ``records_per_file`` records and ``file_bytes`` of payloads; a larger
+    payload has an archive of its own. For that, pages of like size are written together, those
+    of up to 32 times the size with a 32nd of the records in each file.
     """
     pages = pages.where("page_id is not null").select(
         "page_id", F.regexp_replace(F.coalesce("url", F.lit("")), r"\s", "%20").alias("url"),
@@ -67,8 +73,14 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0,
     refers = [F.lit(f"\r\nWARC-Profile: {_PROFILE}\r\nWARC-Refers-To: <urn:page:"), F.col("holder"), F.lit(">")]
     record = F.when(again, header("revisit", refers, F.lit(len(_HTTP)))).otherwise(
         F.concat(header("response", [], F.octet_length("payload") + len(_HTTP)), "payload"))
-    (placed.select(record.alias("value")).write.option("lineSep", _END)
-     .option("maxRecordsPerFile", records_per_file).text(folder))
+    size = F.lit(0)
+    for step in range(1, math.ceil(math.log(records_per_file, 32)) + 1):
+        size = F.when(F.octet_length("payload") * records_per_file > file_bytes * 32 ** (step - 1), step).otherwise(size)
+    sizes = [r[0] for r in pages.select(size.alias("size")).distinct().collect()]
+    for i, step in enumerate(sorted(sizes) or [0]):
+        (placed.where(size == step).select(record.alias("value"))
+         .write.mode("append" if i else "errorifexists").option("lineSep", _END)
+         .option("maxRecordsPerFile", max(1, records_per_file // 32 ** step)).text(folder))
 
 
 def parse_record(data: bytes, start: int = 0) -> tuple[int, dict[str, str], bytes] | None:

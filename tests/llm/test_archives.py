@@ -30,6 +30,19 @@ def test_round_trip(spark, tmp_path):
     assert read_archives(spark, f"{tmp_path}/none").count() == 0
 
 
+def test_archives_are_bounded_in_bytes(spark, tmp_path):
+    sizes = [10] * 300 + [2_000] * 30 + [50_000] * 3 + [900_000]
+    pages = spark.createDataFrame([(i, "u", str(i % 10) * n) for i, n in enumerate(sizes)], "page_id long, url string, html string")
+    write_archives(pages.coalesce(1), f"{tmp_path}/a", 1 << 30, records_per_file=100, file_bytes=100_000)
+    found = read_archives(spark, f"{tmp_path}/a").collect()
+    assert sorted(r.payload_bytes for r in found) == sorted(sizes)
+    files = {}
+    for r in found:
+        files.setdefault(r.file, []).append(r.payload_bytes)
+    assert all(len(f) == 1 or (len(f) <= 100 and sum(f) <= 100_000) for f in files.values())
+    assert len(files) < 20
+
+
 def test_damage_costs_only_the_damaged_records(spark, tmp_path):
     pages = spark.createDataFrame([(i, "u", f"page {i} " * 20) for i in range(6)], "page_id long, url string, html string")
     write_archives(pages.coalesce(1), f"{tmp_path}/plain")
