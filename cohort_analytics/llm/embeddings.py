@@ -157,7 +157,9 @@ def family_links(vectors: DataFrame, cosine: float, recall: float) -> DataFrame:
     while True:
         count = rest.count()
         passes = max(done, passes_needed(count, cosine, recall))
-        if done + passes >= min(_PASSES, count / BLOCK):
+        if done and not count:
+            return materialize(reduce(DataFrame.union, found).distinct(), "links")
+        if done and done + passes >= min(_PASSES, count / BLOCK):
             units = all_pairs(rest.withColumn("length", F.size("embedding")), "length")
             found.append(compare_units(units, _joined(cosine), "a bigint, b bigint"))
             return materialize(reduce(DataFrame.union, found).distinct(), "links")

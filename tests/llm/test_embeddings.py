@@ -26,6 +26,19 @@ def test_links_and_recall(spark):
     assert similar_vectors(table.limit(0)).count() == 0
 
 
+def test_separate_pairs_just_above_the_threshold(spark):
+    """Each of 600 pairs has a cosine of 0.952, among 8,000 vectors without a partner."""
+    rng = np.random.default_rng(8)
+    left, other = rng.normal(size=(2, 600, 64))
+    left /= np.linalg.norm(left, axis=1, keepdims=True)
+    other -= (other * left).sum(axis=1, keepdims=True) * left
+    other /= np.linalg.norm(other, axis=1, keepdims=True)
+    vectors = np.concatenate([left, 0.952 * left + (1 - 0.952 ** 2) ** 0.5 * other, rng.normal(size=(8_000, 64))])
+    table = spark.createDataFrame(pa.table({"vec_id": np.arange(len(vectors)), "embedding": list(vectors)}))
+    found = similar_vectors(table).orderBy("vec_id").toArrow()["n_links"].to_numpy()
+    assert found[:600].sum() >= 0.98 * 600 and (found[:600] == found[600:1_200]).all() and not found[1_200:].any()
+
+
 def test_every_link_of_a_large_family_is_counted(spark):
     rng = np.random.default_rng(4)
     family = rng.normal(size=64) + rng.normal(size=(4_000, 64)) * 0.18
