@@ -4,7 +4,8 @@ Features are the distinct runs of four and five characters of the lower-cased te
 into a fixed table, with every stretch of punctuation or white space as blanks. A feature's
 value is the log of how much more often it occurs in toxic than in other documents, so
 ordinary n-grams count for almost nothing however long a text is. A logistic regression on
-these values sets the weights.
+these values sets the weights. N-grams that are rare in training, or about as common in toxic as
+in other documents, are left out of the regression; ``RatioRule`` says from where on.
 """
 
 from __future__ import annotations
@@ -25,15 +26,31 @@ _PLAIN = LOWER.copy()
 _PLAIN[[c for c in range(128) if not chr(c).isalnum()]] = 32
 
 
+@dataclass(frozen=True)
+class RatioRule:
+    """Which n-grams the regression takes: those in ``documents`` or more training documents whose
+    log-count ratio is beyond ``ratio`` on either side. The rest is noise that adds up in long texts;
+    (0, 1) takes them all."""
+    ratio: float = 1.0
+    documents: int = 5
+
+
+def characters(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Code points of UTF-8 texts that lie one after another, and the first place of each text."""
+    begins = np.append(0, np.cumsum((data & 0xC0) != 0x80))
+    return np.frombuffer(_PLAIN[data].tobytes().decode().encode("utf-32-le"), np.uint32), begins[offsets]
+
+
 def character_features(texts: pa.Array) -> Iterator[np.ndarray]:
-    """For each text the distinct slots of its runs of four and five bytes."""
+    """For each text the distinct slots of its runs of four and five characters."""
     last = np.zeros(1 << BITS, np.int64)
-    shift = np.uint32(32 - BITS)
+    shift, step = np.uint32(32 - BITS), np.uint32(0x01000193)
     for _, _, data, offsets in text_slices(texts):
-        plain = _PLAIN[np.concatenate([data, np.zeros(5, np.uint8)])].astype(np.uint32)
-        four = plain[:-4] << np.uint32(24) | plain[1:-3] << np.uint32(16) | plain[2:-2] << np.uint32(8) | plain[3:-1]
+        plain, offsets = characters(data, offsets)
+        plain = np.concatenate([plain, np.zeros(5, np.uint32)])
+        four = ((plain[:-4] * step + plain[1:-3]) * step + plain[2:-2]) * step + plain[3:-1]
         five = (four * np.uint32(0x85EBCA6B) ^ plain[4:] * np.uint32(0xC2B2AE35)) * np.uint32(0x9E3779B1) >> shift
-        four = four * np.uint32(0x9E3779B1) >> shift
+        four = (four ^ four >> np.uint32(15)) * np.uint32(0x9E3779B1) >> shift
         for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist()):
             slots = np.concatenate([four[a:max(a, b - 3)], five[a:max(a, b - 4)]])
             places = np.arange(len(slots))
@@ -51,7 +68,7 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(margins + self.bias, -40, 40)))
 
 
-def fit(features: list[np.ndarray], labels: np.ndarray, steps: int = 60) -> ToxicityModel:
+def fit(features: list[np.ndarray], labels: np.ndarray, rule: RatioRule = RatioRule(), steps: int = 60) -> ToxicityModel:
     """Fit on the features of each document and its 0/1 label.
 
     Without examples of both labels every text scores the share of label 1 (0.5 without any).
@@ -67,7 +84,7 @@ def fit(features: list[np.ndarray], labels: np.ndarray, steps: int = 60) -> Toxi
     toxic = np.bincount(slots[positive[rows]], minlength=size)
     other = np.bincount(slots[~positive[rows]], minlength=size)
     ratio = np.log((toxic + 1) / (positive.sum() + 2)) - np.log((other + 1) / ((~positive).sum() + 2))
-    telling = (np.abs(ratio) > 1) & (toxic + other > 4)  # the rest is noise that adds up in long texts
+    telling = (np.abs(ratio) > rule.ratio) & (toxic + other >= rule.documents)
     used = telling[slots]
     ratio[~telling] = 0
     slots, rows = slots[used], rows[used]
@@ -86,12 +103,12 @@ def fit(features: list[np.ndarray], labels: np.ndarray, steps: int = 60) -> Toxi
 
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic",
-                   rows: int = TRAINING_ROWS) -> ToxicityModel:
+                   rows: int = TRAINING_ROWS, rule: RatioRule = RatioRule()) -> ToxicityModel:
     """Train on about ``rows`` labelled documents; their features, not their texts, reach the driver."""
     sample = labelled_sample(docs.select("doc_id", "text"), labels, label, rows)
     found = add_from_text(sample, "text", lambda t: [list_array(list(character_features(t)), pa.int32())],
                           "slots array<int>", ["label"]).toArrow()
-    return fit([s.values.to_numpy() for s in found["slots"]], found["label"].to_numpy())
+    return fit([s.values.to_numpy() for s in found["slots"]], found["label"].to_numpy(), rule)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, keep: list[str] | None = None) -> DataFrame:

@@ -2,11 +2,12 @@
 
 import random
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from cohort_analytics.llm.language import identify_language, learn_profiles
 from cohort_analytics.llm.quality import learn_quality, score_quality
-from cohort_analytics.llm.toxicity import learn_toxicity, score_toxicity
+from cohort_analytics.llm.toxicity import character_features, learn_toxicity, score_toxicity
 
 LABELS = "doc_id long, quality int, toxic int"
 SYLLABLES = {"xa": "ba ke li mo nu sta the".split(), "yb": "zor grü vek ält pfi osch uk".split()}
@@ -71,3 +72,12 @@ def test_language_on_held_out_documents(spark):
     assert found[9001].score == 0
     empty = learn_profiles(docs.limit(0))
     assert {r.lang_pred for r in identify_language(docs, empty).collect()} == {"und"}
+
+
+def test_toxicity_features_are_runs_of_characters():
+    texts = ["Abcd", "ab, d", "ab  d", "яжук", "яжу", "漢字仮名交", "漢字仮名", None, "", "abcdabcd", "\U0001f600\U0001f601é\U0001f602"]
+    found = [set(f.tolist()) for f in character_features(pa.array(texts))]
+    plain = ["".join(c.lower() if c.isalnum() or c > "\x7f" else " " for c in t or "") for t in texts]
+    runs = [{t[i:i + n] for n in (4, 5) for i in range(len(t) - n + 1)} for t in plain]
+    assert [len(f) for f in found] == [len(r) for r in runs]
+    assert found[1] == found[2] and found[6] < found[5] and found[0] < found[9]
