@@ -8,14 +8,17 @@ from pyspark.sql import functions as F
 from ..sources.sinks import materialize
 
 BROADCAST_ROWS = 2_000_000
+BROADCAST_BYTES = 64 << 20
 
 
-def broadcast_if_small(small: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Hint a broadcast only when ``small`` has at most ``rows`` rows; a larger one is left to shuffle.
+def broadcast_if_small(small: DataFrame, rows: int = BROADCAST_ROWS, size: int = BROADCAST_BYTES) -> DataFrame:
+    """Hint a broadcast only when ``small`` has at most ``rows`` rows and ``size`` bytes; a larger one is left to shuffle.
 
-    ``small`` should be cheap to count, such as a stored table of a few narrow columns.
+    The bytes are those of the rows as JSON. ``small`` should be cheap to read, such as a stored table.
     """
-    return F.broadcast(small) if small.limit(rows + 1).count() <= rows else small
+    widths = small.select(F.octet_length(F.to_json(F.struct("*"))).alias("width")).limit(rows + 1)
+    found = widths.agg(F.count("*").alias("rows"), F.sum("width").alias("size")).first()
+    return F.broadcast(small) if found["rows"] <= rows and (found["size"] or 0) <= size else small
 
 
 def restrict(rows: DataFrame, ids: DataFrame, key: str, how: str = "left_semi") -> DataFrame:
