@@ -1,7 +1,7 @@
 """Toxicity: a linear classifier over character n-grams scaled by naive Bayes log-count ratios.
 
-Features are the distinct runs of four and five characters of the lower-cased text, hashed
-into a fixed table, with every stretch of punctuation or white space as blanks. A feature's
+Features are the distinct runs of two to four characters of the lower-cased text, hashed into a
+fixed table, with ASCII punctuation and white space as blanks. A feature's
 value is the log of how much more often it occurs in toxic than in other documents, so
 ordinary n-grams count for almost nothing however long a text is. A logistic regression on
 these values sets the weights. N-grams that are rare in training, or about as common in toxic as
@@ -21,6 +21,7 @@ from .learning import labelled_sample
 from .text import LOWER, add_from_text, list_array, text_slices
 
 BITS = 18
+LENGTHS = (2, 3, 4)
 TRAINING_ROWS = 8_000
 _PLAIN = LOWER.copy()
 _PLAIN[[c for c in range(128) if not chr(c).isalnum()]] = 32
@@ -41,18 +42,18 @@ def characters(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return np.frombuffer(_PLAIN[data].tobytes().decode().encode("utf-32-le"), np.uint32), begins[offsets]
 
 
-def character_features(texts: pa.Array) -> Iterator[np.ndarray]:
-    """For each text the distinct slots of its runs of four and five characters."""
+def character_features(texts: pa.Array, lengths: tuple[int, ...] = LENGTHS) -> Iterator[np.ndarray]:
+    """For each text the distinct slots of its runs of so many characters."""
     last = np.zeros(1 << BITS, np.int64)
-    shift, step = np.uint32(32 - BITS), np.uint32(0x01000193)
     for _, _, data, offsets in text_slices(texts):
         plain, offsets = characters(data, offsets)
-        plain = np.concatenate([plain, np.zeros(5, np.uint32)])
-        four = ((plain[:-4] * step + plain[1:-3]) * step + plain[2:-2]) * step + plain[3:-1]
-        five = (four * np.uint32(0x85EBCA6B) ^ plain[4:] * np.uint32(0xC2B2AE35)) * np.uint32(0x9E3779B1) >> shift
-        four = (four ^ four >> np.uint32(15)) * np.uint32(0x9E3779B1) >> shift
+        run, hashed = plain, {}
+        for n in range(2, max(lengths) + 1):
+            run = run[:-1] * np.uint32(0x01000193) + plain[n - 1:]
+            if n in lengths:
+                hashed[n] = ((run ^ run >> np.uint32(15)) + np.uint32(n)) * np.uint32(0x9E3779B1) >> np.uint32(32 - BITS)
         for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist()):
-            slots = np.concatenate([four[a:max(a, b - 3)], five[a:max(a, b - 4)]])
+            slots = np.concatenate([h[a:max(a, b - n + 1)] for n, h in hashed.items()])
             places = np.arange(len(slots))
             last[slots] = places
             yield slots[last[slots] == places]

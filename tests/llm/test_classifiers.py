@@ -78,6 +78,6 @@ def test_toxicity_features_are_runs_of_characters():
     texts = ["Abcd", "ab, d", "ab  d", "яжук", "яжу", "漢字仮名交", "漢字仮名", None, "", "abcdabcd", "\U0001f600\U0001f601é\U0001f602"]
     found = [set(f.tolist()) for f in character_features(pa.array(texts))]
     plain = ["".join(c.lower() if c.isalnum() or c > "\x7f" else " " for c in t or "") for t in texts]
-    runs = [{t[i:i + n] for n in (4, 5) for i in range(len(t) - n + 1)} for t in plain]
+    runs = [{t[i:i + n] for n in (2, 3, 4) for i in range(len(t) - n + 1)} for t in plain]
     assert [len(f) for f in found] == [len(r) for r in runs]
-    assert found[1] == found[2] and found[6] < found[5] and found[0] < found[9]
+    assert found[1] == found[2] and found[4] < found[3] and found[6] < found[5] and found[0] < found[9]
