@@ -123,14 +123,19 @@ def triggering_changes(changes: DataFrame) -> DataFrame:
 
 
 def owed_by_change(triggers: DataFrame, structures: DataFrame, accounts: DataFrame) -> DataFrame:
-    """(student, structure, price, change_id) owed per triggering change: every
-    unarchived price of the new class that the student lacks."""
-    s = structures.where(~F.coalesce(F.col("archived"), F.lit(False))).select(
-        F.col("id").alias("fee_structure_id"), F.col("class_id").alias("_cid"), "expected_amount")
-    t = triggers.select("change_id", "student_id", F.col("after.class_id").alias("_cls"))
-    owed = t.join(s, t["_cls"] == s["_cid"], "inner")
-    return (owed.join(accounts.select("student_id", "fee_structure_id"),
-                      ["student_id", "fee_structure_id"], "left_anti")
+    """(student, structure, price, change_id) owed because of triggering changes: every
+    unarchived price of the new class that the student lacks, with the first change to that class.
+
+    A student's bills meet the student's few classes, not each owed price, so what is sorted
+    grows with the changes and bills. Only the result has a row for every price.
+    """
+    prices = structures.where(~F.coalesce(F.col("archived"), F.lit(False))).select(
+        F.col("id").alias("fee_structure_id"), "class_id", "expected_amount").dropDuplicates(["fee_structure_id", "class_id"])
+    moves = (triggers.groupBy("student_id", F.col("after.class_id").alias("class_id"))
+             .agg(F.min("change_id").alias("change_id")))
+    billed = accounts.groupBy("student_id").agg(F.collect_set("fee_structure_id").alias("_billed"))
+    has_bill = F.coalesce(F.array_contains("_billed", F.col("fee_structure_id")), F.lit(False))
+    return (moves.join(billed, "student_id", "left").join(prices, "class_id").where(~has_bill)
             .select("student_id", "fee_structure_id", "expected_amount", "change_id"))
 
 
@@ -138,10 +143,7 @@ def provision_on_change(changes: DataFrame, structures: DataFrame,
                         accounts: DataFrame) -> DataFrame:
     """One row per (student, structure) owed because of the feed; the first
     (smallest) triggering change is kept."""
-    owed = owed_by_change(triggering_changes(changes), structures, accounts)
-    return (owed.groupBy("student_id", "fee_structure_id")
-            .agg(F.first("expected_amount").alias("expected_amount"),
-                 F.min("change_id").alias("first_change_id")))
+    return owed_by_change(triggering_changes(changes), structures, accounts).withColumnRenamed("change_id", "first_change_id")
 
 
 # Cross-check SQL (DuckDB dialect).

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from decimal import Decimal
 
 from cohort_analytics.operators import changes, ledger, lifecycle, payments
@@ -123,6 +124,21 @@ def test_bills_owed_on_change(spark):
     assert owed == {(7, 1, 1), (9, 2, 3)}
 
 
+def test_owed_bills_are_not_sorted_by_price(spark):
+    """A class with many prices makes many bills of one change; only the changes are shuffled."""
+    before = {"full_name": "x", "admission_number": None, "class_id": 11, "status": "active",
+              "parent_phone": None, "notes": None}
+    feed = table(spark, "student_changes", [
+        _change(2, "UPDATE", 7, 9, cls=10, before=before), _change(1, "INSERT", 7, 0, cls=10), _change(3, "INSERT", 8, 0, cls=10)])
+    structures = table(spark, "fee_structures", [{"id": i, "class_id": 10, "expected_amount": i} for i in range(1, 60)])
+    accounts = table(spark, "fee_accounts", [{"id": i, "student_id": 7, "fee_structure_id": i} for i in range(1, 58)] * 2)
+    owed = changes.provision_on_change(feed, structures, accounts)
+    rows = {tuple(r) for r in owed.select("student_id", "fee_structure_id", "first_change_id").collect()}
+    assert rows == {(7, 58, 1), (7, 59, 1)} | {(8, i, 3) for i in range(1, 60)}
+    plan = owed._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"hashpartitioning\(student_id#\d+L?, fee_structure_id#", plan)
+
+
 def test_zero_bill_repaired_when_it_takes_a_payment(spark):
     accounts = table(spark, "fee_accounts", [
         {"id": 1, "student_id": 7, "fee_structure_id": 1, "expected_amount": 0},
