@@ -90,3 +90,10 @@ def test_matrix_holds_every_word_once(spark):
     assert seen == len(rows)
     totals = {r.doc_id: (r.n_words, r.n_distinct) for r in row_totals(matrix.shards).collect()}
     assert totals[157] == (20_000, 20_000)
+
+
+def test_matrix_is_stored_without_an_element_for_each_entry(spark):
+    """Entries written one by one took longer than all other work on a large corpus."""
+    matrix = term_matrix(spark.createDataFrame(documents(), SCHEMA))
+    types = dict(matrix.shards.dtypes) | {f"numbers.{name}": kind for name, kind in matrix.numbers.dtypes}
+    assert {types[c] for c in ("columns", "counts", "numbers.places", "numbers.columns")} == {"binary"}
