@@ -38,22 +38,22 @@ PAYMENT_COLUMNS = ("id", "student_fee_account_id", "amount", "receipt_number", "
                    "recorded_by", "payment_method", "fee_ledger_id", "created_at", "updated_at")
 
 
-def bill_prices(accounts: DataFrame, structures: DataFrame) -> DataFrame:
-    """Each bill with its own amount and its structure's price (NULL if the structure is gone)."""
+def bill_prices(accounts: DataFrame, structures: DataFrame, columns: tuple[str, ...] = ()) -> DataFrame:
+    """Each bill with its own amount, its structure's price (NULL if the structure is gone) and other ``columns``."""
     prices = structures.select(F.col("id").alias("_sid"), F.col("expected_amount").alias("price"))
     return (accounts.select(F.col("id").alias("bill_id"), "fee_structure_id",
-                            F.col("expected_amount").alias("bill_amount"))
+                            F.col("expected_amount").alias("bill_amount"), *columns)
             .join(prices, F.col("fee_structure_id") == F.col("_sid"), "left")
             .drop("_sid"))
 
 
 def _ruled(payments: DataFrame, accounts: DataFrame, structures: DataFrame,
-           columns: tuple[str, ...]) -> DataFrame:
+           columns: tuple[str, ...], bill_columns: tuple[str, ...] = ()) -> DataFrame:
     """One row per distinct payment id with ``_early``, the first rule it breaks by itself (NULL: none)."""
     subs = (payments.select(*columns)
             .dropDuplicates(["id"])
             .withColumn("receipt_number", trim_ws("receipt_number")))
-    bills = bill_prices(accounts, structures).drop("fee_structure_id")
+    bills = bill_prices(accounts, structures, bill_columns).drop("fee_structure_id")
     joined = subs.join(bills, subs["student_fee_account_id"] == bills["bill_id"], "left")
     amount_missing = F.col("bill_amount").isNull() | (F.col("bill_amount") == 0)
     price_missing = F.col("price").isNull() | (F.col("price") == 0)
@@ -66,7 +66,7 @@ def _ruled(payments: DataFrame, accounts: DataFrame, structures: DataFrame,
 
 
 def judge_payments(payments: DataFrame, accounts: DataFrame, structures: DataFrame,
-                   prior_receipts: DataFrame | None = None) -> DataFrame:
+                   prior_receipts: DataFrame | None = None, bill_columns: tuple[str, ...] = ()) -> DataFrame:
     """One row per distinct payment id with its outcome.
 
     Rules, the first failing one wins: ``unknown_account`` (no such bill),
@@ -77,21 +77,14 @@ def judge_payments(payments: DataFrame, accounts: DataFrame, structures: DataFra
     ``accepted``. Receipts compare case-sensitively. Overpayment is accepted.
 
     Returns every payment column (``receipt_number`` trimmed), plus
-    ``bill_amount``, ``price`` and ``outcome``.
+    ``bill_amount``, ``price``, the ``bill_columns`` of its bill and ``outcome``.
 
     ``prior_receipts`` (column ``receipt_number``) holds receipts already taken
     by earlier submissions, for a feed judged in arrival-ordered pieces.
     """
-    judged = _ruled(payments, accounts, structures, PAYMENT_COLUMNS)
-    if prior_receipts is not None:
-        taken = prior_receipts.select(F.col("receipt_number").alias("_taken")).distinct()
-        judged = (judged.join(taken, judged["receipt_number"] == taken["_taken"], "left")
-                  .withColumn("_early", F.coalesce(
-                      F.col("_early"),
-                      F.when(F.col("_taken").isNotNull(), F.lit("duplicate_receipt"))))
-                  .drop("_taken"))
+    judged = _ruled(payments, accounts, structures, PAYMENT_COLUMNS, bill_columns)
     # Both branches below read the judged rows: compute them once.
-    judged = materialize(judged.select(*PAYMENT_COLUMNS, "bill_amount", "price", "_early"),
+    judged = materialize(judged.select(*PAYMENT_COLUMNS, "bill_amount", "price", *bill_columns, "_early"),
                          "judged_payments")
     # The first submission per receipt among those passing every other rule,
     # as an aggregate (partial aggregation first, so a receipt reused by a
@@ -99,11 +92,13 @@ def judge_payments(payments: DataFrame, accounts: DataFrame, structures: DataFra
     candidates = judged.where(F.col("_early").isNull())
     firsts = (candidates.groupBy(F.col("receipt_number").alias("_r"))
               .agg(F.min(F.struct("created_at", "id"))["id"].alias("_first")))
+    if prior_receipts is not None:  # a receipt that was taken before has no first submission here
+        firsts = firsts.join(prior_receipts.select(F.col("receipt_number").alias("_r")), "_r", "left_anti")
     ranked = (candidates.join(firsts, candidates["receipt_number"] == firsts["_r"], "left")
               .withColumn("outcome", F.when(F.col("id") == F.col("_first"), F.lit(ACCEPTED))
                           .otherwise(F.lit("duplicate_receipt"))))
     rejected = judged.where(F.col("_early").isNotNull()).withColumn("outcome", F.col("_early"))
-    cols = [*PAYMENT_COLUMNS, "bill_amount", "price", "outcome"]
+    cols = [*PAYMENT_COLUMNS, "bill_amount", "price", *bill_columns, "outcome"]
     return ranked.select(*cols).unionByName(rejected.select(*cols))
 
 

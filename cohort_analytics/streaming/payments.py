@@ -58,20 +58,15 @@ class PaymentFeedJob:
         return start_continuous(self.spark, self.feed_dir, FEED_SCHEMA, self.state, self._batch,
                                 every)
 
-    def _bill_buckets(self) -> DataFrame:
-        return self.tables.accounts.select(
-            F.col("id").alias("_bill"),
-            bucket_of(F.col("student_id"), self.buckets).alias("bucket"))
-
     def _batch(self, batch: DataFrame, batch_id: int) -> None:
         t = self.tables
         earlier = self.judged().where(F.col("batch") < batch_id)
         subs = batch.dropDuplicates(["id"]).join(earlier.select("id"), "id", "left_anti")
         taken = earlier.where(F.col("outcome") == pay_ops.ACCEPTED).select("receipt_number")
-        judged = pay_ops.judge_payments(subs, t.accounts, t.structures, prior_receipts=taken)
-        buckets = self._bill_buckets()
-        judged = (judged.join(buckets, judged["student_fee_account_id"] == buckets["_bill"], "left")
-                  .withColumn("bucket", F.coalesce(F.col("bucket"), F.lit(-1)))
+        judged = pay_ops.judge_payments(subs, t.accounts, t.structures, prior_receipts=taken,
+                                        bill_columns=("student_id",))
+        judged = (judged.withColumn("bucket", F.when(F.col("outcome") == "unknown_account", F.lit(-1))
+                                    .otherwise(bucket_of(F.col("student_id"), self.buckets)))
                   .withColumn("batch", F.lit(batch_id).cast("long"))
                   .select(*self._judged_schema().fieldNames()))
         write_partitions(judged, f"{self.state}/judged", ["batch", "bucket"])

@@ -189,3 +189,16 @@ def test_pair_billed_many_times_keeps_newest(spark):
     kept = {r.kept_id for r in quality.survivor_map(accounts).collect()}
     # newest created_at is minute 49, held by ids 49, 99, ..., 399; the greatest id wins
     assert kept == {399}
+
+
+def test_payments_carry_columns_of_their_bill(spark):
+    """A feed judged in pieces needs no second join of payments with bills, nor with the receipts taken before."""
+    accounts = table(spark, "fee_accounts", [{"id": 1, "student_id": 7, "fee_structure_id": 1, "expected_amount": 50}])
+    structures = table(spark, "fee_structures", [{"id": 1, "class_id": 10, "expected_amount": 80}])
+    pays = table(spark, "fee_payments", [
+        {"id": i, "student_fee_account_id": bill, "amount": 10, "receipt_number": receipt, "payment_date": ts(0), "created_at": ts(i)}
+        for i, bill, receipt in [(1, 1, "old"), (2, 1, "new"), (3, 1, "new"), (4, 2, "old")]])
+    taken = spark.createDataFrame([("old",), ("old",)], "receipt_number string")
+    judged = payments.judge_payments(pays, accounts, structures, taken, bill_columns=("student_id",))
+    assert {(r.id, r.student_id, r.outcome) for r in judged.collect()} == {
+        (1, 7, "duplicate_receipt"), (2, 7, "accepted"), (3, 7, "duplicate_receipt"), (4, None, "unknown_account")}
