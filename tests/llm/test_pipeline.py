@@ -41,3 +41,10 @@ def test_language_stage_knows_scripts_only_from_profiles(spark, tmp_path):
     kept = lambda d: sorted(r.doc_id for r in corpus_pipeline.known_language(spark, d, str(tmp_path)).collect())
     assert kept(docs) == [1, 2]
     assert kept(docs.withColumn("lang", F.lit(None).cast("string"))) == [1, 2, 3]
+
+
+def test_tokens_take_one_python_worker_a_task(spark, tmp_path):
+    docs = spark.createDataFrame([(1, "ba ke li mo"), (2, None)], "doc_id long, text string")
+    found = corpus_pipeline.tokenised(spark, docs, str(tmp_path))
+    assert found._jdf.queryExecution().executedPlan().toString().count("MapInArrow") == 1
+    assert {r.doc_id: (r.n_tokens, len(r.ids)) for r in found.collect()}[2] == (0, 0)
